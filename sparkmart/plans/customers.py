@@ -13,7 +13,7 @@ from sparkmart.functions import money_to_double, norm_key, sum_money, trimmed, u
 from sparkmart.operators.asof import daily_calendar
 from sparkmart.operators.dedup import current_orders, latest
 from sparkmart.operators.relational import ties_at_extreme
-from sparkmart.plans.orders import completed_revenue
+from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL, completed_revenue
 from sparkmart.sources import load
 
 
@@ -208,3 +208,95 @@ def run_daily_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "order_feed"), _t(spark, data_dir, "payments"), _t(spark, data_dir, "fx_rates")
     )
 
+
+
+# ------------------------------------------------------ reference SQL ---
+# DuckDB statements of what the reports return (CURRENT_ORDERS_SQL defines
+# `latest_versions`, `cur` and `done`).
+
+CUSTOMER_COMPLETED_ORDER_COUNTS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+c AS (SELECT customer_id, count(*) AS n FROM done WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT k.customer_id, coalesce(c.n, 0) AS completed_orders
+FROM (SELECT DISTINCT customer_id FROM customer_feed) k LEFT JOIN c USING (customer_id)
+"""
+
+CUSTOMER_ORDER_RECONCILIATION_SQL = """
+WITH k AS (SELECT DISTINCT customer_id FROM customer_feed),
+o AS (SELECT customer_id, count(*) AS n FROM order_feed WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(k.customer_id, o.customer_id) AS customer_id, k.customer_id IS NOT NULL AS in_customers,
+       o.customer_id IS NOT NULL AS in_orders, coalesce(o.n, 0) AS feed_rows
+FROM k FULL OUTER JOIN o ON k.customer_id = o.customer_id
+"""
+
+NEVER_ORDERED_CUSTOMERS_SQL = f"""
+WITH n AS (
+    SELECT customer_id, trim(name, {WS_SQL}) AS name,
+           row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, trim(name, {WS_SQL}) DESC) AS rn
+    FROM customer_feed
+)
+SELECT customer_id, name FROM n
+WHERE rn = 1 AND customer_id NOT IN (SELECT customer_id FROM order_feed WHERE customer_id IS NOT NULL)
+"""
+
+PAYMENT_ORPHANS_SQL = """
+SELECT DISTINCT payment_id, order_id, paid_at, amount, currency, status FROM payments
+WHERE order_id NOT IN (SELECT order_id FROM order_feed WHERE order_id IS NOT NULL)
+"""
+
+ORDERS_WITHOUT_PAYMENT_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT order_id, customer_id, trim(order_status, {WS_SQL}) AS order_status, created_at FROM cur
+WHERE (status_key IS NULL OR status_key NOT IN ('cancelled', 'refund'))
+  AND order_id NOT IN (SELECT order_id FROM payments WHERE lower(trim(status, {WS_SQL})) = 'captured')
+"""
+
+ORDERS_ABOVE_LIST_PRICE_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT c.order_id, c.product_id, c.price, p.list_price FROM cur c JOIN products p
+ON c.product_id = p.product_id AND c.price > p.list_price
+"""
+
+BEST_PRODUCT_PER_CATEGORY_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+r AS (
+    SELECT p.category, d.product_id, sum(d.revenue) AS product_revenue FROM done d
+    JOIN products p ON d.product_id = p.product_id WHERE d.revenue IS NOT NULL GROUP BY 1, 2
+)
+SELECT category, product_id, CAST(product_revenue AS DOUBLE) AS product_revenue FROM r
+WHERE product_revenue = (SELECT max(product_revenue) FROM r r2 WHERE r2.category IS NOT DISTINCT FROM r.category)
+"""
+
+ORDERS_USD_AMOUNTS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+o AS (
+    SELECT order_id, upper(trim(currency, {WS_SQL})) AS currency, CAST(created_at AS DATE) AS d,
+           CAST(quantity AS DECIMAL(18,0)) * CAST(price AS DECIMAL(18,2)) AS amount
+    FROM cur
+),
+r AS (SELECT upper(trim(currency, {WS_SQL})) AS currency, rate_date, units_per_usd FROM fx_rates)
+SELECT o.order_id, o.currency, CAST(o.amount AS DOUBLE) AS amount, r.rate_date,
+       round(CAST(o.amount AS DOUBLE) / r.units_per_usd, 2) AS amount_usd
+FROM o ASOF LEFT JOIN r ON o.currency = r.currency AND o.d >= r.rate_date
+"""
+
+DAILY_ORDER_TOTALS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+r AS (SELECT upper(trim(currency, {WS_SQL})) AS currency, rate_date, units_per_usd FROM fx_rates),
+o AS (
+    SELECT order_id, CAST(created_at AS DATE) AS d, upper(trim(currency, {WS_SQL})) AS currency,
+           CAST(quantity AS DECIMAL(18,0)) * CAST(price AS DECIMAL(18,2)) AS amount
+    FROM cur WHERE status_key IS DISTINCT FROM 'cancelled'
+),
+ou AS (SELECT o.order_id, o.d, CAST(o.amount AS DOUBLE) / r.units_per_usd AS gross
+       FROM o ASOF LEFT JOIN r ON o.currency = r.currency AND o.d >= r.rate_date),
+p AS (
+    SELECT DISTINCT payment_id, order_id, CAST(paid_at AS DATE) AS d, upper(trim(currency, {WS_SQL})) AS currency,
+           amount FROM payments WHERE lower(trim(status, {WS_SQL})) = 'captured'
+),
+pu AS (SELECT p.order_id, sum(p.amount / r.units_per_usd) AS paid, true AS has_payment
+       FROM p ASOF LEFT JOIN r ON p.currency = r.currency AND p.d >= r.rate_date GROUP BY 1)
+SELECT ou.d AS order_date, count(*) AS orders, round(sum(gross), 2) AS gross_usd, round(sum(paid), 2) AS paid_usd,
+       count(*) FILTER (WHERE has_payment IS NULL) AS unpaid_orders
+FROM ou LEFT JOIN pu USING (order_id) GROUP BY 1
+"""

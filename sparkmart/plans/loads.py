@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from sparkmart.functions import line_amount, trimmed
 from sparkmart.operators.changes import merge_newer, upsert
-from sparkmart.operators.dedup import latest
+from sparkmart.operators.dedup import current_orders, latest, version_order
 from sparkmart.sources import load
 from sparkmart.sources.state import commit_state, read_state, read_version, seed_state, write_version
 from sparkmart.session import new_run_dir
@@ -39,13 +39,9 @@ INITIAL_MARK = dt.datetime(2023, 12, 31)
 
 
 def latest_change_per_order(rows: DataFrame) -> DataFrame:
-    """One row per non-null order_id: latest updated_at, then latest ingested_at."""
-    keyed = rows.where(F.col("order_id").isNotNull())
-    return latest(
-        keyed, ["order_id"],
-        [F.col("updated_at").desc_nulls_last(), F.col("ingested_at").desc_nulls_last(),
-         F.col("order_status").desc_nulls_last()],
-    )
+    """One row per non-null order_id: latest updated_at, then latest
+    ingested_at (remaining ties broken deterministically)."""
+    return current_orders(rows, drop_deleted=False)
 
 
 def extract_changes(feed: DataFrame, mark: dt.datetime, landed_before: dt.datetime | None = None) -> DataFrame:
@@ -203,11 +199,7 @@ def replay_incremental(feed: DataFrame, cutoffs: DataFrame, initial_mark: dt.dat
     earlier = F.max("__max").over(by_run.rowsBetween(Window.unboundedPreceding, -1))
     marks = per_run.select("run", F.greatest(F.lit(initial_mark), earlier).alias("__mark"))
     loaded = rows.join(F.broadcast(marks), "run").where(F.col("updated_at") > F.col("__mark"))
-    best = latest(
-        loaded, ["order_id"],
-        [F.col("run").desc(), F.col("updated_at").desc_nulls_last(), F.col("ingested_at").desc_nulls_last(),
-         F.col("order_status").desc_nulls_last()],
-    )
+    best = latest(loaded, ["order_id"], [F.col("run").desc(), *version_order(loaded.columns)])
     return to_fact(best)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions import mean_half_up, norm_key, upper_key
 from sparkmart.operators.relational import ties_at_extreme
+from sparkmart.plans.orders import WS_SQL, half_up_sql
 from sparkmart.sources import load
 
 
@@ -159,3 +160,82 @@ def heavy_watch_users(history: DataFrame, more_than: int = 200) -> DataFrame:
 
 def run_heavy_watch_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_watch_users(_t(spark, data_dir, "watch_history"))
+
+
+# ------------------------------------------------------ reference SQL ---
+# DuckDB statements of what the reports return (see plans.orders.half_up_sql).
+
+DELIVERY_DRIVER_STATS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM deliveries)
+SELECT upper(trim(driver_id, {WS_SQL})) AS driver_id, count(delivery_id) AS deliveries,
+       CAST({half_up_sql("sum(delivery_time_minutes)", "count(delivery_time_minutes)")} AS DOUBLE) AS avg_minutes
+FROM d GROUP BY 1
+"""
+
+FASTEST_DRIVER_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM deliveries),
+m AS (
+    SELECT upper(trim(driver_id, {WS_SQL})) AS driver_id, sum(delivery_time_minutes) AS s,
+           count(delivery_time_minutes) AS n
+    FROM d GROUP BY 1 HAVING count(delivery_time_minutes) > 0
+)
+SELECT driver_id, CAST({half_up_sql("s", "n")} AS DOUBLE) AS avg_minutes FROM m
+WHERE NOT EXISTS (SELECT 1 FROM m m2 WHERE m2.s * m.n < m.s * m2.n)
+"""
+
+DELIVERY_DAILY_MEAN_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM deliveries)
+SELECT delivery_date, count(*) AS deliveries,
+       CAST({half_up_sql("sum(delivery_time_minutes)", "count(delivery_time_minutes)")} AS DOUBLE) AS avg_minutes
+FROM d GROUP BY 1
+"""
+
+BUSY_DRIVERS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM deliveries)
+SELECT upper(trim(driver_id, {WS_SQL})) AS driver_id, count(*) AS deliveries FROM d GROUP BY 1 HAVING count(*) > 2
+"""
+
+RIDE_DRIVER_REVENUE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM rides)
+SELECT driver_id, count(ride_id) AS rides, CAST(sum(ride_fare) AS BIGINT) AS revenue FROM r GROUP BY 1
+"""
+
+TOP_RIDE_CITY_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM rides),
+c AS (SELECT lower(trim(city, {WS_SQL})) AS city, count(*) AS rides FROM r WHERE city IS NOT NULL GROUP BY 1)
+SELECT city, rides FROM c WHERE rides = (SELECT max(rides) FROM c)
+"""
+
+CITY_MEAN_FARE_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM rides)
+SELECT lower(trim(city, {WS_SQL})) AS city, count(*) AS rides,
+       CAST({half_up_sql("sum(ride_fare)", "count(ride_fare)")} AS DOUBLE) AS avg_fare
+FROM r GROUP BY 1
+"""
+
+WATCH_MINUTES_PER_USER_DAY_SQL = """
+SELECT user_id, watch_date, CAST(sum(watch_minutes) AS BIGINT) AS minutes, count(*) AS sessions
+FROM watch_history GROUP BY 1, 2
+"""
+
+MOST_WATCHED_TITLE_SQL = f"""
+WITH c AS (
+    SELECT lower(trim(title, {WS_SQL})) AS title, count(*) AS views FROM watch_history
+    WHERE title IS NOT NULL GROUP BY 1
+)
+SELECT title, views FROM c WHERE views = (SELECT max(views) FROM c)
+"""
+
+TOP_TITLE_PER_USER_SQL = f"""
+WITH m AS (
+    SELECT user_id, lower(trim(title, {WS_SQL})) AS title, sum(watch_minutes) AS minutes FROM watch_history
+    WHERE title IS NOT NULL GROUP BY 1, 2 HAVING sum(watch_minutes) IS NOT NULL
+)
+SELECT user_id, title, CAST(minutes AS BIGINT) AS minutes FROM m
+WHERE minutes = (SELECT max(minutes) FROM m m2 WHERE m2.user_id = m.user_id)
+"""
+
+HEAVY_WATCH_USERS_SQL = """
+SELECT user_id, CAST(sum(watch_minutes) AS BIGINT) AS minutes FROM watch_history
+GROUP BY 1 HAVING sum(watch_minutes) > 200
+"""

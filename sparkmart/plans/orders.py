@@ -462,3 +462,238 @@ def run_order_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     write_layer(order_window_features(feed), root, "silver", "order_features")
     write_layer(region_revenue_summary(feed), root, "gold", "revenue_by_region")
     return read_layer(spark, root, "silver", "order_features")
+
+
+# ------------------------------------------------------ reference SQL ---
+# DuckDB statements of what the order reports return, over views named
+# after the tables; the tests compare each report with its statement.
+
+WS_SQL = "chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+
+def half_up_sql(num: str, den: str) -> str:
+    """SQL for num / den rounded half away from zero to 2 places, computed
+    exactly in integers (num and den have at most 2 decimals); NULL when
+    den is 0 or NULL. DuckDB divides decimals in floating point, so its own
+    round() can land on the wrong side of a .xx5."""
+    n = f"CAST(({num}) * 100 AS HUGEINT)"
+    d = f"CAST(({den}) * 100 AS HUGEINT)"
+    return (
+        f"CASE WHEN ({den}) = 0 THEN NULL ELSE sign({n}) * sign({d}) * "
+        f"((2 * abs({n}) * 100 + abs({d})) // (2 * abs({d}))) / 100.0 END"
+    )
+REVENUE_SQL = "round(CAST(quantity AS DECIMAL(18,0)) * CAST(price AS DECIMAL(18,2)), 2)"
+CURRENT_ORDERS_SQL = f"""
+latest_versions AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY order_id
+            ORDER BY updated_at DESC NULLS LAST, ingested_at DESC NULLS LAST, order_status DESC NULLS LAST,
+                     is_deleted DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST,
+                     quantity DESC NULLS LAST, price DESC NULLS LAST, currency DESC NULLS LAST,
+                     created_at DESC NULLS LAST, sales_rep_id DESC NULLS LAST, ship_region DESC NULLS LAST,
+                     channel DESC NULLS LAST, note DESC NULLS LAST
+        ) AS rn
+        FROM order_feed WHERE order_id IS NOT NULL
+    ) WHERE rn = 1
+),
+cur AS (
+    SELECT *, {REVENUE_SQL} AS revenue, lower(trim(order_status, {WS_SQL})) AS status_key
+    FROM latest_versions WHERE coalesce(is_deleted, 0) <> 1
+),
+done AS (SELECT * FROM cur WHERE status_key = 'completed')
+"""
+
+REVENUE_BY_DAY_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT CAST(created_at AS DATE) AS order_date, count(*) AS orders, CAST(sum(revenue) AS DOUBLE) AS revenue
+FROM done GROUP BY 1
+"""
+
+REVENUE_BY_MONTH_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT strftime(created_at, '%Y-%m') AS month, count(*) AS orders, CAST(sum(revenue) AS DOUBLE) AS revenue
+FROM done GROUP BY 1
+"""
+
+ORDER_STATUS_COUNTS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT lower(trim(order_status, {WS_SQL})) AS status, count(*) AS orders
+FROM latest_versions WHERE order_status IS NOT NULL GROUP BY 1
+"""
+
+LATEST_ORDER_VERSION_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT order_id, customer_id, product_id, quantity, price, currency, order_status, created_at, updated_at,
+       is_deleted, ingested_at
+FROM latest_versions
+"""
+
+REGION_REVENUE_SUMMARY_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT lower(trim(ship_region, {WS_SQL})) AS ship_region, count(*) AS total_orders,
+       CAST(sum(revenue) AS DOUBLE) AS total_revenue,
+       CAST({half_up_sql("sum(revenue)", "count(revenue)")} AS DOUBLE) AS avg_revenue
+FROM done GROUP BY 1
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT customer_id, count(*) AS orders, CAST(sum(revenue) AS DOUBLE) AS total_spend,
+       CAST({half_up_sql("sum(revenue)", "count(revenue)")} AS DOUBLE) AS avg_order_value
+FROM cur WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+TOP_SPENDERS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+spend AS (SELECT customer_id, sum(revenue) AS s FROM cur WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY s DESC, customer_id) AS INTEGER) AS position, customer_id,
+       CAST(s AS DOUBLE) AS total_spend
+FROM spend WHERE s IS NOT NULL ORDER BY s DESC, customer_id LIMIT 10
+"""
+
+REPEAT_BUYERS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT customer_id, count(*) AS orders FROM cur WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+INACTIVE_CUSTOMERS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT customer_id, CAST(max(created_at) AS DATE) AS last_order_date
+FROM cur WHERE customer_id IS NOT NULL GROUP BY 1
+HAVING CAST(max(created_at) AS DATE) < DATE '2025-10-03'
+"""
+
+CUSTOMER_LARGEST_ORDER_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY revenue DESC, order_id DESC) AS rn
+    FROM cur WHERE revenue IS NOT NULL AND customer_id IS NOT NULL
+)
+SELECT customer_id, order_id, CAST(revenue AS DOUBLE) AS revenue, product_id, created_at FROM ranked WHERE rn = 1
+"""
+
+CUSTOMER_FIRST_LAST_ORDER_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY created_at, order_id) AS f,
+              row_number() OVER (PARTITION BY customer_id ORDER BY created_at DESC, order_id DESC) AS l
+    FROM cur WHERE customer_id IS NOT NULL
+)
+SELECT a.customer_id, a.order_id AS first_order_id, CAST(a.revenue AS DOUBLE) AS first_revenue,
+       b.order_id AS last_order_id, CAST(b.revenue AS DOUBLE) AS last_revenue
+FROM ranked a JOIN ranked b ON a.customer_id = b.customer_id AND a.f = 1 AND b.l = 1
+"""
+
+TOP_ORDERS_PER_CUSTOMER_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+ranked AS (
+    SELECT customer_id, order_id, revenue,
+           row_number() OVER (PARTITION BY customer_id ORDER BY revenue DESC, order_id) AS position
+    FROM cur WHERE revenue IS NOT NULL AND customer_id IS NOT NULL
+)
+SELECT customer_id, order_id, CAST(revenue AS DOUBLE) AS revenue, CAST(position AS INTEGER) AS position
+FROM ranked WHERE position <= 3
+"""
+
+SECOND_LARGEST_ORDER_PER_CUSTOMER_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+ranked AS (
+    SELECT customer_id, order_id, revenue, dense_rank() OVER (PARTITION BY customer_id ORDER BY revenue DESC) AS dr
+    FROM cur WHERE revenue IS NOT NULL AND customer_id IS NOT NULL
+)
+SELECT customer_id, order_id, CAST(revenue AS DOUBLE) AS revenue FROM ranked WHERE dr = 2
+"""
+
+LARGEST_ORDERS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, order_id) AS INTEGER) AS position, order_id,
+       CAST(revenue AS DOUBLE) AS revenue
+FROM cur WHERE revenue IS NOT NULL ORDER BY revenue DESC, order_id LIMIT 10
+"""
+
+PRODUCT_REVENUE_EXTREMES_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+p AS (SELECT product_id, sum(revenue) AS revenue FROM done GROUP BY 1 HAVING sum(revenue) IS NOT NULL),
+top5 AS (SELECT * FROM p ORDER BY revenue DESC, product_id LIMIT 5),
+bottom5 AS (SELECT * FROM p ORDER BY revenue, product_id LIMIT 5)
+SELECT product_id, CAST(revenue AS DOUBLE) AS revenue FROM (SELECT * FROM top5 UNION SELECT * FROM bottom5)
+"""
+
+CUSTOMERS_ABOVE_AVERAGE_TOTAL_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+t AS (
+    SELECT customer_id, sum(revenue) AS total FROM done WHERE customer_id IS NOT NULL
+    GROUP BY 1 HAVING sum(revenue) IS NOT NULL
+),
+a AS (SELECT sum(total) AS s, count(total) AS n FROM t)
+SELECT customer_id, CAST(total AS DOUBLE) AS total,
+       CAST({half_up_sql("s", "n")} AS DOUBLE) AS avg_total
+FROM t, a WHERE total * n > s
+"""
+
+ORDERS_ABOVE_AVERAGE_VALUE_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+a AS (SELECT sum(revenue) AS s, count(revenue) AS n FROM cur)
+SELECT order_id, CAST(revenue AS DOUBLE) AS revenue,
+       CAST({half_up_sql("s", "n")} AS DOUBLE) AS avg_revenue
+FROM cur, a WHERE revenue * n > s
+"""
+
+MONTHLY_RUNNING_REVENUE_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT order_id, strftime(created_at, '%Y-%m') AS month, created_at, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(sum(revenue) OVER (
+           PARTITION BY strftime(created_at, '%Y-%m') ORDER BY created_at, order_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_in_month
+FROM done WHERE price IS NOT NULL
+"""
+
+MONTHLY_REVENUE_GROWTH_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+m AS (SELECT strftime(created_at, '%Y-%m') AS month, sum(revenue) AS revenue FROM done WHERE price IS NOT NULL GROUP BY 1),
+g AS (SELECT month, revenue, lag(revenue) OVER (ORDER BY month) AS prev FROM m)
+SELECT month, CAST(revenue AS DOUBLE) AS revenue, CAST(prev AS DOUBLE) AS prev_revenue,
+       CAST({half_up_sql("(revenue - prev) * 100", "prev")} AS DOUBLE) AS growth_pct
+FROM g
+"""
+
+ORDER_GLOBAL_SEQUENCE_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT order_id, created_at, row_number() OVER (ORDER BY created_at, order_id) AS seq,
+       CAST(floor((epoch_us(created_at) - epoch_us(lag(created_at) OVER (ORDER BY created_at, order_id))) / 1000000)
+            AS BIGINT) AS gap_seconds
+FROM cur
+"""
+
+ORDER_WINDOW_FEATURES_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+f AS (
+    SELECT order_id, customer_id, created_at, revenue,
+           dense_rank() OVER (PARTITION BY customer_id ORDER BY revenue DESC) AS revenue_rank,
+           sum(revenue) OVER w AS running_total,
+           lag(revenue) OVER (PARTITION BY customer_id ORDER BY created_at, order_id) AS prev,
+           sum(revenue) OVER (PARTITION BY customer_id ORDER BY created_at, order_id
+                              ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS msum,
+           count(revenue) OVER (PARTITION BY customer_id ORDER BY created_at, order_id
+                              ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS mcount,
+           sum(revenue) OVER (PARTITION BY customer_id) AS customer_total
+    FROM done WHERE customer_id IS NOT NULL AND price IS NOT NULL
+    WINDOW w AS (PARTITION BY customer_id ORDER BY created_at, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT order_id, customer_id, created_at, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(revenue_rank AS INTEGER) AS revenue_rank, CAST(running_total AS DOUBLE) AS running_total,
+       CAST(prev AS DOUBLE) AS prev_order_revenue, CAST(round(revenue - prev, 2) AS DOUBLE) AS revenue_change,
+       CASE WHEN revenue - prev > 0 THEN 'UP' WHEN revenue - prev < 0 THEN 'DOWN' ELSE 'FIRST ORDER' END AS trend,
+       CAST({half_up_sql("msum", "mcount")} AS DOUBLE) AS moving_avg_3,
+       CAST(customer_total AS DOUBLE) AS customer_total,
+       CAST({half_up_sql("revenue * 100", "customer_total")} AS DOUBLE) AS pct_of_customer_total
+FROM f
+"""
+
+DATE_DIMENSION_BUILD_SQL = """
+SELECT DISTINCT CAST(created_at AS DATE) AS date_id, CAST(year(created_at) AS INTEGER) AS year,
+       CAST(month(created_at) AS INTEGER) AS month, CAST(day(created_at) AS INTEGER) AS day,
+       CAST(isodow(created_at) AS INTEGER) AS weekday
+FROM order_feed
+"""

@@ -179,3 +179,67 @@ def run_order_value_quartiles_approx(spark: SparkSession, data_dir: str) -> Data
     feed = _feed(spark, data_dir)
     values = feed.where(F.col("price").isNotNull()).select((F.col("quantity") * F.col("price")).alias("value"))
     return approx_percentiles(values, "value")
+
+
+# ------------------------------------------------------ reference SQL ---
+# DuckDB statements of what the checks return, over views named after the
+# tables; the tests compare each check with its statement.
+
+ORDER_NULL_KEY_CHECK_SQL = """
+SELECT order_id, customer_id, product_id, quantity, price, order_status, updated_at, ingested_at
+FROM order_feed WHERE order_id IS NULL
+"""
+
+ORDER_DUPLICATE_KEY_CHECK_SQL = """
+SELECT order_id, updated_at, count(*) AS copies,
+       count(DISTINCT (customer_id, product_id, sales_rep_id, quantity, price, currency, order_status, ship_region,
+                       channel, created_at, is_deleted, note)) AS variants
+FROM order_feed WHERE order_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+ORDER_RANGE_CHECK_SQL = """
+SELECT order_id, updated_at, ingested_at, quantity, price, 'negative_price' AS reason FROM order_feed WHERE price < 0
+UNION ALL
+SELECT order_id, updated_at, ingested_at, quantity, price, 'non_positive_quantity' FROM order_feed WHERE quantity <= 0
+"""
+
+ORDER_DUPLICATE_ROW_COUNT_SQL = """
+SELECT count(*) AS total_rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM order_feed)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_feed)) AS duplicate_rows
+FROM order_feed
+"""
+
+ORDER_NULL_COUNTS_SQL = """
+UNPIVOT (
+    SELECT count(*) - count(order_id) AS order_id, count(*) - count(customer_id) AS customer_id,
+           count(*) - count(product_id) AS product_id, count(*) - count(sales_rep_id) AS sales_rep_id,
+           count(*) - count(quantity) AS quantity, count(*) - count(price) AS price,
+           count(*) - count(currency) AS currency, count(*) - count(order_status) AS order_status,
+           count(*) - count(ship_region) AS ship_region, count(*) - count(channel) AS channel,
+           count(*) - count(created_at) AS created_at, count(*) - count(updated_at) AS updated_at,
+           count(*) - count(is_deleted) AS is_deleted, count(*) - count(ingested_at) AS ingested_at,
+           count(*) - count(note) AS note
+    FROM order_feed
+) ON COLUMNS(*) INTO NAME column_name VALUE null_count
+"""
+
+ORDER_NUMERIC_DESCRIBE_SQL = """
+WITH v AS (
+    UNPIVOT (SELECT CAST(order_id AS DOUBLE) AS order_id, CAST(customer_id AS DOUBLE) AS customer_id,
+                    CAST(product_id AS DOUBLE) AS product_id, CAST(sales_rep_id AS DOUBLE) AS sales_rep_id,
+                    CAST(quantity AS DOUBLE) AS quantity, price, CAST(is_deleted AS DOUBLE) AS is_deleted
+             FROM order_feed)
+    ON COLUMNS(*) INTO NAME column_name VALUE v
+)
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM v GROUP BY 1
+"""
+
+ORDER_TABLE_SHAPE_SQL = """
+SELECT column_name, CAST(ordinal_position AS INTEGER) AS position,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type,
+       (SELECT count(*) FROM order_feed) AS table_rows, CAST(15 AS INTEGER) AS table_columns
+FROM information_schema.columns WHERE table_name = 'order_feed'
+"""

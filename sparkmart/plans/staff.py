@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions import money_to_double, norm_key, sum_money
 from sparkmart.operators.relational import above_global_mean, above_group_mean, ties_at_extreme
 from sparkmart.operators.scan import ntile_from_row_number, ranked_scan
-from sparkmart.plans.orders import completed_revenue
+from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL, completed_revenue, half_up_sql
 from sparkmart.sources import load
 
 
@@ -287,3 +287,122 @@ def department_sales_ranking(feed: DataFrame, staff: DataFrame) -> DataFrame:
 def run_department_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return department_sales_ranking(_t(spark, data_dir, "order_feed"), _t(spark, data_dir, "staff"))
 
+
+
+# ------------------------------------------------------ reference SQL ---
+# DuckDB statements of what the reports return.
+
+DEPT_KEY_SQL = f"lower(trim(department, {WS_SQL}))"
+NAME_KEY_SQL = f"lower(trim(dept_name, {WS_SQL}))"
+
+TEAM_SIZE_EXTREMES_SQL = """
+WITH t AS (SELECT team, count(*) AS members FROM staff GROUP BY 1)
+SELECT team, 'largest' AS kind, members FROM t WHERE members = (SELECT max(members) FROM t)
+UNION ALL
+SELECT team, 'smallest', members FROM t WHERE members = (SELECT min(members) FROM t)
+"""
+
+HIGHEST_ID_PER_TEAM_SQL = "SELECT team, max(emp_id) AS max_emp_id, count(*) AS members FROM staff GROUP BY 1"
+
+LARGEST_TEAM_MEMBERS_SQL = """
+WITH t AS (SELECT team, count(*) AS members FROM staff GROUP BY 1)
+SELECT emp_id, name, team FROM staff WHERE team IN (SELECT team FROM t WHERE members = (SELECT max(members) FROM t))
+"""
+
+SALARY_ABOVE_DEPARTMENT_AVG_SQL = f"""
+WITH s AS (SELECT emp_id, {DEPT_KEY_SQL} AS department, salary FROM staff
+           WHERE department IS NOT NULL AND salary IS NOT NULL),
+a AS (SELECT department, sum(salary) AS t, count(*) AS n FROM s GROUP BY 1)
+SELECT emp_id, department, salary, CAST({half_up_sql("t", "n")} AS DOUBLE) AS dept_avg
+FROM s JOIN a USING (department) WHERE salary * n > t
+"""
+
+SALARY_ABOVE_GLOBAL_AVG_SQL = f"""
+WITH a AS (SELECT sum(salary) AS t, count(salary) AS n FROM staff)
+SELECT emp_id, salary, CAST({half_up_sql("t", "n")} AS DOUBLE) AS avg_salary FROM staff, a WHERE salary * n > t
+"""
+
+LOWEST_PAID_PER_DEPARTMENT_SQL = f"""
+WITH s AS (SELECT emp_id, {DEPT_KEY_SQL} AS department, salary FROM staff WHERE salary IS NOT NULL)
+SELECT department, emp_id, salary FROM s
+WHERE salary = (SELECT min(salary) FROM s s2 WHERE s2.department IS NOT DISTINCT FROM s.department)
+"""
+
+DEPARTMENTS_ABOVE_GLOBAL_AVG_SQL = f"""
+WITH a AS (SELECT sum(salary) AS t, count(salary) AS n FROM staff),
+d AS (SELECT {DEPT_KEY_SQL} AS department, sum(salary) AS ds, count(salary) AS dn FROM staff
+      WHERE department IS NOT NULL AND salary IS NOT NULL GROUP BY 1)
+SELECT department, CAST({half_up_sql("ds", "dn")} AS DOUBLE) AS avg_salary FROM d, a WHERE ds * n > t * dn
+"""
+
+SECOND_HIGHEST_DEPARTMENT_TOTAL_SQL = f"""
+SELECT {DEPT_KEY_SQL} AS department, CAST(sum(salary) AS BIGINT) AS total_salary FROM staff
+WHERE department IS NOT NULL GROUP BY 1 ORDER BY total_salary DESC NULLS LAST, department LIMIT 1 OFFSET 1
+"""
+
+TOP_EARNERS_ABOVE_DEPT_AVG_SQL = f"""
+WITH s AS (SELECT emp_id, {DEPT_KEY_SQL} AS department, salary FROM staff
+           WHERE department IS NOT NULL AND salary IS NOT NULL),
+a AS (SELECT department, max(salary) AS m, sum(salary) AS t, count(*) AS n FROM s GROUP BY 1)
+SELECT department, emp_id, salary, CAST({half_up_sql("t", "n")} AS DOUBLE) AS dept_avg
+FROM s JOIN a USING (department) WHERE salary = m AND salary * n > t
+"""
+
+SALARY_RANKS_GLOBAL_SQL = """
+SELECT emp_id, salary, CAST(row_number() OVER (ORDER BY salary DESC, emp_id) AS INTEGER) AS row_num,
+       CAST(rank() OVER (ORDER BY salary DESC) AS INTEGER) AS salary_rank,
+       CAST(dense_rank() OVER (ORDER BY salary DESC) AS INTEGER) AS salary_dense_rank
+FROM staff WHERE salary IS NOT NULL
+"""
+
+SALARY_QUARTILE_TILES_SQL = """
+SELECT emp_id, salary, CAST(ntile(4) OVER (ORDER BY salary DESC, emp_id) AS INTEGER) AS tile
+FROM staff WHERE salary IS NOT NULL
+"""
+
+STAFF_NAME_PATTERN_MATCH_SQL = "SELECT emp_id, name FROM staff WHERE name ILIKE '%r%'"
+
+STAFF_OUTSIDE_LOCATION_SQL = f"""
+SELECT s.emp_id, s.name, d.dept_name, d.location FROM staff s JOIN departments d
+ON {DEPT_KEY_SQL.replace('department', 's.department')} = {NAME_KEY_SQL.replace('dept_name', 'd.dept_name')}
+WHERE d.location IS NOT NULL AND d.location <> 'Varnholt'
+"""
+
+STAFF_WITHOUT_DEPARTMENT_SQL = f"""
+SELECT emp_id, name, department, CAST(NULL AS BIGINT) AS dept_id, CAST(NULL AS VARCHAR) AS location FROM staff
+WHERE department IS NULL OR {DEPT_KEY_SQL} NOT IN (SELECT {NAME_KEY_SQL} FROM departments)
+"""
+
+DEPARTMENTS_WITHOUT_STAFF_SQL = f"""
+SELECT dept_id, dept_name, location FROM departments
+WHERE {NAME_KEY_SQL} NOT IN (SELECT {DEPT_KEY_SQL} FROM staff WHERE department IS NOT NULL)
+"""
+
+LOCATION_HEADCOUNT_SQL = f"""
+SELECT d.location, count(s.emp_id) AS headcount FROM departments d LEFT JOIN staff s
+ON {DEPT_KEY_SQL.replace('department', 's.department')} = {NAME_KEY_SQL.replace('dept_name', 'd.dept_name')}
+GROUP BY 1
+"""
+
+DEPARTMENT_STAFF_COUNTERS_SQL = f"""
+SELECT d.dept_id, d.dept_name, count(s.emp_id) AS staff,
+       count(*) FILTER (WHERE s.salary >= 100000) AS high_earners,
+       count(*) FILTER (WHERE s.hire_date < DATE '2020-01-01') AS veterans
+FROM departments d LEFT JOIN staff s
+ON {DEPT_KEY_SQL.replace('department', 's.department')} = {NAME_KEY_SQL.replace('dept_name', 'd.dept_name')}
+GROUP BY 1, 2
+"""
+
+DEPARTMENT_SALES_RANKING_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+r AS (SELECT sales_rep_id AS emp_id, sum(revenue) AS rep_total FROM done
+      WHERE sales_rep_id IS NOT NULL AND revenue IS NOT NULL GROUP BY 1),
+j AS (SELECT {DEPT_KEY_SQL.replace('department', 's.department')} AS department, r.emp_id, r.rep_total
+      FROM r JOIN staff s ON r.emp_id = s.emp_id)
+SELECT department, emp_id, CAST(rep_total AS DOUBLE) AS rep_total,
+       CAST(rank() OVER (PARTITION BY department ORDER BY rep_total DESC) AS INTEGER) AS rep_rank,
+       CAST(sum(rep_total) OVER (PARTITION BY department ORDER BY rep_total DESC
+                                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_total,
+       CAST(sum(rep_total) OVER (PARTITION BY department) AS DOUBLE) AS dept_total
+FROM j
+"""
