@@ -11,22 +11,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from sparkmart.functions import bucket_label, field_or, first_key_or, first_or
+from sparkmart.functions import bucket_label, field_or, first_key_or, first_or, mean_half_up
 from sparkmart.functions.text import WHITESPACE
 from sparkmart.operators.dedup import latest
+from sparkmart.plans.orders import half_up_sql
 from sparkmart.sources import load
+from sparkmart.sources.tables import ddl
 from sparkmart.sources.lake import write_layer
 
 # One record of a country API answer. Only the currency codes (map keys)
 # are read, so the map's value type is kept minimal.
-COUNTRY_RECORD = StructType.fromDDL(
+COUNTRY_RECORD_DDL = (
     "name struct<common:string, official:string>, capital array<string>, population bigint, "
     "area double, region string, subregion string, "
     "currencies map<string, struct<name:string, symbol:string>>, timezones array<string>"
 )
-BODY_SCHEMA = ArrayType(COUNTRY_RECORD)
+
+
+def body_schema() -> ArrayType:
+    """A response body: a JSON array of country records."""
+    return ArrayType(ddl(COUNTRY_RECORD_DDL))
 
 # Population thresholds of the size classes, largest first.
 POPULATION_CLASSES = [(100_000_000, "Large"), (10_000_000, "Medium")]
@@ -40,7 +46,7 @@ def bronze_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     once. Bronze keeps the body unparsed, with its fetch time.
     """
     unique = responses.dropDuplicates(["response_id"])
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(F.col("body"), body_schema(), {"mode": "PERMISSIVE"})
     is_array = F.startswith(F.ltrim(F.col("body"), F.lit(WHITESPACE)), F.lit("["))
     ok = (F.col("http_status") == 200) & F.col("body").isNotNull() & is_array & parsed.isNotNull()
     flagged = unique.withColumn("__ok", F.coalesce(ok, F.lit(False)))
@@ -52,7 +58,7 @@ def bronze_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 def flatten_countries(bronze: DataFrame) -> DataFrame:
     """One flat row per country record, with defaults ('Unknown', 0)."""
     records = bronze.select(
-        "response_id", "fetched_at", F.explode(F.from_json("body", BODY_SCHEMA)).alias("r")
+        "response_id", "fetched_at", F.explode(F.from_json("body", body_schema())).alias("r")
     )
     r = F.col("r")
     return records.select(
@@ -119,7 +125,7 @@ def gold_by_subregion(silver: DataFrame) -> DataFrame:
     return silver.groupBy("subregion").agg(
         F.count(F.lit(1)).alias("country_count"),
         F.sum("population").cast("bigint").alias("total_population"),
-        F.round(F.avg(F.col("gdp_usd_billion").cast("decimal(20,0)")), 2).cast("double").alias("avg_gdp"),
+        mean_half_up("gdp_usd_billion", in_scale=0).alias("avg_gdp"),
     )
 
 
@@ -138,3 +144,44 @@ def country_enrichment(responses: DataFrame, gdp: DataFrame, lake_root: str | No
 
 def run_country_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_enrichment(load(spark, data_dir, "country_responses"), load(spark, data_dir, "gdp_lookup"))
+
+
+# ------------------------------------------------------ reference SQL ---
+# DuckDB statements of what the jobs return.
+
+COUNTRY_RECORDS_SQL = """
+accepted AS (
+    SELECT DISTINCT * FROM country_responses
+    WHERE http_status = 200 AND body IS NOT NULL AND ltrim(body) LIKE '[%' AND json_valid(body)
+),
+records AS (SELECT response_id, fetched_at, unnest(from_json(body, '["JSON"]')) AS j FROM accepted),
+flat AS (
+    SELECT response_id, fetched_at,
+           coalesce(j ->> '$.name.common', 'Unknown') AS country_name,
+           coalesce(j ->> '$.capital[0]', 'Unknown') AS capital,
+           coalesce(CAST(j ->> '$.population' AS BIGINT), 0) AS population,
+           coalesce(CAST(j ->> '$.area' AS DOUBLE), 0) AS area_km2,
+           coalesce(j ->> '$.region', 'Unknown') AS region,
+           coalesce(j ->> '$.subregion', 'Unknown') AS subregion,
+           coalesce(json_keys(j -> '$.currencies')[1], 'Unknown') AS currency,
+           coalesce(j ->> '$.timezones[0]', 'Unknown') AS timezone
+    FROM records
+)
+"""
+
+COUNTRY_JSON_INGEST_SQL = f"WITH {COUNTRY_RECORDS_SQL} SELECT * FROM flat"
+
+COUNTRY_ENRICHMENT_JOB_SQL = f"""
+WITH {COUNTRY_RECORDS_SQL},
+pick AS (
+    SELECT country_name, response_id FROM (SELECT DISTINCT country_name, response_id, fetched_at FROM flat)
+    QUALIFY row_number() OVER (PARTITION BY country_name ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+silver AS (
+    SELECT f.*, coalesce(g.gdp_usd_billion, 0) AS gdp FROM flat f JOIN pick USING (country_name, response_id)
+    LEFT JOIN gdp_lookup g ON f.country_name = g.country_name
+)
+SELECT subregion, count(*) AS country_count, CAST(sum(population) AS BIGINT) AS total_population,
+       CAST({half_up_sql("sum(gdp)", "count(*)")} AS DOUBLE) AS avg_gdp
+FROM silver GROUP BY 1
+"""

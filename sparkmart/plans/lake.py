@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from sparkmart.functions import line_amount, norm_key
 from sparkmart.operators.changes import add_column, append_by_name, merge_newer
 from sparkmart.operators.dedup import current_orders
+from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL
 from sparkmart.session import new_run_dir
 from sparkmart.sources import load, schema_of
 from sparkmart.sources.lake import (
@@ -226,3 +227,27 @@ def upsert_snapshot(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     (updated_at, ingested_at) wins, new orders are inserted."""
     return merge_newer(snapshot, batch, ["order_id"], ["updated_at", "ingested_at"])
 
+
+
+# ------------------------------------------------------ reference SQL ---
+# DuckDB statements of what the jobs return.
+
+SALES_CLEANING_JOB_SQL = f"""
+SELECT order_id, coalesce(customer_id, 0) AS customer_id, product_id, quantity, price, currency,
+       lower(trim(order_status, {WS_SQL})) AS order_status, CAST(created_at AS DATE) AS order_date,
+       CAST(round(CAST(quantity AS DECIMAL(18,0)) * CAST(price AS DECIMAL(18,2)), 2) AS DOUBLE) AS revenue
+FROM order_feed WHERE order_id IS NOT NULL AND created_at IS NOT NULL
+"""
+
+LAKE_MEDALLION_JOB_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT product_id, CAST(sum(revenue) AS DOUBLE) AS total_revenue, count(*) AS total_orders FROM done GROUP BY 1
+"""
+
+ORDER_POINT_LOOKUP_SQL = "SELECT * FROM order_feed WHERE order_id % 100 = 0 OR order_id = -1"
+
+ORDER_DATE_RANGE_SCAN_SQL = """
+SELECT count(*) AS feed_rows, count(DISTINCT order_id) AS orders,
+       CAST(round(sum(CAST(quantity AS DECIMAL(18,0)) * CAST(price AS DECIMAL(18,2))), 2) AS DOUBLE) AS value
+FROM order_feed WHERE updated_at >= TIMESTAMP '2025-06-01' AND updated_at < TIMESTAMP '2025-07-01'
+"""

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkmart.sources.tables import ddl
+
 from sparkmart.functions import line_amount, trimmed
 from sparkmart.operators.changes import merge_newer, upsert
 from sparkmart.operators.dedup import current_orders, latest, version_order
@@ -26,11 +28,11 @@ from sparkmart.sources import load
 from sparkmart.sources.state import commit_state, read_state, read_version, seed_state, write_version
 from sparkmart.session import new_run_dir
 
-FACT_SCHEMA = StructType.fromDDL(
+FACT_SCHEMA_DDL = (
     "order_id bigint, customer_id bigint, total_amount double, order_status string, "
     "updated_at timestamp_ntz, is_deleted bigint"
 )
-RUN_LOG_SCHEMA = StructType.fromDDL(
+RUN_LOG_SCHEMA_DDL = (
     "pipeline_name string, run_id bigint, step_name string, status string, rows_processed bigint, "
     "start_time timestamp_ntz, end_time timestamp_ntz"
 )
@@ -91,7 +93,7 @@ class RunLog:
 
     def flush(self) -> None:
         if self.rows:
-            df = self.spark.createDataFrame(self.rows, RUN_LOG_SCHEMA)
+            df = self.spark.createDataFrame(self.rows, ddl(RUN_LOG_SCHEMA_DDL))
             df.coalesce(1).write.mode("append").parquet(run_log_path(self.root))
             self.rows = []
 
@@ -101,7 +103,7 @@ def run_log_path(root: str) -> str:
 
 
 def read_run_log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log_path(root))
+    return spark.read.schema(ddl(RUN_LOG_SCHEMA_DDL)).parquet(run_log_path(root))
 
 
 def _now() -> dt.datetime:
@@ -152,7 +154,7 @@ def incremental_run(
         return state
 
     t2 = _now()
-    fact = read_version(spark, state["table_path"], FACT_SCHEMA)
+    fact = read_version(spark, state["table_path"], ddl(FACT_SCHEMA_DDL))
     new_fact = upsert(fact, to_fact(staged), ["order_id"])
     fact_path = write_version(new_fact, root, "fact_orders", run_id)
     log.step("upsert", t2, "success", checks["rows"])
@@ -171,7 +173,7 @@ def incremental_run(
 
 def current_fact(spark: SparkSession, root: str, pipeline: str = PIPELINE) -> DataFrame:
     state = read_state(spark, root, pipeline)
-    return read_version(spark, state["table_path"] if state else None, FACT_SCHEMA)
+    return read_version(spark, state["table_path"] if state else None, ddl(FACT_SCHEMA_DDL))
 
 
 def replay_incremental(feed: DataFrame, cutoffs: DataFrame, initial_mark: dt.datetime = INITIAL_MARK) -> DataFrame:
@@ -225,7 +227,7 @@ def backfill_run(
     run_id = int(state["run_id"]) + 1
     log = RunLog(spark, root, pipeline, run_id)
     t0 = _now()
-    fact = read_version(spark, state["table_path"], FACT_SCHEMA)
+    fact = read_version(spark, state["table_path"], ddl(FACT_SCHEMA_DDL))
     merged = backfill(fact, feed, start, end)
     path = write_version(merged, root, "fact_orders", run_id)
     commit_state(spark, root, pipeline, run_id, state["last_run_time"], path, 0, _now())

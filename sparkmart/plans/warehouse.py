@@ -17,6 +17,7 @@ from sparkmart.functions import line_amount, money_to_double, norm_key, sum_mone
 from sparkmart.operators.dedup import current_orders
 from sparkmart.operators.dimensions import assign_keys, current_versions, resolve_ties, scd1_apply, scd2_apply
 from sparkmart.plans.loads import extract_changes
+from sparkmart.plans.orders import CURRENT_ORDERS_SQL, REVENUE_SQL, WS_SQL
 from sparkmart.session import new_run_dir
 from sparkmart.sources import load
 from sparkmart.sources.lake import write_parquet
@@ -227,3 +228,85 @@ def run_warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "warehouse")
     return warehouse_run(spark, load(spark, data_dir, "customer_feed"), load(spark, data_dir, "order_feed"), root)
 
+
+
+# ------------------------------------------------------ reference SQL ---
+# DuckDB statements of what the jobs return.
+
+SCD2_SQL = f"""
+trimmed_feed AS (
+    SELECT DISTINCT customer_id, trim(name, {WS_SQL}) AS name, trim(email, {WS_SQL}) AS email,
+           trim(city, {WS_SQL}) AS city, trim(segment, {WS_SQL}) AS segment, updated_at
+    FROM customer_feed
+),
+one_per_time AS (
+    SELECT * FROM trimmed_feed QUALIFY row_number() OVER (
+        PARTITION BY customer_id, updated_at
+        ORDER BY city DESC NULLS LAST, email DESC NULLS LAST, name DESC NULLS LAST, segment DESC NULLS LAST) = 1
+),
+compared AS (
+    SELECT *, row_number() OVER w AS k, lag(name) OVER w AS pn, lag(email) OVER w AS pe, lag(city) OVER w AS pc,
+           lag(segment) OVER w AS ps
+    FROM one_per_time WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)
+),
+opened AS (
+    SELECT * FROM compared WHERE k = 1 OR pn IS DISTINCT FROM name OR pe IS DISTINCT FROM email
+        OR pc IS DISTINCT FROM city OR ps IS DISTINCT FROM segment
+),
+dim AS (
+    SELECT row_number() OVER (ORDER BY updated_at, customer_id) AS surrogate_key, customer_id, name, email, city,
+           segment, CAST(updated_at AS DATE) AS start_date,
+           CAST(lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS DATE) AS end_date,
+           CASE WHEN lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) IS NULL THEN 1 ELSE 0 END
+               AS is_current
+    FROM opened
+)
+"""
+
+CUSTOMER_SCD2_HISTORY_SQL = f"WITH {SCD2_SQL} SELECT * FROM dim"
+
+CUSTOMER_SCD1_SNAPSHOT_SQL = f"""
+SELECT customer_id, trim(name, {WS_SQL}) AS name, trim(email, {WS_SQL}) AS email, trim(city, {WS_SQL}) AS city,
+       trim(segment, {WS_SQL}) AS segment, signup_date, updated_at
+FROM customer_feed QUALIFY row_number() OVER (
+    PARTITION BY customer_id
+    ORDER BY updated_at DESC, trim(city, {WS_SQL}) DESC NULLS LAST, trim(email, {WS_SQL}) DESC NULLS LAST,
+             trim(name, {WS_SQL}) DESC NULLS LAST, trim(segment, {WS_SQL}) DESC NULLS LAST) = 1
+"""
+
+CUSTOMER_SURROGATE_KEYS_SQL = """
+WITH f AS (SELECT customer_id, min(updated_at) < TIMESTAMP '2025-01-01' AS old FROM customer_feed GROUP BY 1),
+m AS (SELECT count(*) FILTER (WHERE old) AS m FROM f)
+SELECT customer_id,
+       CASE WHEN old THEN row_number() OVER (PARTITION BY old ORDER BY customer_id)
+            ELSE m + row_number() OVER (PARTITION BY old ORDER BY customer_id) END AS surrogate_key,
+       NOT old AS is_new
+FROM f, m
+"""
+
+FACT_CUSTOMER_KEY_LOOKUP_SQL = f"""
+WITH {SCD2_SQL}, {CURRENT_ORDERS_SQL}
+SELECT c.order_id, d.surrogate_key AS customer_key, CAST(c.revenue AS DOUBLE) AS order_amount,
+       trim(c.order_status, {WS_SQL}) AS order_status, DATE '2026-01-01' AS sale_date
+FROM cur c JOIN dim d ON c.customer_id = d.customer_id AND d.is_current = 1
+"""
+
+WAREHOUSE_LOAD_JOB_SQL = f"""
+WITH {SCD2_SQL}, {CURRENT_ORDERS_SQL}
+SELECT lower(trim(d.city, {WS_SQL})) AS city, CAST(sum(c.revenue) AS DOUBLE) AS revenue, count(*) AS orders
+FROM done c JOIN dim d ON c.customer_id = d.customer_id AND d.is_current = 1 GROUP BY 1
+"""
+
+STAR_SCHEMA_BUILD_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT order_id, customer_id, product_id, strftime(created_at, '%Y-%m-%d') AS date_id, quantity,
+       CAST(revenue AS DOUBLE) AS total_amount, status_key AS order_status
+FROM cur
+"""
+
+STAR_REVENUE_BY_CATEGORY_MONTH_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT p.category, strftime(c.created_at, '%Y-%m') AS month, count(*) AS orders,
+       CAST(sum(c.revenue) AS DOUBLE) AS revenue
+FROM done c JOIN products p ON c.product_id = p.product_id GROUP BY 1, 2
+"""

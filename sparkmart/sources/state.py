@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-STATE_SCHEMA = StructType.fromDDL(
+from sparkmart.sources.tables import ddl
+
+STATE_SCHEMA_DDL = (
     "pipeline_name string, run_id bigint, last_run_time timestamp_ntz, table_path string, "
     "rows_loaded bigint, committed_at timestamp_ntz"
 )
@@ -41,7 +43,7 @@ def read_state(spark: SparkSession, root: str, pipeline: str) -> dict | None:
     of this pipeline is brought to the driver.
     """
     try:
-        rows = spark.read.schema(STATE_SCHEMA).parquet(state_path(root))
+        rows = spark.read.schema(ddl(STATE_SCHEMA_DDL)).parquet(state_path(root))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -62,7 +64,7 @@ def commit_state(
 ) -> None:
     """Append one state row (the commit point of a run)."""
     row = [(pipeline, run_id, last_run_time, table_path, rows_loaded, committed_at)]
-    spark.createDataFrame(row, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(state_path(root))
+    spark.createDataFrame(row, ddl(STATE_SCHEMA_DDL)).coalesce(1).write.mode("append").parquet(state_path(root))
 
 
 def seed_state(spark: SparkSession, root: str, pipeline: str, mark: dt.datetime, as_of: dt.datetime) -> dict:

@@ -8,6 +8,8 @@ streams).
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,9 +39,15 @@ SCHEMAS = {
 }
 
 
+@functools.lru_cache(maxsize=None)
+def ddl(text: str) -> StructType:
+    """A StructType from DDL text (parsed once; needs an active session)."""
+    return StructType.fromDDL(text)
+
+
 def schema_of(name: str) -> StructType:
     """Declared schema of a landed table, as a StructType."""
-    return StructType.fromDDL(SCHEMAS[name])
+    return ddl(SCHEMAS[name])
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkmart.sources.tables import ddl
+
 from sparkmart.functions import trimmed
 from sparkmart.operators.changes import merge_newer
 from sparkmart.operators.dedup import latest
 from sparkmart.sources.state import commit_state, read_state, read_version, write_version
 
-TARGET_SCHEMA = StructType.fromDDL(
+TARGET_SCHEMA_DDL = (
     "order_id bigint, customer_id bigint, product_id bigint, quantity bigint, price double, currency string, "
     "order_status string, updated_at timestamp_ntz, is_deleted bigint, ingested_at timestamp_ntz"
 )
@@ -61,7 +63,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     batch.where(F.col("order_id").isNull()).write.mode("append").parquet(f"{root.rstrip('/')}/quarantine")
     keyed = to_target(batch.where(F.col("order_id").isNotNull()))
     newest = latest(keyed, ["order_id"], [F.col(c).desc_nulls_last() for c in MERGE_ORDER])
-    current = read_version(spark, state["table_path"] if state else None, TARGET_SCHEMA)
+    current = read_version(spark, state["table_path"] if state else None, ddl(TARGET_SCHEMA_DDL))
     merged = merge_newer(current, newest, ["order_id"], MERGE_ORDER)
     path = write_version(merged, root, "orders_current", batch_id + 1)
     mark = state["last_run_time"] if state else dt.datetime(1970, 1, 1)
@@ -95,4 +97,4 @@ def start_order_stream(
 
 def current_target(spark: SparkSession, root: str, pipeline: str = PIPELINE) -> DataFrame:
     state = read_state(spark, root, pipeline)
-    return read_version(spark, state["table_path"] if state else None, TARGET_SCHEMA)
+    return read_version(spark, state["table_path"] if state else None, ddl(TARGET_SCHEMA_DDL))
