@@ -24,8 +24,11 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataF
 
 
 # Version order of the order feed: newest change first, then newest arrival,
-# then the greater status text; the remaining columns only make fully
-# identical timestamps deterministic.
+# then the greater status text; the remaining small columns only make fully
+# identical timestamps deterministic. Wide free text (note) and columns no
+# report reads for a version choice are left out on purpose: every column in
+# this order must be read by every query that deduplicates the feed, so a
+# column here defeats Parquet column pruning.
 ORDER_VERSION_ORDER = (
     "updated_at",
     "ingested_at",
@@ -36,11 +39,6 @@ ORDER_VERSION_ORDER = (
     "quantity",
     "price",
     "currency",
-    "created_at",
-    "sales_rep_id",
-    "ship_region",
-    "channel",
-    "note",
 )
 
 
@@ -64,6 +62,19 @@ def current_orders(feed: DataFrame, drop_deleted: bool = True) -> DataFrame:
     return cur
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once to the shared checkpoint folder and read it from there.
+
+    For results that a plan reads twice (for example a total and a filter
+    against that total): the expensive part runs once, and the lineage is
+    cut so that losing an executor does not re-run it.
+    """
+    from sparkmart.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Identical rows count once (NULL equals NULL)."""
     return df.dropDuplicates()

@@ -152,7 +152,7 @@ def orders_usd_amounts(feed: DataFrame, fx_rates: DataFrame) -> DataFrame:
         "order_id", upper_key("currency").alias("currency"), F.to_date("created_at").alias("day"),
         (F.col("quantity").cast("decimal(18,0)") * F.col("price").cast("decimal(24,8)")).alias("amount"),
     )
-    until = cur.select(F.max("day")).scalar()
+    until = feed.select(F.max(F.to_date("created_at"))).scalar()
     cal = rate_calendar(fx_rates, until)
     joined = cur.join(cal, ["currency", "day"], "left")
     usd = F.round(to_usd(F.col("amount"), F.col("units_per_usd")), 2)
@@ -185,7 +185,9 @@ def daily_order_totals(feed: DataFrame, payments: DataFrame, fx_rates: DataFrame
     pays = captured_payments(payments).select(
         "order_id", F.to_date("paid_at").alias("day"), upper_key("currency").alias("currency"), "amount"
     )
-    until = F.greatest(orders.select(F.max("day")).scalar(), pays.select(F.max("day")).scalar())
+    until = F.greatest(
+        feed.select(F.max(F.to_date("created_at"))).scalar(), payments.select(F.max(F.to_date("paid_at"))).scalar()
+    )
     cal = rate_calendar(fx_rates, until)
     orders_usd = orders.join(cal, ["currency", "day"], "left").select(
         "order_id", "day", to_usd(F.col("amount"), F.col("units_per_usd")).alias("gross_usd")

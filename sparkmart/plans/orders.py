@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import line_amount, mean_half_up, money_to_double, norm_key, sum_money
-from sparkmart.operators.dedup import current_orders
+from sparkmart.operators.dedup import current_orders, materialize
 from sparkmart.operators.relational import top_k
 from sparkmart.operators.scan import ranked_scan, sequence_scan
 from sparkmart.sources import load
@@ -289,7 +289,7 @@ def customers_above_average_total(feed: DataFrame) -> DataFrame:
     """Customers whose completed revenue total beats the mean of all totals."""
     rows = completed_revenue(feed).where(F.col("customer_id").isNotNull())
     totals = rows.groupBy("customer_id").agg(sum_money("revenue").alias("total"))
-    totals = totals.where(F.col("total").isNotNull())
+    totals = materialize(totals.where(F.col("total").isNotNull()))
     stats = totals.agg(F.sum("total").alias("s"), F.count("total").alias("n"))
     s, n = stats.select("s").scalar(), stats.select("n").scalar()
     avg_total = F.round(F.try_divide(s, n.cast("decimal(20,0)")), 2)
@@ -304,7 +304,7 @@ def run_customers_above_average_total(spark: SparkSession, data_dir: str) -> Dat
 
 def orders_above_average_value(feed: DataFrame) -> DataFrame:
     """Current orders whose revenue beats the mean revenue of all current orders."""
-    rows = live_orders_with_revenue(feed)
+    rows = materialize(live_orders_with_revenue(feed).select("order_id", "revenue"))
     stats = rows.agg(F.sum("revenue").alias("s"), F.count("revenue").alias("n"))
     s, n = stats.select("s").scalar(), stats.select("n").scalar()
     avg = F.round(F.try_divide(s, n.cast("decimal(20,0)")), 2)
@@ -490,9 +490,7 @@ latest_versions AS (
             PARTITION BY order_id
             ORDER BY updated_at DESC NULLS LAST, ingested_at DESC NULLS LAST, order_status DESC NULLS LAST,
                      is_deleted DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST,
-                     quantity DESC NULLS LAST, price DESC NULLS LAST, currency DESC NULLS LAST,
-                     created_at DESC NULLS LAST, sales_rep_id DESC NULLS LAST, ship_region DESC NULLS LAST,
-                     channel DESC NULLS LAST, note DESC NULLS LAST
+                     quantity DESC NULLS LAST, price DESC NULLS LAST, currency DESC NULLS LAST
         ) AS rn
         FROM order_feed WHERE order_id IS NOT NULL
     ) WHERE rn = 1
