@@ -35,12 +35,6 @@ from sparkmart.session import ensure_checkpoint_dir
 _PID = "__pid"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def _seg_struct(segment: Sequence[str], prefix: str = "") -> Column:
     if not segment:
         return F.lit(0)
@@ -48,8 +42,11 @@ def _seg_struct(segment: Sequence[str], prefix: str = "") -> Column:
 
 
 def _tag_ranges(df: DataFrame, range_keys: Sequence[Column], partitions: int | None) -> DataFrame:
-    n = _partitions(df, partitions)
-    return df.repartitionByRange(n, *range_keys).withColumn(_PID, F.spark_partition_id())
+    """Range-partition and tag each row with its partition id. Without an
+    explicit count the exchange uses spark.sql.shuffle.partitions and AQE
+    may coalesce adjacent ranges to the data size; ranges stay in order."""
+    ranged = df.repartitionByRange(partitions, *range_keys) if partitions else df.repartitionByRange(*range_keys)
+    return ranged.withColumn(_PID, F.spark_partition_id())
 
 
 def _carry_table(summary: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -72,7 +69,7 @@ def _carry_table(summary: DataFrame, fields: Sequence[str]) -> DataFrame:
     s = s.withColumn(
         "g2",
         F.when(F.col("cnt") >= 2, F.col("t2")).when(
-            F.col("first_seg") == F.col("last_seg"),
+            F.col("first_seg").eqNullSafe(F.col("last_seg")),
             F.when(prev_last_seg.eqNullSafe(F.col("last_seg")), prev_t1),
         ),
     )
