@@ -67,7 +67,9 @@ def latest_customer_names(customers: DataFrame) -> DataFrame:
 
 def never_ordered_customers(customers: DataFrame, feed: DataFrame) -> DataFrame:
     """Customers whose id appears on no order_feed row at all."""
-    ordered = feed.where(F.col("customer_id").isNotNull()).select("customer_id")
+    # Distinct ids first: the partial aggregate shrinks a hot customer's
+    # many rows inside each map task before the join's shuffle.
+    ordered = feed.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return latest_customer_names(customers).join(ordered, "customer_id", "left_anti")
 
 
@@ -78,7 +80,7 @@ def run_never_ordered_customers(spark: SparkSession, data_dir: str) -> DataFrame
 def payment_orphans(payments: DataFrame, feed: DataFrame) -> DataFrame:
     """Payments whose order_id matches no order_feed row (copies count once)."""
     unique = payments.dropDuplicates(["payment_id"])
-    known = feed.where(F.col("order_id").isNotNull()).select("order_id")
+    known = feed.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     orphans = unique.join(known, "order_id", "left_anti")
     return orphans.select("payment_id", "order_id", "paid_at", "amount", "currency", "status")
 
@@ -96,7 +98,7 @@ def orders_without_payment(feed: DataFrame, payments: DataFrame) -> DataFrame:
     """Live orders (not deleted, cancelled or refunded) with no captured payment."""
     cur = current_orders(feed)
     live = cur.where(~norm_key("order_status").isin("cancelled", "refund") | F.col("order_status").isNull())
-    paid = captured_payments(payments).select("order_id")
+    paid = captured_payments(payments).select("order_id").distinct()
     unpaid = live.join(paid, "order_id", "left_anti")
     return unpaid.select("order_id", "customer_id", trimmed("order_status").alias("order_status"), "created_at")
 

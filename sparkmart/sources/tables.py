@@ -1,7 +1,7 @@
 """The warehouse's landed tables and their declared schemas.
 
 Each table is one Parquet dataset `<data_dir>/<name>.parquet`. Readers use
-the Parquet footer types; the DDL below is the contract the jobs rely on and
+the Parquet footer types; the DDL below is the schema the jobs rely on and
 is used wherever data enters without a self-describing format (CSV, JSON,
 streams).
 """
