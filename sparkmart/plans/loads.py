@@ -37,6 +37,8 @@ RUN_LOG_SCHEMA_DDL = (
     "start_time timestamp_ntz, end_time timestamp_ntz"
 )
 PIPELINE = "orders_incremental"
+# Deltas kept before the fact is rewritten as a new base.
+COMPACT_EVERY = 8
 INITIAL_MARK = dt.datetime(2023, 12, 31)
 
 
@@ -118,15 +120,21 @@ def incremental_run(
     pipeline: str = PIPELINE,
     initial_mark: dt.datetime = INITIAL_MARK,
     state: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> dict:
     """One incremental run over the rows landed before `landed_before`.
 
     Steps: read the mark; extract and stage the changes once (written to a
     fresh staging folder and read back, so every later step sees the same
     batch); check the staged batch for NULL and duplicate keys; upsert it
-    into a new version of the fact; commit the new mark and fact path last.
-    Returns the state now in force, which a caller running several loads
-    in a row may pass back in instead of reading it again.
+    into the fact by order_id; commit the new mark last.
+
+    The upsert is merge-on-read: the staged batch itself becomes the newest
+    delta of the fact, so a run writes only its own batch. Reading the fact
+    keeps the row of the newest delta per order (see `read_fact`). Every
+    `compact_every` deltas the fact is rewritten as a new base. Returns the
+    state now in force, which a caller running several loads in a row may
+    pass back in instead of reading it again.
     """
     if state is None:
         state = seed_state(spark, root, pipeline, initial_mark, _now())
@@ -154,26 +162,46 @@ def incremental_run(
         return state
 
     t2 = _now()
-    fact = read_version(spark, state["table_path"], ddl(FACT_SCHEMA_DDL))
-    new_fact = upsert(fact, to_fact(staged), ["order_id"])
-    fact_path = write_version(new_fact, root, "fact_orders", run_id)
+    base, deltas = state["table_path"], [*(state.get("delta_paths") or []), staging]
     log.step("upsert", t2, "success", checks["rows"])
+    if len(deltas) >= compact_every:
+        t3 = _now()
+        base = write_version(read_fact(spark, base, deltas), root, "fact_orders", run_id)
+        deltas = []
+        log.step("compact", t3, "success", spark.read.parquet(base).count())
 
-    t3 = _now()
+    t4 = _now()
     new_mark = max(mark, checks["max_updated_at"])
     committed = _now()
-    commit_state(spark, root, pipeline, run_id, new_mark, fact_path, checks["rows"], committed)
-    log.step("advance_mark", t3, "success", 1)
+    commit_state(spark, root, pipeline, run_id, new_mark, base, checks["rows"], committed, deltas)
+    log.step("advance_mark", t4, "success", 1)
     log.flush()
     return {
-        "pipeline_name": pipeline, "run_id": run_id, "last_run_time": new_mark, "table_path": fact_path,
-        "rows_loaded": checks["rows"], "committed_at": committed,
+        "pipeline_name": pipeline, "run_id": run_id, "last_run_time": new_mark, "table_path": base,
+        "delta_paths": deltas, "rows_loaded": checks["rows"], "committed_at": committed,
     }
 
 
+def read_fact(spark: SparkSession, base: str | None, deltas: list[str]) -> DataFrame:
+    """The fact as of a base version and its deltas (staged batches, oldest
+    first): per order, the row from the newest delta that holds it, else
+    the base row. One shuffle on order_id; the deltas are small."""
+    parts = [read_version(spark, base, ddl(FACT_SCHEMA_DDL)).withColumn("__layer", F.lit(0))]
+    for i, path in enumerate(deltas, start=1):
+        parts.append(to_fact(spark.read.parquet(path)).withColumn("__layer", F.lit(i)))
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    if not deltas:
+        return merged.drop("__layer")
+    return latest(merged, ["order_id"], [F.col("__layer").desc()]).drop("__layer")
+
+
 def current_fact(spark: SparkSession, root: str, pipeline: str = PIPELINE) -> DataFrame:
     state = read_state(spark, root, pipeline)
-    return read_version(spark, state["table_path"] if state else None, ddl(FACT_SCHEMA_DDL))
+    if not state:
+        return read_version(spark, None, ddl(FACT_SCHEMA_DDL))
+    return read_fact(spark, state["table_path"], list(state.get("delta_paths") or []))
 
 
 def replay_incremental(feed: DataFrame, cutoffs: DataFrame, initial_mark: dt.datetime = INITIAL_MARK) -> DataFrame:
@@ -227,7 +255,7 @@ def backfill_run(
     run_id = int(state["run_id"]) + 1
     log = RunLog(spark, root, pipeline, run_id)
     t0 = _now()
-    fact = read_version(spark, state["table_path"], ddl(FACT_SCHEMA_DDL))
+    fact = read_fact(spark, state["table_path"], list(state.get("delta_paths") or []))
     merged = backfill(fact, feed, start, end)
     path = write_version(merged, root, "fact_orders", run_id)
     commit_state(spark, root, pipeline, run_id, state["last_run_time"], path, 0, _now())

@@ -1,12 +1,12 @@
 """Pipeline state and versioned tables on plain Parquet.
 
 Parquet tables cannot be updated in place, and overwriting a path that the
-same plan reads destroys it. A changing table is therefore a sequence of
-immutable versions `<table>/v=<n>-<attempt>`, each written once, and a
-small append-only state table records which version is current together
-with the pipeline's high-water mark. A run writes its new version first and appends
-the state row last, so a run that dies midway leaves the previous state in
-force and can simply be repeated. Nothing is ever deleted.
+same plan reads destroys it. A changing table is therefore kept as an
+immutable base folder plus a list of immutable delta folders (each written
+once), and a small append-only state table records which base and deltas
+are current together with the pipeline's high-water mark. A run writes its
+data first and appends the state row last, so a run that dies midway leaves
+the previous state in force and can simply be repeated. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from sparkmart.sources.tables import ddl
 
 STATE_SCHEMA_DDL = (
     "pipeline_name string, run_id bigint, last_run_time timestamp_ntz, table_path string, "
-    "rows_loaded bigint, committed_at timestamp_ntz"
+    "delta_paths array<string>, rows_loaded bigint, committed_at timestamp_ntz"
 )
 
 
@@ -61,9 +61,10 @@ def commit_state(
     table_path: str | None,
     rows_loaded: int,
     committed_at: dt.datetime,
+    delta_paths: list[str] | None = None,
 ) -> None:
     """Append one state row (the commit point of a run)."""
-    row = [(pipeline, run_id, last_run_time, table_path, rows_loaded, committed_at)]
+    row = [(pipeline, run_id, last_run_time, table_path, list(delta_paths or []), rows_loaded, committed_at)]
     spark.createDataFrame(row, ddl(STATE_SCHEMA_DDL)).coalesce(1).write.mode("append").parquet(state_path(root))
 
 
