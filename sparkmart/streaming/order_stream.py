@@ -8,16 +8,20 @@ older row never replaces a newer stored one. The end state therefore does
 not depend on how rows are cut into micro-batches or in what order they
 arrive.
 
-The target is a sequence of immutable versions plus an append-only commit
-log keyed by batch id. A micro-batch that Spark replays after a failure
-finds its batch id already committed and is skipped; progress through the
-source is kept in the stream's checkpoint, so a stopped stream restarts
-where it left off.
+The target is an immutable base plus one immutable delta per micro-batch
+(the batch reduced to one row per order), with an append-only commit log
+keyed by batch id; reading it keeps the newest row per order. Each
+micro-batch therefore writes only its own rows, and every few batches the
+target is compacted into a new base. A micro-batch that Spark replays
+after a failure finds its batch id already committed and is skipped;
+progress through the source is kept in the stream's checkpoint, so a
+stopped stream restarts where it left off.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +30,6 @@ from pyspark.sql.types import StructType
 from sparkmart.sources.tables import ddl
 
 from sparkmart.functions import trimmed
-from sparkmart.operators.changes import merge_newer
 from sparkmart.operators.dedup import latest
 from sparkmart.sources.state import commit_state, read_state, read_version, write_version
 
@@ -41,6 +44,8 @@ MERGE_ORDER = [
     "currency",
 ]
 PIPELINE = "orders_stream"
+# Deltas kept before the target is rewritten as a new base.
+COMPACT_EVERY = 8
 
 
 def to_target(rows: DataFrame) -> DataFrame:
@@ -53,7 +58,10 @@ def to_target(rows: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, pipeline: str = PIPELINE) -> bool:
+def apply_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, root: str, pipeline: str = PIPELINE,
+    compact_every: int = COMPACT_EVERY,
+) -> bool:
     """Merge one micro-batch into the target; returns False when the batch
     was already committed (a replay) and nothing was changed."""
     state = read_state(spark, root, pipeline)
@@ -63,14 +71,28 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     batch.where(F.col("order_id").isNull()).write.mode("append").parquet(f"{root.rstrip('/')}/quarantine")
     keyed = to_target(batch.where(F.col("order_id").isNotNull()))
     newest = latest(keyed, ["order_id"], [F.col(c).desc_nulls_last() for c in MERGE_ORDER])
-    current = read_version(spark, state["table_path"] if state else None, ddl(TARGET_SCHEMA_DDL))
-    merged = merge_newer(current, newest, ["order_id"], MERGE_ORDER)
-    path = write_version(merged, root, "orders_current", batch_id + 1)
+    delta = f"{root.rstrip('/')}/deltas/batch={batch_id:08d}-{uuid.uuid4().hex[:8]}"
+    newest.write.mode("errorifexists").parquet(delta)
+    base = state["table_path"] if state else None
+    deltas = [*((state or {}).get("delta_paths") or []), delta]
+    if len(deltas) >= compact_every:
+        base = write_version(read_target(spark, base, deltas), root, "orders_current", batch_id + 1)
+        deltas = []
     mark = state["last_run_time"] if state else dt.datetime(1970, 1, 1)
-    commit_state(spark, root, pipeline, batch_id, mark, path, 0, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    commit_state(spark, root, pipeline, batch_id, mark, base, 0, now, deltas)
     return True
 
 
+def read_target(spark: SparkSession, base: str | None, deltas: list[str]) -> DataFrame:
+    """Newest row per order across the base and the micro-batch deltas."""
+    schema = ddl(TARGET_SCHEMA_DDL)
+    merged = read_version(spark, base, schema)
+    for path in deltas:
+        merged = merged.unionByName(spark.read.schema(schema).parquet(path))
+    return latest(merged, ["order_id"], [F.col(c).desc_nulls_last() for c in MERGE_ORDER])
+
+
 def start_order_stream(
     spark: SparkSession,
     landing: str,
@@ -97,4 +119,6 @@ def start_order_stream(
 
 def current_target(spark: SparkSession, root: str, pipeline: str = PIPELINE) -> DataFrame:
     state = read_state(spark, root, pipeline)
-    return read_version(spark, state["table_path"] if state else None, ddl(TARGET_SCHEMA_DDL))
+    if not state:
+        return read_version(spark, None, ddl(TARGET_SCHEMA_DDL))
+    return read_target(spark, state["table_path"], list(state.get("delta_paths") or []))

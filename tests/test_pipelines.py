@@ -180,3 +180,26 @@ def test_approx_percentiles_within_rank_error(spark, sf001):
         hi = sum(1 for v in values if v <= value)
         assert value in values
         assert lo - 0.001 * n <= pct * n <= hi + 0.001 * n
+
+
+def test_stream_restart_and_replay(spark, sf0001):
+    from sparkmart.streaming.order_stream import apply_batch, current_target, start_order_stream
+
+    feed = load(spark, sf0001, "order_feed")
+    root = new_run_dir(spark, "test_stream")
+    early = feed.where(F.col("ingested_at") < F.lit(T(2025, 1, 1)))
+    late = feed.where(~(F.col("ingested_at") < F.lit(T(2025, 1, 1))))
+    early.write.parquet(f"{root}/landing/a")
+    q = start_order_stream(spark, f"{root}/landing", f"{root}/target", f"{root}/ckpt", schema_of("order_feed"), 4)
+    q.awaitTermination()
+    late.write.parquet(f"{root}/landing/b")
+    q = start_order_stream(spark, f"{root}/landing", f"{root}/target", f"{root}/ckpt", schema_of("order_feed"), 4)
+    q.awaitTermination()
+    before = sorted(map(tuple, current_target(spark, f"{root}/target").collect()))
+    assert apply_batch(spark, early, 0, f"{root}/target") is False
+    after = sorted(map(tuple, current_target(spark, f"{root}/target").collect()))
+    assert before == after
+    keyed = feed.where(F.col("order_id").isNotNull()).select("order_id").distinct().count()
+    assert len(after) == keyed
+    quarantined = spark.read.parquet(f"{root}/target/quarantine").count()
+    assert quarantined == feed.where(F.col("order_id").isNull()).count()
