@@ -432,6 +432,41 @@ def order_window_features(feed: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------- recent / share ---
+
+
+def recent_orders(feed: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+    """Current orders created in the `days` days up to `as_of`
+    (as_of - days <= created date <= as_of), with their revenue."""
+    cur = live_orders_with_revenue(feed)
+    day = F.to_date("created_at")
+    rows = cur.where((day >= F.date_sub(F.lit(as_of), days)) & (day <= F.lit(as_of)))
+    return rows.select("order_id", "customer_id", "created_at", money_to_double("revenue").alias("revenue"))
+
+
+def run_recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recent_orders(feed_of(spark, data_dir), dt.date(2025, 12, 31))
+
+
+def channel_order_share(feed: DataFrame) -> DataFrame:
+    """Current orders and revenue per sales channel, with each channel's
+    share of all revenue in percent. The share's window runs over the
+    per-channel aggregate (a handful of rows), never over orders."""
+    rows = live_orders_with_revenue(feed)
+    per = rows.groupBy(norm_key("channel").alias("channel")).agg(
+        F.count(F.lit(1)).alias("orders"), sum_money("revenue").alias("revenue")
+    )
+    total = F.sum("revenue").over(Window.partitionBy())
+    share = F.round(F.try_divide(F.col("revenue") * 100, F.nullif(total, F.lit(0))), 2)
+    return per.select(
+        "channel", "orders", money_to_double("revenue").alias("revenue"), money_to_double(share).alias("revenue_share_pct")
+    )
+
+
+def run_channel_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channel_order_share(feed_of(spark, data_dir))
+
+
 # ------------------------------------------------------------ calendar ---
 
 
@@ -695,3 +730,17 @@ SELECT DISTINCT CAST(created_at AS DATE) AS date_id, CAST(year(created_at) AS IN
        CAST(isodow(created_at) AS INTEGER) AS weekday
 FROM order_feed
 """
+
+RECENT_ORDERS_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT order_id, customer_id, created_at, CAST(revenue AS DOUBLE) AS revenue FROM cur
+WHERE CAST(created_at AS DATE) BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'
+"""
+
+CHANNEL_ORDER_SHARE_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+c AS (SELECT lower(trim(channel, {WS_SQL})) AS channel, count(*) AS orders, sum(revenue) AS revenue FROM cur GROUP BY 1)
+SELECT channel, orders, CAST(revenue AS DOUBLE) AS revenue,
+       CAST({half_up_sql("revenue * 100", "(SELECT sum(revenue) FROM c)")} AS DOUBLE) AS revenue_share_pct
+FROM c
+"""

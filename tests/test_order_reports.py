@@ -34,6 +34,8 @@ CASES = {
     "order_global_sequence": (orders.run_order_global_sequence, orders.ORDER_GLOBAL_SEQUENCE_SQL),
     "order_window_features": (orders.run_order_window_features, orders.ORDER_WINDOW_FEATURES_SQL),
     "date_dimension_build": (orders.run_date_dimension_build, orders.DATE_DIMENSION_BUILD_SQL),
+    "recent_orders": (orders.run_recent_orders, orders.RECENT_ORDERS_SQL),
+    "channel_order_share": (orders.run_channel_order_share, orders.CHANNEL_ORDER_SHARE_SQL),
 }
 
 
