@@ -177,7 +177,8 @@ def range_totals(spark: SparkSession, path: str, start: dt.date, end: dt.date) -
 
 def order_date_range_scan(spark: SparkSession, feed: DataFrame, root: str, start: dt.date, end: dt.date) -> DataFrame:
     path = write_partitioned(
-        feed.withColumn("change_date", F.to_date("updated_at")), f"{root.rstrip('/')}/order_feed_by_date", "change_date"
+        feed.withColumn("change_date", F.to_date("updated_at")), f"{root.rstrip('/')}/order_feed_by_date",
+        "change_date", within=["updated_at"],
     )
     return range_totals(spark, path, start, end)
 

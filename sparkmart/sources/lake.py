@@ -119,7 +119,22 @@ def write_clustered(df: DataFrame, path: str, key: str, files: int) -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> str:
-    """Write `df` partitioned by `column` (one folder per value)."""
-    df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+def write_partitioned(df: DataFrame, path: str, column: str, within: Sequence[str] = ()) -> str:
+    """Write `df` into a new folder partitioned by `column`.
+
+    Rows are range-partitioned on (column, *within) over
+    spark.sql.shuffle.partitions writer tasks: each task covers a narrow run
+    of values, so it writes few files, and a very large value is split over
+    several tasks instead of landing in one. The folder is new, so task
+    output is committed straight into it (file output committer v2): a
+    failed job leaves only an unreferenced folder behind.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(n, F.col(column), *[F.col(c) for c in within])
+    (
+        ranged.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        .mode("errorifexists")
+        .partitionBy(column)
+        .parquet(path)
+    )
     return path
