@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.dedup import latest
@@ -78,19 +78,21 @@ def scd2_apply(
     last_open = current.select(*keys, F.col("opened_at").alias("__since"))
     newer = changes.select(*attrs, ts).join(last_open, list(keys), "left")
     newer = newer.where(F.col("__since").isNull() | (F.col(ts) > F.col("__since"))).drop("__since")
-    seq = base.unionByName(newer.withColumn("__old", F.lit(0)))
-
-    w = Window.partitionBy(*keys).orderBy(F.col(ts), F.col("__old").desc())
-    same = None
-    for c in tracked:
-        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
-        same = eq if same is None else same & eq
-    first = F.lag(F.col(ts)).over(w).isNull()
-    flagged = seq.withColumn("__opens", (F.col("__old") == 0) & (first | ~same))
-    opened = flagged.where(F.col("__opens") | (F.col("__old") == 1))
-
-    wv = Window.partitionBy(*keys).orderBy(F.col(ts))
-    versions = opened.withColumn("__next", F.lead(F.col(ts)).over(wv))
+    seq = base.unionByName(newer.withColumn("__old", F.lit(0))).withColumn(
+        "__attrs", F.struct(*[F.col(c) for c in tracked])
+    )
+
+    # Previous row's attributes per key, in time order. A distributed scan
+    # rather than a per-key window: one business key with a very long
+    # history is split over many tasks instead of landing in one.
+    compared = sequence_scan(seq, segment=list(keys), order=[ts], lag_of="__attrs")
+    opens = (F.col("__old") == 0) & (F.col("lag1").isNull() | ~F.col("__attrs").eqNullSafe(F.col("lag1")))
+    opened = compared.where(opens | (F.col("__old") == 1)).select(*attrs, ts, "__old")
+
+    # Next opening time per key (the version's end): the previous row in
+    # reverse time order, again by a distributed scan.
+    versions = sequence_scan(opened, segment=list(keys), order=[F.col(ts).desc()], lag_of=ts)
+    versions = versions.withColumnRenamed("lag1", "__next")
     new_rows = versions.where(F.col("__old") == 0)
     closing = versions.where((F.col("__old") == 1) & F.col("__next").isNotNull()).select(*keys, "__next")
 

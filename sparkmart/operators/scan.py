@@ -83,10 +83,14 @@ def _carry_table(summary: DataFrame, fields: Sequence[str]) -> DataFrame:
     return s.select(*out)
 
 
+def _sort(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def sequence_scan(
     df: DataFrame,
     segment: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column],
     running: str | None = None,
     lag_of: str | None = None,
     lags: int = 1,
@@ -96,14 +100,16 @@ def sequence_scan(
     `running` column through the row) and `lag1`..`lag{lags}` (previous
     values of `lag_of` within the segment; NULL before the first row).
 
-    `order` must make rows unique within a segment. `lags` is 1 or 2.
+    `order` (column names or sort expressions) must make rows unique within
+    a segment. `lags` is 1 or 2.
     """
     if lags not in (1, 2):
         raise ValueError("lags must be 1 or 2")
     ensure_checkpoint_dir(df.sparkSession)
-    keys = [F.col(c) for c in [*segment, *order]]
+    sort = [_sort(c) for c in order]
+    keys = [*[F.col(c) for c in segment], *sort]
     tagged = _tag_ranges(df, keys, partitions)
-    w = Window.partitionBy(_PID, *segment).orderBy(*order)
+    w = Window.partitionBy(_PID, *segment).orderBy(*sort)
     local = tagged.withColumn("__lseq", F.row_number().over(w))
     if running:
         local = local.withColumn("__lrun", F.sum(running).over(w.rowsBetween(Window.unboundedPreceding, 0)))
