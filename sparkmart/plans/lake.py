@@ -144,7 +144,7 @@ def lookup(spark: SparkSession, path: str, key: str, keys: DataFrame, max_litera
     return table.join(keys.select(key), key, "left_semi")
 
 
-def order_point_lookup(spark: SparkSession, feed: DataFrame, root: str, keys: DataFrame, files: int = 16) -> DataFrame:
+def order_point_lookup(spark: SparkSession, feed: DataFrame, root: str, keys: DataFrame, files: int | None = None) -> DataFrame:
     path = write_clustered(feed, f"{root.rstrip('/')}/order_feed_by_id", "order_id", files)
     return lookup(spark, path, "order_id", keys)
 

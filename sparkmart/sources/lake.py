@@ -111,11 +111,25 @@ def inventory(spark: SparkSession, root: str, layers: Sequence[str] = LAYERS) ->
     )
 
 
-def write_clustered(df: DataFrame, path: str, key: str, files: int) -> str:
+def write_clustered(
+    df: DataFrame, path: str, key: str, files: int | None = None, max_records_per_file: int = 5_000_000
+) -> str:
     """Write `df` range-partitioned and sorted by `key`: equal keys are stored
     together and each file covers a narrow key range, so Parquet min/max
-    statistics let a lookup skip every file that cannot hold its keys."""
-    (df.repartitionByRange(files, F.col(key)).sortWithinPartitions(key).write.mode("overwrite").parquet(path))
+    statistics let a lookup skip every file that cannot hold its keys.
+
+    `files` defaults to spark.sql.shuffle.partitions writer tasks; a task's
+    output is split into files of at most `max_records_per_file` rows, so
+    file size stays bounded however large the table grows.
+    """
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (
+        df.repartitionByRange(n, F.col(key))
+        .sortWithinPartitions(key)
+        .write.option("maxRecordsPerFile", max_records_per_file)
+        .mode("errorifexists")
+        .parquet(path)
+    )
     return path
 
 
