@@ -13,7 +13,7 @@ from sparkmart.functions import money_to_double, norm_key, sum_money, trimmed, u
 from sparkmart.operators.asof import daily_calendar
 from sparkmart.operators.dedup import current_orders, latest
 from sparkmart.operators.relational import ties_at_extreme
-from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL, completed_revenue
+from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL, completed_revenue, order_snapshot
 from sparkmart.sources import load
 
 
@@ -24,7 +24,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def customer_completed_order_counts(customers: DataFrame, feed: DataFrame) -> DataFrame:
     """Every known customer with their number of completed current orders."""
     known = customers.select("customer_id").distinct()
-    done = completed_revenue(feed).where(F.col("customer_id").isNotNull())
+    done = completed_revenue(order_snapshot(feed)).where(F.col("customer_id").isNotNull())
     counts = done.groupBy("customer_id").agg(F.count(F.lit(1)).alias("completed_orders"))
     return known.join(counts, "customer_id", "left").select(
         "customer_id", F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders")
@@ -123,7 +123,7 @@ def run_orders_above_list_price(spark: SparkSession, data_dir: str) -> DataFrame
 def best_product_per_category(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Per category (as stored, NULL one group), the top product(s) by
     completed revenue; ties all appear."""
-    rev = completed_revenue(feed).where(F.col("revenue").isNotNull())
+    rev = completed_revenue(order_snapshot(feed)).where(F.col("revenue").isNotNull())
     per_product = rev.groupBy("product_id").agg(sum_money("revenue").alias("product_revenue"))
     with_cat = per_product.join(products.select("product_id", "category"), "product_id", "inner")
     best = ties_at_extreme(with_cat, "product_revenue", ["category"], largest=True)

@@ -1,7 +1,11 @@
 """Order analytics over the order change feed.
 
-Every report starts from the current version of each order (see
-`operators.dedup.current_orders`). Revenue is `quantity x price` as an
+Reports read the order snapshot: the current version of every order, soft
+deletes included (`order_snapshot`, built by `operators.dedup.current_orders`).
+Each `run_*` job builds the snapshot from the feed; a deployment running
+many reports builds it once, materializes it, and passes it to each report
+function, so the feed is deduplicated (one shuffle) once instead of once
+per report. Revenue is `quantity x price` as an
 exact decimal rounded half up to 2 places per order; sums stay decimal and
 become doubles only in the output. Free-text categories (status, region) are
 trimmed of white space and lower-cased before grouping.
@@ -25,6 +29,21 @@ def feed_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "order_feed")
 
 
+def order_snapshot(feed: DataFrame) -> DataFrame:
+    """Latest version of every order (non-null order_id), soft deletes
+    included, raw columns."""
+    return current_orders(feed, drop_deleted=False)
+
+
+def snapshot_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_snapshot(feed_of(spark, data_dir))
+
+
+def live(orders: DataFrame) -> DataFrame:
+    """Orders whose current version is not soft-deleted."""
+    return orders.where(F.coalesce(F.col("is_deleted"), F.lit(0)) != 1)
+
+
 def completed(df: DataFrame) -> DataFrame:
     """Orders whose status is 'completed' after trimming, ignoring case."""
     return df.where(norm_key("order_status") == F.lit("completed"))
@@ -34,59 +53,59 @@ def with_revenue(df: DataFrame, name: str = "revenue") -> DataFrame:
     return df.withColumn(name, line_amount("quantity", "price"))
 
 
-def completed_revenue(feed: DataFrame) -> DataFrame:
-    """Current, non-deleted, completed orders with their exact revenue."""
-    return with_revenue(completed(current_orders(feed)))
+def completed_revenue(orders: DataFrame) -> DataFrame:
+    """Non-deleted, completed orders of a snapshot with their exact revenue."""
+    return with_revenue(completed(live(orders)))
 
 
 # ---------------------------------------------------------------- dedup ---
 
 
-def latest_order_version(feed: DataFrame) -> DataFrame:
+def latest_order_version(orders: DataFrame) -> DataFrame:
     """One row per non-null order_id: its latest version, raw, deletes included."""
     cols = [
         "order_id", "customer_id", "product_id", "quantity", "price", "currency",
         "order_status", "created_at", "updated_at", "is_deleted", "ingested_at",
     ]
-    return current_orders(feed, drop_deleted=False).select(*cols)
+    return orders.select(*cols)
 
 
 def run_latest_order_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_order_version(feed_of(spark, data_dir))
+    return latest_order_version(snapshot_of(spark, data_dir))
 
 
 # ------------------------------------------------------------- by period ---
 
 
-def revenue_by_period(feed: DataFrame, period_col: str, period_expr) -> DataFrame:
-    rows = completed_revenue(feed)
+def revenue_by_period(orders: DataFrame, period_col: str, period_expr) -> DataFrame:
+    rows = completed_revenue(orders)
     return rows.groupBy(period_expr.alias(period_col)).agg(
         F.count(F.lit(1)).alias("orders"),
         money_to_double(sum_money("revenue")).alias("revenue"),
     )
 
 
-def revenue_by_day(feed: DataFrame) -> DataFrame:
+def revenue_by_day(orders: DataFrame) -> DataFrame:
     """Completed orders and revenue per order date."""
-    return revenue_by_period(feed, "order_date", F.to_date("created_at"))
+    return revenue_by_period(orders, "order_date", F.to_date("created_at"))
 
 
-def revenue_by_month(feed: DataFrame) -> DataFrame:
+def revenue_by_month(orders: DataFrame) -> DataFrame:
     """Completed orders and revenue per calendar month ('yyyy-MM')."""
-    return revenue_by_period(feed, "month", F.date_format("created_at", "yyyy-MM"))
+    return revenue_by_period(orders, "month", F.date_format("created_at", "yyyy-MM"))
 
 
 def run_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_by_day(feed_of(spark, data_dir))
+    return revenue_by_day(snapshot_of(spark, data_dir))
 
 
 def run_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_by_month(feed_of(spark, data_dir))
+    return revenue_by_month(snapshot_of(spark, data_dir))
 
 
-def order_status_counts(feed: DataFrame) -> DataFrame:
+def order_status_counts(orders: DataFrame) -> DataFrame:
     """Current orders per normalised status; soft-deleted orders count."""
-    cur = current_orders(feed, drop_deleted=False)
+    cur = orders
     status = norm_key("order_status")
     return (
         cur.where(status.isNotNull())
@@ -96,12 +115,12 @@ def order_status_counts(feed: DataFrame) -> DataFrame:
 
 
 def run_order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_status_counts(feed_of(spark, data_dir))
+    return order_status_counts(snapshot_of(spark, data_dir))
 
 
-def region_revenue_summary(feed: DataFrame) -> DataFrame:
+def region_revenue_summary(orders: DataFrame) -> DataFrame:
     """Completed order count, revenue and mean revenue per shipping region."""
-    rows = completed_revenue(feed)
+    rows = completed_revenue(orders)
     return rows.groupBy(norm_key("ship_region").alias("ship_region")).agg(
         F.count(F.lit(1)).alias("total_orders"),
         money_to_double(sum_money("revenue")).alias("total_revenue"),
@@ -110,20 +129,20 @@ def region_revenue_summary(feed: DataFrame) -> DataFrame:
 
 
 def run_region_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return region_revenue_summary(feed_of(spark, data_dir))
+    return region_revenue_summary(snapshot_of(spark, data_dir))
 
 
 # ------------------------------------------------------------ customers ---
 
 
-def live_orders_with_revenue(feed: DataFrame) -> DataFrame:
-    """Current non-deleted orders of any status, with revenue."""
-    return with_revenue(current_orders(feed))
+def live_orders_with_revenue(orders: DataFrame) -> DataFrame:
+    """Non-deleted orders of a snapshot, any status, with revenue."""
+    return with_revenue(live(orders))
 
 
-def customer_order_summary(feed: DataFrame) -> DataFrame:
+def customer_order_summary(orders: DataFrame) -> DataFrame:
     """Per customer: current order count, total spend and mean order value."""
-    rows = live_orders_with_revenue(feed).where(F.col("customer_id").isNotNull())
+    rows = live_orders_with_revenue(orders).where(F.col("customer_id").isNotNull())
     return rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         money_to_double(sum_money("revenue")).alias("total_spend"),
@@ -132,55 +151,55 @@ def customer_order_summary(feed: DataFrame) -> DataFrame:
 
 
 def run_customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_order_summary(feed_of(spark, data_dir))
+    return customer_order_summary(snapshot_of(spark, data_dir))
 
 
-def customer_spend(feed: DataFrame) -> DataFrame:
+def customer_spend(orders: DataFrame) -> DataFrame:
     """Exact decimal spend per non-null customer over current orders."""
-    rows = live_orders_with_revenue(feed).where(F.col("customer_id").isNotNull())
+    rows = live_orders_with_revenue(orders).where(F.col("customer_id").isNotNull())
     return rows.groupBy("customer_id").agg(sum_money("revenue").alias("total_spend"))
 
 
-def top_spenders(feed: DataFrame, k: int = 10) -> DataFrame:
+def top_spenders(orders: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with the highest spend, ties broken by customer_id."""
-    spend = customer_spend(feed).where(F.col("total_spend").isNotNull())
+    spend = customer_spend(orders).where(F.col("total_spend").isNotNull())
     best = top_k(spend, [F.col("total_spend").desc(), F.col("customer_id").asc()], k)
     return best.select("position", "customer_id", money_to_double("total_spend").alias("total_spend"))
 
 
 def run_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_spenders(feed_of(spark, data_dir))
+    return top_spenders(snapshot_of(spark, data_dir))
 
 
-def repeat_buyers(feed: DataFrame, min_orders: int = 2) -> DataFrame:
+def repeat_buyers(orders: DataFrame, min_orders: int = 2) -> DataFrame:
     """Customers owning at least `min_orders` current orders."""
-    cur = current_orders(feed).where(F.col("customer_id").isNotNull())
+    cur = live(orders).where(F.col("customer_id").isNotNull())
     counts = cur.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
     return counts.where(F.col("orders") >= min_orders)
 
 
 def run_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repeat_buyers(feed_of(spark, data_dir))
+    return repeat_buyers(snapshot_of(spark, data_dir))
 
 
-def inactive_customers(feed: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
+def inactive_customers(orders: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
     """Customers whose latest current order date is before as_of - days."""
-    cur = current_orders(feed).where(F.col("customer_id").isNotNull())
+    cur = live(orders).where(F.col("customer_id").isNotNull())
     last = cur.groupBy("customer_id").agg(F.to_date(F.max("created_at")).alias("last_order_date"))
     return last.where(F.col("last_order_date") < F.date_sub(F.lit(as_of), days))
 
 
 def run_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inactive_customers(feed_of(spark, data_dir), dt.date(2026, 1, 1))
+    return inactive_customers(snapshot_of(spark, data_dir), dt.date(2026, 1, 1))
 
 
-def customer_largest_order(feed: DataFrame) -> DataFrame:
+def customer_largest_order(orders: DataFrame) -> DataFrame:
     """Per customer, the order with the highest revenue (larger order_id on ties).
 
     A max over a struct is an ordinary aggregate with a map-side partial
     step, so one very large customer never lands whole in one task.
     """
-    rows = live_orders_with_revenue(feed).where(
+    rows = live_orders_with_revenue(orders).where(
         F.col("revenue").isNotNull() & F.col("customer_id").isNotNull()
     )
     best = rows.groupBy("customer_id").agg(
@@ -193,12 +212,12 @@ def customer_largest_order(feed: DataFrame) -> DataFrame:
 
 
 def run_customer_largest_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_largest_order(feed_of(spark, data_dir))
+    return customer_largest_order(snapshot_of(spark, data_dir))
 
 
-def customer_first_last_order(feed: DataFrame) -> DataFrame:
+def customer_first_last_order(orders: DataFrame) -> DataFrame:
     """Each customer's first and last current order (by created_at, order_id)."""
-    rows = live_orders_with_revenue(feed).where(F.col("customer_id").isNotNull())
+    rows = live_orders_with_revenue(orders).where(F.col("customer_id").isNotNull())
     key = F.struct("created_at", "order_id", "revenue")
     agg = rows.groupBy("customer_id").agg(F.min(key).alias("f"), F.max(key).alias("l"))
     return agg.select(
@@ -211,67 +230,67 @@ def customer_first_last_order(feed: DataFrame) -> DataFrame:
 
 
 def run_customer_first_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_first_last_order(feed_of(spark, data_dir))
+    return customer_first_last_order(snapshot_of(spark, data_dir))
 
 
-def ranked_customer_orders(feed: DataFrame) -> DataFrame:
-    return live_orders_with_revenue(feed).where(
+def ranked_customer_orders(orders: DataFrame) -> DataFrame:
+    return live_orders_with_revenue(orders).where(
         F.col("revenue").isNotNull() & F.col("customer_id").isNotNull()
     )
 
 
-def top_orders_per_customer(feed: DataFrame, n: int = 3) -> DataFrame:
+def top_orders_per_customer(orders: DataFrame, n: int = 3) -> DataFrame:
     """Each customer's n largest orders by revenue, ties to the smaller order_id.
 
     `row_number() <= n` is planned with a partial WindowGroupLimit before
     the shuffle, so each task forwards at most n rows per customer.
     """
-    rows = ranked_customer_orders(feed)
+    rows = ranked_customer_orders(orders)
     w = Window.partitionBy("customer_id").orderBy(F.col("revenue").desc(), F.col("order_id").asc())
     ranked = rows.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= n)
     return ranked.select("customer_id", "order_id", money_to_double("revenue").alias("revenue"), "position")
 
 
 def run_top_orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_orders_per_customer(feed_of(spark, data_dir))
+    return top_orders_per_customer(snapshot_of(spark, data_dir))
 
 
-def nth_distinct_value_orders(feed: DataFrame, n: int = 2) -> DataFrame:
+def nth_distinct_value_orders(orders: DataFrame, n: int = 2) -> DataFrame:
     """Orders at each customer's n-th highest distinct revenue, ties included."""
-    rows = ranked_customer_orders(feed)
+    rows = ranked_customer_orders(orders)
     w = Window.partitionBy("customer_id").orderBy(F.col("revenue").desc())
     ranked = rows.withColumn("__dr", F.dense_rank().over(w)).where(F.col("__dr") == n)
     return ranked.select("customer_id", "order_id", money_to_double("revenue").alias("revenue"))
 
 
 def run_second_largest_order_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nth_distinct_value_orders(feed_of(spark, data_dir), 2)
+    return nth_distinct_value_orders(snapshot_of(spark, data_dir), 2)
 
 
 # ---------------------------------------------------------------- top-k ---
 
 
-def largest_orders(feed: DataFrame, k: int = 10) -> DataFrame:
+def largest_orders(orders: DataFrame, k: int = 10) -> DataFrame:
     """The k current orders with the highest revenue."""
-    rows = live_orders_with_revenue(feed).where(F.col("revenue").isNotNull())
+    rows = live_orders_with_revenue(orders).where(F.col("revenue").isNotNull())
     best = top_k(rows, [F.col("revenue").desc(), F.col("order_id").asc()], k)
     return best.select("position", "order_id", money_to_double("revenue").alias("revenue"))
 
 
 def run_largest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return largest_orders(feed_of(spark, data_dir))
+    return largest_orders(snapshot_of(spark, data_dir))
 
 
-def product_revenue(feed: DataFrame) -> DataFrame:
+def product_revenue(orders: DataFrame) -> DataFrame:
     """Completed revenue per product; products without revenue left out."""
-    rows = completed_revenue(feed)
+    rows = completed_revenue(orders)
     agg = rows.groupBy("product_id").agg(sum_money("revenue").alias("revenue"))
     return agg.where(F.col("revenue").isNotNull())
 
 
-def product_revenue_extremes(feed: DataFrame, k: int = 5) -> DataFrame:
+def product_revenue_extremes(orders: DataFrame, k: int = 5) -> DataFrame:
     """Top k and bottom k products by completed revenue, as one distinct list."""
-    rev = product_revenue(feed)
+    rev = product_revenue(orders)
     top = rev.orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(k)
     bottom = rev.orderBy(F.col("revenue").asc(), F.col("product_id").asc()).limit(k)
     both = top.union(bottom).distinct()
@@ -279,15 +298,15 @@ def product_revenue_extremes(feed: DataFrame, k: int = 5) -> DataFrame:
 
 
 def run_product_revenue_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_revenue_extremes(feed_of(spark, data_dir))
+    return product_revenue_extremes(snapshot_of(spark, data_dir))
 
 
 # ------------------------------------------------------- versus the mean ---
 
 
-def customers_above_average_total(feed: DataFrame) -> DataFrame:
+def customers_above_average_total(orders: DataFrame) -> DataFrame:
     """Customers whose completed revenue total beats the mean of all totals."""
-    rows = completed_revenue(feed).where(F.col("customer_id").isNotNull())
+    rows = completed_revenue(orders).where(F.col("customer_id").isNotNull())
     totals = rows.groupBy("customer_id").agg(sum_money("revenue").alias("total"))
     totals = materialize(totals.where(F.col("total").isNotNull()))
     stats = totals.agg(F.sum("total").alias("s"), F.count("total").alias("n"))
@@ -299,12 +318,12 @@ def customers_above_average_total(feed: DataFrame) -> DataFrame:
 
 
 def run_customers_above_average_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers_above_average_total(feed_of(spark, data_dir))
+    return customers_above_average_total(snapshot_of(spark, data_dir))
 
 
-def orders_above_average_value(feed: DataFrame) -> DataFrame:
+def orders_above_average_value(orders: DataFrame) -> DataFrame:
     """Current orders whose revenue beats the mean revenue of all current orders."""
-    rows = materialize(live_orders_with_revenue(feed).select("order_id", "revenue"))
+    rows = materialize(live_orders_with_revenue(orders).select("order_id", "revenue"))
     stats = rows.agg(F.sum("revenue").alias("s"), F.count("revenue").alias("n"))
     s, n = stats.select("s").scalar(), stats.select("n").scalar()
     avg = F.round(F.try_divide(s, n.cast("decimal(20,0)")), 2)
@@ -314,19 +333,19 @@ def orders_above_average_value(feed: DataFrame) -> DataFrame:
 
 
 def run_orders_above_average_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders_above_average_value(feed_of(spark, data_dir))
+    return orders_above_average_value(snapshot_of(spark, data_dir))
 
 
 # -------------------------------------------------------------- windows ---
 
 
-def monthly_running_revenue(feed: DataFrame) -> DataFrame:
+def monthly_running_revenue(orders: DataFrame) -> DataFrame:
     """Running completed revenue that restarts each calendar month.
 
     A month is a huge window partition (a 24-month feed has 24 keys), so the
     running sum is a distributed segmented scan, not a per-month window.
     """
-    rows = completed_revenue(feed).where(F.col("price").isNotNull())
+    rows = completed_revenue(orders).where(F.col("price").isNotNull())
     rows = rows.select(
         "order_id", F.date_format("created_at", "yyyy-MM").alias("month"), "created_at", "revenue"
     )
@@ -340,16 +359,16 @@ def monthly_running_revenue(feed: DataFrame) -> DataFrame:
 
 
 def run_monthly_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_running_revenue(feed_of(spark, data_dir))
+    return monthly_running_revenue(snapshot_of(spark, data_dir))
 
 
-def monthly_revenue_growth(feed: DataFrame) -> DataFrame:
+def monthly_revenue_growth(orders: DataFrame) -> DataFrame:
     """Completed revenue per month, the previous month's and the growth %.
 
     The window runs over the monthly aggregate (one row per month), which
     is small whatever the size of the feed.
     """
-    rows = completed_revenue(feed).where(F.col("price").isNotNull())
+    rows = completed_revenue(orders).where(F.col("price").isNotNull())
     months = rows.groupBy(F.date_format("created_at", "yyyy-MM").alias("month")).agg(
         sum_money("revenue").alias("revenue")
     )
@@ -366,17 +385,17 @@ def monthly_revenue_growth(feed: DataFrame) -> DataFrame:
 
 
 def run_monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_revenue_growth(feed_of(spark, data_dir))
+    return monthly_revenue_growth(snapshot_of(spark, data_dir))
 
 
-def order_global_sequence(feed: DataFrame) -> DataFrame:
+def order_global_sequence(orders: DataFrame) -> DataFrame:
     """Number all current orders by (created_at, order_id) and give the gap
     in whole seconds since the previous order.
 
     There is no partition key, so a plain window would put every order in
     one task; the distributed scan range-partitions the orders instead.
     """
-    cur = current_orders(feed).select("order_id", "created_at")
+    cur = live(orders).select("order_id", "created_at")
     scanned = sequence_scan(cur, segment=[], order=["created_at", "order_id"], lag_of="created_at")
     gap = F.floor(
         (F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(F.col("lag1").cast("timestamp")))
@@ -386,16 +405,16 @@ def order_global_sequence(feed: DataFrame) -> DataFrame:
 
 
 def run_order_global_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_global_sequence(feed_of(spark, data_dir))
+    return order_global_sequence(snapshot_of(spark, data_dir))
 
 
-def window_feature_rows(feed: DataFrame) -> DataFrame:
+def window_feature_rows(orders: DataFrame) -> DataFrame:
     """Completed current orders with customer and price, plus revenue."""
-    rows = completed_revenue(feed).where(F.col("customer_id").isNotNull() & F.col("price").isNotNull())
+    rows = completed_revenue(orders).where(F.col("customer_id").isNotNull() & F.col("price").isNotNull())
     return rows.select("order_id", "customer_id", "created_at", "ship_region", "revenue")
 
 
-def order_window_features(feed: DataFrame) -> DataFrame:
+def order_window_features(orders: DataFrame) -> DataFrame:
     """Per-customer order features: dense revenue rank, running total,
     previous revenue, change, trend, 3-order moving average and share.
 
@@ -403,7 +422,7 @@ def order_window_features(feed: DataFrame) -> DataFrame:
     ordered features come from distributed scans that split a hot customer
     across tasks, and the customer total is a partially aggregated join.
     """
-    rows = window_feature_rows(feed)
+    rows = window_feature_rows(orders)
     seq = sequence_scan(
         rows, segment=["customer_id"], order=["created_at", "order_id"], running="revenue", lag_of="revenue", lags=2
     )
@@ -435,24 +454,24 @@ def order_window_features(feed: DataFrame) -> DataFrame:
 # ------------------------------------------------------- recent / share ---
 
 
-def recent_orders(feed: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+def recent_orders(orders: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
     """Current orders created in the `days` days up to `as_of`
     (as_of - days <= created date <= as_of), with their revenue."""
-    cur = live_orders_with_revenue(feed)
+    cur = live_orders_with_revenue(orders)
     day = F.to_date("created_at")
     rows = cur.where((day >= F.date_sub(F.lit(as_of), days)) & (day <= F.lit(as_of)))
     return rows.select("order_id", "customer_id", "created_at", money_to_double("revenue").alias("revenue"))
 
 
 def run_recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recent_orders(feed_of(spark, data_dir), dt.date(2025, 12, 31))
+    return recent_orders(snapshot_of(spark, data_dir), dt.date(2025, 12, 31))
 
 
-def channel_order_share(feed: DataFrame) -> DataFrame:
+def channel_order_share(orders: DataFrame) -> DataFrame:
     """Current orders and revenue per sales channel, with each channel's
     share of all revenue in percent. The share's window runs over the
     per-channel aggregate (a handful of rows), never over orders."""
-    rows = live_orders_with_revenue(feed)
+    rows = live_orders_with_revenue(orders)
     per = rows.groupBy(norm_key("channel").alias("channel")).agg(
         F.count(F.lit(1)).alias("orders"), sum_money("revenue").alias("revenue")
     )
@@ -464,7 +483,7 @@ def channel_order_share(feed: DataFrame) -> DataFrame:
 
 
 def run_channel_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channel_order_share(feed_of(spark, data_dir))
+    return channel_order_share(snapshot_of(spark, data_dir))
 
 
 # ------------------------------------------------------------ calendar ---
@@ -492,10 +511,10 @@ def run_order_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     from sparkmart.session import new_run_dir
     from sparkmart.sources.lake import write_layer, read_layer
 
-    feed = feed_of(spark, data_dir)
+    orders = materialize(snapshot_of(spark, data_dir))
     root = new_run_dir(spark, "order_window_features")
-    write_layer(order_window_features(feed), root, "silver", "order_features")
-    write_layer(region_revenue_summary(feed), root, "gold", "revenue_by_region")
+    write_layer(order_window_features(orders), root, "silver", "order_features")
+    write_layer(region_revenue_summary(orders), root, "gold", "revenue_by_region")
     return read_layer(spark, root, "silver", "order_features")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions import money_to_double, norm_key, sum_money
 from sparkmart.operators.relational import above_global_mean, above_group_mean, ties_at_extreme
 from sparkmart.operators.scan import ntile_from_row_number, ranked_scan
-from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL, completed_revenue, half_up_sql
+from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL, completed_revenue, order_snapshot, half_up_sql
 from sparkmart.sources import load
 
 
@@ -265,7 +265,7 @@ def department_sales_ranking(feed: DataFrame, staff: DataFrame) -> DataFrame:
     is reduced map-side); the windows then run over one row per rep, which
     is bounded by the size of the staff table.
     """
-    rev = completed_revenue(feed).where(F.col("sales_rep_id").isNotNull() & F.col("revenue").isNotNull())
+    rev = completed_revenue(order_snapshot(feed)).where(F.col("sales_rep_id").isNotNull() & F.col("revenue").isNotNull())
     reps = rev.groupBy(F.col("sales_rep_id").alias("emp_id")).agg(sum_money("revenue").alias("rep_total"))
     members = with_department_key(staff).select("emp_id", "department")
     rows = reps.join(members, "emp_id", "inner")

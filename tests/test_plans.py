@@ -77,7 +77,7 @@ def _single_partition_only_under_broadcast(plan: str) -> bool:
 
 @pytest.mark.parametrize("job", [orders.order_global_sequence, orders.monthly_running_revenue])
 def test_ordered_scans_never_funnel_rows_into_one_task(spark, sf001, job):
-    df = job(load(spark, sf001, "order_feed"))
+    df = job(orders.snapshot_of(spark, sf001))
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         df.explain()

@@ -63,6 +63,6 @@ def test_scan_agrees_with_windows(spark, data, parts):
 def test_reports_ignore_input_partitioning(spark, sf0001):
     feed = load(spark, sf0001, "order_feed")
     for report in (orders.revenue_by_day, orders.top_orders_per_customer, orders.monthly_running_revenue):
-        base = _sorted(report(feed))
+        base = _sorted(report(orders.order_snapshot(feed)))
         for n in (1, 7):
-            assert _sorted(report(feed.repartition(n))) == base
+            assert _sorted(report(orders.order_snapshot(feed.repartition(n)))) == base
