@@ -17,6 +17,7 @@ from sparkmart.functions import bucket_label, field_or, first_key_or, first_or,
 from sparkmart.functions.text import WHITESPACE
 from sparkmart.operators.dedup import latest
 from sparkmart.plans.orders import half_up_sql
+from sparkmart.session import new_run_dir
 from sparkmart.sources import load
 from sparkmart.sources.tables import ddl
 from sparkmart.sources.lake import write_layer
@@ -80,17 +81,21 @@ def country_json_ingest(responses: DataFrame) -> DataFrame:
     return flatten_countries(good)
 
 
-def run_country_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return country_json_ingest(load(spark, data_dir, "country_responses"))
-
-
 def ingest_countries_job(responses: DataFrame, lake_root: str) -> dict[str, int]:
-    """Write bronze (raw bodies) and the flattened rows; count rejects."""
+    """Write bronze (raw bodies with fetch time) and the flattened rows
+    (read back from bronze); count accepted and rejected responses."""
     good, rejects = bronze_responses(responses)
     write_layer(good, lake_root, "bronze", "country_responses")
-    flat = flatten_countries(good)
-    write_layer(flat, lake_root, "silver", "countries_flat")
-    return {"accepted": good.count(), "rejected": rejects.count()}
+    bronze = responses.sparkSession.read.parquet(f"{lake_root.rstrip('/')}/bronze/country_responses")
+    write_layer(flatten_countries(bronze), lake_root, "silver", "countries_flat")
+    return {"accepted": bronze.count(), "rejected": rejects.count()}
+
+
+def run_country_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land bronze, write the flattened rows, and return them as written."""
+    root = new_run_dir(spark, "country_json_ingest")
+    ingest_countries_job(load(spark, data_dir, "country_responses"), root)
+    return spark.read.parquet(f"{root}/silver/countries_flat")
 
 
 def latest_country_records(flat: DataFrame) -> DataFrame:
@@ -132,18 +137,22 @@ def gold_by_subregion(silver: DataFrame) -> DataFrame:
 def country_enrichment(responses: DataFrame, gdp: DataFrame, lake_root: str | None = None) -> DataFrame:
     """Bronze -> silver -> gold; writes each layer when `lake_root` is given."""
     good, _ = bronze_responses(responses)
-    flat = flatten_countries(good)
-    silver = enrich_countries(flat, gdp)
-    gold = gold_by_subregion(silver)
-    if lake_root:
-        write_layer(good, lake_root, "bronze", "country_responses")
-        write_layer(silver, lake_root, "silver", "countries")
-        write_layer(gold, lake_root, "gold", "countries_by_subregion")
-    return gold
+    if not lake_root:
+        return gold_by_subregion(enrich_countries(flatten_countries(good), gdp))
+    spark = responses.sparkSession
+    write_layer(good, lake_root, "bronze", "country_responses")
+    bronze = spark.read.parquet(f"{lake_root.rstrip('/')}/bronze/country_responses")
+    write_layer(enrich_countries(flatten_countries(bronze), gdp), lake_root, "silver", "countries")
+    silver = spark.read.parquet(f"{lake_root.rstrip('/')}/silver/countries")
+    write_layer(gold_by_subregion(silver), lake_root, "gold", "countries_by_subregion")
+    return spark.read.parquet(f"{lake_root.rstrip('/')}/gold/countries_by_subregion")
 
 
 def run_country_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return country_enrichment(load(spark, data_dir, "country_responses"), load(spark, data_dir, "gdp_lookup"))
+    """Write bronze, silver and gold under a fresh run folder; return gold as written."""
+    root = new_run_dir(spark, "country_enrichment")
+    country_enrichment(load(spark, data_dir, "country_responses"), load(spark, data_dir, "gdp_lookup"), root)
+    return spark.read.parquet(f"{root}/gold/countries_by_subregion")
 
 
 # ------------------------------------------------------ reference SQL ---
