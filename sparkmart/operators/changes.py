@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkmart.functions.dates import ntz
 from sparkmart.operators.dedup import latest
 
 
@@ -52,7 +53,7 @@ def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column])
 def soft_delete(df: DataFrame, cond: Column, as_of, flag: str = "is_deleted", changed: str = "updated_at") -> DataFrame:
     """Flag matching rows deleted and move their change time to `as_of`, so
     the next incremental extract sees the delete."""
-    return update_where(df, cond, {flag: F.lit(1).cast("bigint"), changed: F.lit(as_of)})
+    return update_where(df, cond, {flag: F.lit(1).cast("bigint"), changed: ntz(as_of)})
 
 
 def add_column(df: DataFrame, name: str, data_type: str, default) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkmart.functions.dates import ntz
 from sparkmart.functions import line_amount, norm_key
 from sparkmart.operators.changes import add_column, append_by_name, merge_newer
 from sparkmart.operators.dedup import current_orders
@@ -88,7 +89,7 @@ def silver_orders(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     cur = current_orders(bronze)
     done = cur.where(norm_key("order_status") == "completed")
     return done.withColumn("revenue", line_amount("quantity", "price")).withColumn(
-        "processed_at", F.lit(as_of).cast("timestamp_ntz")
+        "processed_at", ntz(as_of)
     )
 
 
@@ -108,6 +109,8 @@ def medallion_job(spark: SparkSession, feed: DataFrame, lake_root: str, as_of: d
     write_layer(silver_orders(bronze, as_of), lake_root, "silver", "orders")
     silver = read_layer(spark, lake_root, "silver", "orders")
     write_layer(gold_by_product(silver), lake_root, "gold", "revenue_by_product")
+    # The file listing of the three layers, kept beside them.
+    inventory(spark, lake_root).write.mode("overwrite").parquet(f"{lake_root.rstrip('/')}/_inventory")
     return read_layer(spark, lake_root, "gold", "revenue_by_product")
 
 
@@ -160,12 +163,10 @@ def run_order_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_totals(spark: SparkSession, path: str, start: dt.date, end: dt.date) -> DataFrame:
     """Totals over start..end (inclusive dates) of the date-partitioned copy;
     the partition filter prunes folders, the timestamp filter is exact."""
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     rows = spark.read.parquet(path).where(
         F.col("change_date").between(F.lit(start), F.lit(end))
-        & (F.col("updated_at") >= F.lit(lo))
-        & (F.col("updated_at") < F.lit(hi))
+        & (F.col("updated_at") >= ntz(start))
+        & (F.col("updated_at") < ntz(end + dt.timedelta(days=1)))
     )
     exact = F.col("quantity").cast("decimal(18,0)") * F.col("price").cast("decimal(24,8)")
     return rows.agg(

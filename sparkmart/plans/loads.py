@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmart.functions.dates import ntz
 from sparkmart.sources.tables import ddl
 
 from sparkmart.functions import line_amount, trimmed
@@ -49,9 +50,9 @@ def latest_change_per_order(rows: DataFrame) -> DataFrame:
 
 def extract_changes(feed: DataFrame, mark: dt.datetime, landed_before: dt.datetime | None = None) -> DataFrame:
     """Changes strictly after the mark (timestamp CDC), one per order."""
-    rows = feed.where(F.col("updated_at") > F.lit(mark))
+    rows = feed.where(F.col("updated_at") > ntz(mark))
     if landed_before is not None:
-        rows = rows.where(F.col("ingested_at") < F.lit(landed_before))
+        rows = rows.where(F.col("ingested_at") < ntz(landed_before))
     return latest_change_per_order(rows)
 
 
@@ -226,7 +227,7 @@ def replay_incremental(feed: DataFrame, cutoffs: DataFrame, initial_mark: dt.dat
     ).drop("landed_before", "__prev")
     per_run = rows.groupBy("run").agg(F.max("updated_at").alias("__max"))
     earlier = F.max("__max").over(by_run.rowsBetween(Window.unboundedPreceding, -1))
-    marks = per_run.select("run", F.greatest(F.lit(initial_mark), earlier).alias("__mark"))
+    marks = per_run.select("run", F.greatest(ntz(initial_mark), earlier).alias("__mark"))
     loaded = rows.join(F.broadcast(marks), "run").where(F.col("updated_at") > F.col("__mark"))
     best = latest(loaded, ["order_id"], [F.col("run").desc(), *version_order(loaded.columns)])
     return to_fact(best)
@@ -237,8 +238,8 @@ def backfill(target: DataFrame, feed: DataFrame, start: dt.date, end: dt.date) -
     end + 1 day) into the fact, whatever their arrival time. A candidate
     replaces the fact row when the fact lacks the order or holds an older
     updated_at; running the same backfill twice gives the same rows."""
-    lo = F.lit(dt.datetime.combine(start, dt.time()))
-    hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
+    lo = ntz(start)
+    hi = ntz(end + dt.timedelta(days=1))
     rows = feed.where((F.col("updated_at") >= lo) & (F.col("updated_at") < hi))
     candidates = to_fact(latest_change_per_order(rows))
     return merge_newer(target, candidates, ["order_id"], ["updated_at"])
@@ -289,7 +290,7 @@ def bootstrap_incremental(
     fact = replay_incremental(feed, schedule, initial_mark)
     run_id = len(cutoffs)
     path = write_version(fact, root, "fact_orders", run_id)
-    seen = feed.where(F.col("order_id").isNotNull() & (F.col("ingested_at") < F.lit(cutoffs[-1])))
+    seen = feed.where(F.col("order_id").isNotNull() & (F.col("ingested_at") < ntz(cutoffs[-1])))
     newest = seen.agg(F.max("updated_at")).first()[0]
     mark = max(initial_mark, newest) if newest is not None else initial_mark
     rows = spark.read.parquet(path).count()

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import line_amount, mean_half_up, money_to_double, norm_key, sum_money
+from sparkmart.functions.dates import ntz_micros
 from sparkmart.operators.dedup import current_orders, materialize
 from sparkmart.operators.relational import top_k
 from sparkmart.operators.scan import ranked_scan, sequence_scan
@@ -397,10 +398,9 @@ def order_global_sequence(orders: DataFrame) -> DataFrame:
     """
     cur = live(orders).select("order_id", "created_at")
     scanned = sequence_scan(cur, segment=[], order=["created_at", "order_id"], lag_of="created_at")
-    gap = F.floor(
-        (F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(F.col("lag1").cast("timestamp")))
-        / F.lit(1_000_000)
-    ).cast("bigint")
+    # Whole seconds between wall-clock times, rounded down, with no zone or
+    # daylight-saving shift involved.
+    gap = F.floor((ntz_micros("created_at") - ntz_micros("lag1")) / F.lit(1_000_000)).cast("bigint")
     return scanned.select("order_id", "created_at", F.col("seq").cast("bigint").alias("seq"), gap.alias("gap_seconds"))
 
 

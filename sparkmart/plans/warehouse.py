@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.functions.dates import ntz
 from sparkmart.functions import line_amount, money_to_double, norm_key, sum_money, trimmed
 from sparkmart.operators.dedup import current_orders
 from sparkmart.operators.dimensions import assign_keys, current_versions, resolve_ties, scd1_apply, scd2_apply
@@ -72,7 +73,7 @@ def customer_surrogate_keys(customers: DataFrame, cutoff: dt.datetime = dt.datet
     """Keys 1..m for customers first seen before `cutoff` (in customer_id
     order), then m+1.. for the rest, also in customer_id order."""
     first_seen = customers.groupBy("customer_id").agg(F.min("updated_at").alias("__first"))
-    flagged = first_seen.select("customer_id", (F.col("__first") >= F.lit(cutoff)).alias("is_new"))
+    flagged = first_seen.select("customer_id", (F.col("__first") >= ntz(cutoff)).alias("is_new"))
     existing = assign_keys(flagged.where(~F.col("is_new")), ["customer_id"])
     m = existing.select(F.coalesce(F.max("surrogate_key"), F.lit(0)).cast("bigint")).scalar()
     new = assign_keys(flagged.where(F.col("is_new")), ["customer_id"], m)

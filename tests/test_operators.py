@@ -174,3 +174,23 @@ def test_ties_and_top_k(spark):
     assert _rows(low, "id") == [(3,)]
     top = top_k(df.where(F.col("v").isNotNull()), [F.col("v").desc(), F.col("id").asc()], 2)
     assert _rows(top, "position", "id") == [(1, 1), (2, 2)]
+
+
+def test_wall_clock_literals_and_gaps_ignore_zones(spark):
+    from sparkmart.functions.dates import ntz, ntz_micros
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # Wall-clock times around a daylight-saving change in that zone.
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 10, 3, 30, 0, 500000))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        row = df.select(
+            ((ntz_micros("b") - ntz_micros("a")) / 1_000_000).alias("gap"),
+            (F.col("a") < ntz(dt.datetime(2024, 3, 10, 2, 0))).alias("before"),
+        ).first()
+        assert row.gap == 7200.5 and row.before is True
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
