@@ -19,7 +19,9 @@ from sparkmart.operators.dedup import latest
 from sparkmart.operators.scan import sequence_scan
 
 
-def assign_keys(rows: DataFrame, order: Sequence[str], start_after: Column | int = 0, name: str = "surrogate_key") -> DataFrame:
+def assign_keys(
+    rows: DataFrame, order: Sequence[str], start_after: Column | int = 0, name: str = "surrogate_key"
+) -> DataFrame:
     """Number `rows` 1, 2, ... in `order` (which must be unique) and add
     `start_after`: dense, gap-free keys continuing an existing sequence.
     Deterministic, so assigning again to the same input gives the same keys."""

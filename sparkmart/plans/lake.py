@@ -40,7 +40,9 @@ CLEAN_SALES_DDL = (
 def _fingerprint(df: DataFrame) -> tuple:
     """Order-insensitive content check: row count and the sum of row hashes
     (one pass, no shuffle)."""
-    row = df.select(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    row = df.select(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")
+    ).first()
     return int(row["n"]), row["h"]
 
 
@@ -100,7 +102,9 @@ def gold_by_product(silver: DataFrame) -> DataFrame:
     )
 
 
-def medallion_job(spark: SparkSession, feed: DataFrame, lake_root: str, as_of: dt.datetime = MEDALLION_AS_OF) -> DataFrame:
+def medallion_job(
+    spark: SparkSession, feed: DataFrame, lake_root: str, as_of: dt.datetime = MEDALLION_AS_OF
+) -> DataFrame:
     """Bronze (raw rows as landed), silver (completed current orders with
     revenue and processed_at), gold (revenue and orders per product). Each
     layer is read back from storage by the next; returns the gold dataset."""
@@ -147,7 +151,9 @@ def lookup(spark: SparkSession, path: str, key: str, keys: DataFrame, max_litera
     return table.join(keys.select(key), key, "left_semi")
 
 
-def order_point_lookup(spark: SparkSession, feed: DataFrame, root: str, keys: DataFrame, files: int | None = None) -> DataFrame:
+def order_point_lookup(
+    spark: SparkSession, feed: DataFrame, root: str, keys: DataFrame, files: int | None = None
+) -> DataFrame:
     path = write_clustered(feed, f"{root.rstrip('/')}/order_feed_by_id", "order_id", files)
     return lookup(spark, path, "order_id", keys)
 
@@ -186,7 +192,8 @@ def order_date_range_scan(spark: SparkSession, feed: DataFrame, root: str, start
 
 def run_order_date_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_date_range_scan(
-        spark, load(spark, data_dir, "order_feed"), new_run_dir(spark, "range_scan"), dt.date(2025, 6, 1), dt.date(2025, 6, 30)
+        spark, load(spark, data_dir, "order_feed"), new_run_dir(spark, "range_scan"),
+        dt.date(2025, 6, 1), dt.date(2025, 6, 30),
     )
 
 

@@ -478,7 +478,8 @@ def channel_order_share(orders: DataFrame) -> DataFrame:
     total = F.sum("revenue").over(Window.partitionBy())
     share = F.round(F.try_divide(F.col("revenue") * 100, F.nullif(total, F.lit(0))), 2)
     return per.select(
-        "channel", "orders", money_to_double("revenue").alias("revenue"), money_to_double(share).alias("revenue_share_pct")
+        "channel", "orders", money_to_double("revenue").alias("revenue"),
+        money_to_double(share).alias("revenue_share_pct"),
     )
 
 

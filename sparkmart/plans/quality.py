@@ -128,7 +128,8 @@ def describe_numeric(df: DataFrame, columns: list[str], quantiles=(0.25, 0.5, 0.
     wanted = moments.select("column_name", "count", F.explode(qs).alias("q"))
     pos = F.col("q") * (F.col("count") - 1)
     wanted = wanted.select(
-        "column_name", "q", (F.floor(pos) + 1).alias("lo"), (F.ceil(pos) + 1).alias("hi"), (pos - F.floor(pos)).alias("frac")
+        "column_name", "q", (F.floor(pos) + 1).alias("lo"), (F.ceil(pos) + 1).alias("hi"),
+        (pos - F.floor(pos)).alias("frac"),
     )
     picks = wanted.select("column_name", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("seq")).distinct()
     values = numbered.join(F.broadcast(picks), ["column_name", "seq"], "inner").select("column_name", "seq", "v")
@@ -166,7 +167,9 @@ def run_order_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_shape(_feed(spark, data_dir))
 
 
-def approx_percentiles(values: DataFrame, column: str, pcts=(0.25, 0.5, 0.75, 0.99), accuracy: int = 10_000) -> DataFrame:
+def approx_percentiles(
+    values: DataFrame, column: str, pcts=(0.25, 0.5, 0.75, 0.99), accuracy: int = 10_000
+) -> DataFrame:
     """Greenwald-Khanna percentiles: each result is an input value whose rank
     is within n / accuracy of the exact rank. One pass, constant memory per
     task, partial sketches merged after the shuffle."""

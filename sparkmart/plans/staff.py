@@ -265,7 +265,8 @@ def department_sales_ranking(feed: DataFrame, staff: DataFrame) -> DataFrame:
     is reduced map-side); the windows then run over one row per rep, which
     is bounded by the size of the staff table.
     """
-    rev = completed_revenue(order_snapshot(feed)).where(F.col("sales_rep_id").isNotNull() & F.col("revenue").isNotNull())
+    rev = completed_revenue(order_snapshot(feed))
+    rev = rev.where(F.col("sales_rep_id").isNotNull() & F.col("revenue").isNotNull())
     reps = rev.groupBy(F.col("sales_rep_id").alias("emp_id")).agg(sum_money("revenue").alias("rep_total"))
     members = with_department_key(staff).select("emp_id", "department")
     rows = reps.join(members, "emp_id", "inner")

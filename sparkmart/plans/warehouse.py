@@ -214,7 +214,8 @@ def warehouse_run(
 
     new_mark = staged.agg(F.max("updated_at")).first()[0] or state["last_run_time"]
     new_mark = max(new_mark, state["last_run_time"])
-    commit_state(spark, root, pipeline, run_id, new_mark, dim_version, staged.count(), dt.datetime.combine(load_date, dt.time()))
+    loaded_at = dt.datetime.combine(load_date, dt.time())
+    commit_state(spark, root, pipeline, run_id, new_mark, dim_version, staged.count(), loaded_at)
 
     written = spark.read.parquet(fact_path).where(F.lower(F.col("order_status")) == "completed")
     cities = current_versions(dim).select(F.col("surrogate_key").alias("customer_key"), norm_key("city").alias("city"))
