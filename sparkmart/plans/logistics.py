@@ -80,6 +80,20 @@ def run_busy_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return busy_drivers(_t(spark, data_dir, "deliveries"))
 
 
+def delivery_time_range_check(deliveries: DataFrame, max_minutes: int = 24 * 60) -> DataFrame:
+    """Deliveries (copies once) whose time is negative or longer than a day,
+    with the rule they break; NULL times break no rule."""
+    d = unique_deliveries(deliveries)
+    minutes = F.col("delivery_time_minutes")
+    reason = F.when(minutes < 0, F.lit("negative_minutes")).when(minutes > max_minutes, F.lit("over_a_day"))
+    flagged = d.select("delivery_id", "driver_id", "delivery_date", "delivery_time_minutes", reason.alias("reason"))
+    return flagged.where(F.col("reason").isNotNull())
+
+
+def run_delivery_time_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_time_range_check(_t(spark, data_dir, "deliveries"))
+
+
 # ---------------------------------------------------------------- rides ---
 
 
@@ -239,3 +253,10 @@ HEAVY_WATCH_USERS_SQL = """
 SELECT user_id, CAST(sum(watch_minutes) AS BIGINT) AS minutes FROM watch_history
 GROUP BY 1 HAVING sum(watch_minutes) > 200
 """
+
+DELIVERY_TIME_RANGE_CHECK_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM deliveries)
+SELECT delivery_id, upper(trim(driver_id, {WS_SQL})) AS driver_id, delivery_date, delivery_time_minutes,
+       CASE WHEN delivery_time_minutes < 0 THEN 'negative_minutes' ELSE 'over_a_day' END AS reason
+FROM d WHERE delivery_time_minutes < 0 OR delivery_time_minutes > 1440
+"""

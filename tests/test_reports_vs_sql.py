@@ -21,7 +21,7 @@ CASES = {
     **_cases(logistics, [
         "delivery_driver_stats", "fastest_driver", "delivery_daily_mean", "busy_drivers", "ride_driver_revenue",
         "top_ride_city", "city_mean_fare", "watch_minutes_per_user_day", "most_watched_title",
-        "top_title_per_user", "heavy_watch_users",
+        "top_title_per_user", "heavy_watch_users", "delivery_time_range_check",
     ]),
     **_cases(customers, [
         "customer_completed_order_counts", "customer_order_reconciliation", "never_ordered_customers",
