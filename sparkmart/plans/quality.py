@@ -116,14 +116,16 @@ def describe_numeric(df: DataFrame, columns: list[str], quantiles=(0.25, 0.5, 0.
         .unpivot(["__rid"], columns, "column_name", "v")
         .where(F.col("v").isNotNull())
     )
-    moments = long.groupBy("column_name").agg(
+    numbered = sequence_scan(long, segment=["column_name"], order=["v", "__rid"])
+    # Moments come from the scan's output, which is already materialized,
+    # so the feed is read and unpivoted once.
+    moments = numbered.groupBy("column_name").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    numbered = sequence_scan(long, segment=["column_name"], order=["v", "__rid"])
     qs = F.array(*[F.lit(float(x)) for x in quantiles])
     wanted = moments.select("column_name", "count", F.explode(qs).alias("q"))
     pos = F.col("q") * (F.col("count") - 1)
