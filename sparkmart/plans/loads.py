@@ -188,7 +188,10 @@ def read_fact(spark: SparkSession, base: str | None, deltas: list[str]) -> DataF
     the base row. One shuffle on order_id; the deltas are small."""
     parts = [read_version(spark, base, ddl(FACT_SCHEMA_DDL)).withColumn("__layer", F.lit(0))]
     for i, path in enumerate(deltas, start=1):
-        parts.append(to_fact(spark.read.parquet(path)).withColumn("__layer", F.lit(i)))
+        delta = spark.read.parquet(path)
+        # Staged batches hold raw change rows; backfill deltas are fact rows.
+        rows = delta if "total_amount" in delta.columns else to_fact(delta)
+        parts.append(rows.select(*ddl(FACT_SCHEMA_DDL).fieldNames()).withColumn("__layer", F.lit(i)))
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
@@ -246,22 +249,44 @@ def backfill(target: DataFrame, feed: DataFrame, start: dt.date, end: dt.date) -
 
 
 def backfill_run(
-    spark: SparkSession, feed: DataFrame, root: str, start: dt.date, end: dt.date, pipeline: str = PIPELINE
+    spark: SparkSession, feed: DataFrame, root: str, start: dt.date, end: dt.date, pipeline: str = PIPELINE,
+    compact_every: int = COMPACT_EVERY,
 ) -> dict:
-    """Backfill into a new fact version; the extract mark is left unchanged."""
+    """Backfill start..end into the fact; the extract mark is left unchanged.
+
+    Only the candidates that win (the fact lacks the order or holds an
+    older updated_at) are written, as one more delta of the fact, so the
+    run reads the fact but rewrites nothing. Repeating the same backfill
+    finds no winners and writes nothing.
+    """
     state = read_state(spark, root, pipeline)
     if state is None:
         raise ValueError(f"pipeline {pipeline!r} has no committed state to backfill")
     run_id = int(state["run_id"]) + 1
     log = RunLog(spark, root, pipeline, run_id)
     t0 = _now()
-    fact = read_fact(spark, state["table_path"], list(state.get("delta_paths") or []))
-    merged = backfill(fact, feed, start, end)
-    path = write_version(merged, root, "fact_orders", run_id)
-    commit_state(spark, root, pipeline, run_id, state["last_run_time"], path, 0, _now())
-    log.step(f"backfill {start}..{end}", t0, "success", spark.read.parquet(path).count())
+    base, deltas = state["table_path"], list(state.get("delta_paths") or [])
+    fact = read_fact(spark, base, deltas).select("order_id", F.col("updated_at").alias("__current"))
+    lo, hi = ntz(start), ntz(end + dt.timedelta(days=1))
+    rows = feed.where((F.col("updated_at") >= lo) & (F.col("updated_at") < hi))
+    candidates = to_fact(latest_change_per_order(rows))
+    winners = candidates.join(fact, "order_id", "left").where(
+        F.col("__current").isNull() | (F.col("updated_at") > F.col("__current"))
+    ).drop("__current")
+    path = f"{root.rstrip('/')}/backfill/run={run_id:08d}-{uuid.uuid4().hex[:8]}"
+    winners.write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path).count()
+    log.step(f"backfill {start}..{end}", t0, "success", written)
+    if written == 0:
+        log.flush()
+        return {"run_id": state["run_id"], "fact_path": base, "mark": state["last_run_time"], "rows": 0}
+    deltas.append(path)
+    if len(deltas) >= compact_every:
+        base = write_version(read_fact(spark, base, deltas), root, "fact_orders", run_id)
+        deltas = []
+    commit_state(spark, root, pipeline, run_id, state["last_run_time"], base, written, _now(), deltas)
     log.flush()
-    return {"run_id": run_id, "fact_path": path, "mark": state["last_run_time"]}
+    return {"run_id": run_id, "fact_path": base, "mark": state["last_run_time"], "rows": written}
 
 
 def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
