@@ -136,19 +136,26 @@ def run_lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- layouts ---
 
 
-def lookup(spark: SparkSession, path: str, key: str, keys: DataFrame, max_literal_keys: int = 10_000) -> DataFrame:
+def lookup(spark: SparkSession, path: str, key: str, keys: DataFrame, max_literal_keys: int = 1_000) -> DataFrame:
     """Rows of the clustered copy at `path` whose `key` is in `keys`.
 
-    A key set of checked, bounded size becomes a literal IN list, which
-    Parquet row-group statistics use to skip data; a larger key set is
-    answered by a semi-join instead (never collected).
+    A key set of checked, bounded size becomes a disjunction of IN lists of
+    at most 10 sorted values each: Spark pushes such short lists to Parquet
+    as exact set filters (a longer list would be pushed as one min..max
+    range), so every row group whose key range holds none of the keys is
+    skipped. A larger key set is answered by a semi-join (never collected).
     """
     table = spark.read.parquet(path)
-    n = keys.count()
-    if n <= max_literal_keys:
-        values = [r[0] for r in keys.collect()]
-        return table.where(F.col(key).isin(values))
-    return table.join(keys.select(key), key, "left_semi")
+    if keys.count() > max_literal_keys:
+        return table.join(keys.select(key).distinct(), key, "left_semi")
+    values = sorted({r[0] for r in keys.collect() if r[0] is not None})
+    if not values:
+        return table.limit(0)
+    chunks = [values[i:i + 10] for i in range(0, len(values), 10)]
+    condition = F.col(key).isin(chunks[0])
+    for chunk in chunks[1:]:
+        condition = condition | F.col(key).isin(chunk)
+    return table.where(condition)
 
 
 def order_point_lookup(

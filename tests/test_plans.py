@@ -17,6 +17,7 @@ from sparkmart.plans.loads import extract_changes
 from sparkmart.session import new_run_dir
 from sparkmart.sources import load
 from sparkmart.sources.lake import write_partitioned
+from tests.compare import diff_rows
 
 
 def plan_of(df) -> str:
@@ -90,3 +91,17 @@ def test_date_range_scan_prunes_partitions(spark, sf0001):
     path = write_partitioned(feed, f"{new_run_dir(spark, 'test_plans')}/by_date", "change_date")
     plan = plan_of(range_totals(spark, path, dt.date(2025, 6, 1), dt.date(2025, 6, 30)))
     assert "PartitionFilters: [isnotnull(change_date" in plan and "2025-06-01" in plan
+
+
+def test_point_lookup_pushes_exact_key_sets(spark, sf0001):
+    from sparkmart.plans.lake import lookup
+    from sparkmart.sources.lake import write_clustered
+
+    feed = load(spark, sf0001, "order_feed")
+    path = write_clustered(feed, f"{new_run_dir(spark, 'test_lookup')}/by_id", "order_id", 8)
+    keys = feed.where(F.col("order_id").isNotNull()).select("order_id").distinct().limit(25)
+    found = lookup(spark, path, "order_id", keys)
+    plan = plan_of(found)
+    assert "Or(In(order_id" in plan
+    by_join = lookup(spark, path, "order_id", keys, max_literal_keys=0)
+    assert not diff_rows(found.collect(), by_join.collect())
