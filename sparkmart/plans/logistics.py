@@ -31,6 +31,7 @@ def unique_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_driver_stats(deliveries: DataFrame) -> DataFrame:
+    """Per normalised driver id: deliveries and mean delivery time (copies once)."""
     d = unique_deliveries(deliveries)
     return d.groupBy("driver_id").agg(
         F.count("delivery_id").alias("deliveries"),
@@ -59,6 +60,7 @@ def run_fastest_driver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_daily_mean(deliveries: DataFrame) -> DataFrame:
+    """Per delivery date: deliveries and mean delivery time (copies once)."""
     d = deliveries.dropDuplicates(["delivery_id"])
     return d.groupBy("delivery_date").agg(
         F.count(F.lit(1)).alias("deliveries"),
@@ -71,6 +73,7 @@ def run_delivery_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busy_drivers(deliveries: DataFrame, more_than: int = 2) -> DataFrame:
+    """Drivers with more than `more_than` deliveries."""
     d = unique_deliveries(deliveries)
     counts = d.groupBy("driver_id").agg(F.count(F.lit(1)).alias("deliveries"))
     return counts.where(F.col("deliveries") > more_than)
@@ -102,6 +105,7 @@ def unique_rides(rides: DataFrame) -> DataFrame:
 
 
 def ride_driver_revenue(rides: DataFrame) -> DataFrame:
+    """Per driver id as stored: rides and fare revenue (copies once)."""
     r = unique_rides(rides)
     return r.groupBy("driver_id").agg(F.count("ride_id").alias("rides"), F.sum("ride_fare").alias("revenue"))
 
@@ -118,6 +122,7 @@ def rides_per_city(rides: DataFrame) -> DataFrame:
 
 
 def top_ride_city(rides: DataFrame) -> DataFrame:
+    """The normalised city or cities with the most rides; ties all appear."""
     counts = rides_per_city(rides).where(F.col("city").isNotNull()).select("city", "rides")
     return ties_at_extreme(counts, "rides", largest=True)
 
@@ -127,6 +132,7 @@ def run_top_ride_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_mean_fare(rides: DataFrame) -> DataFrame:
+    """Per normalised city (NULL one group): rides and mean fare."""
     return rides_per_city(rides)
 
 
@@ -138,6 +144,7 @@ def run_city_mean_fare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watch_minutes_per_user_day(history: DataFrame) -> DataFrame:
+    """Minutes watched and sessions per user and day; every row counts."""
     return history.groupBy("user_id", "watch_date").agg(
         F.sum("watch_minutes").alias("minutes"), F.count(F.lit(1)).alias("sessions")
     )
@@ -148,6 +155,7 @@ def run_watch_minutes_per_user_day(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def most_watched_title(history: DataFrame) -> DataFrame:
+    """The normalised title or titles with the most views; ties all appear."""
     titled = history.withColumn("title", norm_key("title")).where(F.col("title").isNotNull())
     views = titled.groupBy("title").agg(F.count(F.lit(1)).alias("views"))
     return ties_at_extreme(views, "views", largest=True)
@@ -158,6 +166,7 @@ def run_most_watched_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_title_per_user(history: DataFrame) -> DataFrame:
+    """Each viewer's title or titles with the most minutes; ties all appear."""
     titled = history.withColumn("title", norm_key("title")).where(F.col("title").isNotNull())
     minutes = titled.groupBy("user_id", "title").agg(F.sum("watch_minutes").alias("minutes"))
     return ties_at_extreme(minutes, "minutes", ["user_id"], largest=True).select("user_id", "title", "minutes")
@@ -168,6 +177,7 @@ def run_top_title_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_watch_users(history: DataFrame, more_than: int = 200) -> DataFrame:
+    """Viewers whose total minutes exceed `more_than`."""
     totals = history.groupBy("user_id").agg(F.sum("watch_minutes").alias("minutes"))
     return totals.where(F.col("minutes") > more_than)
 

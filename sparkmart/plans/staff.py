@@ -57,6 +57,7 @@ def run_team_size_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def highest_id_per_team(staff: DataFrame) -> DataFrame:
+    """Highest employee id and headcount per team."""
     return staff.groupBy("team").agg(F.max("emp_id").alias("max_emp_id"), F.count(F.lit(1)).alias("members"))
 
 
@@ -82,6 +83,7 @@ def with_department_key(staff: DataFrame) -> DataFrame:
 
 
 def salary_above_department_avg(staff: DataFrame) -> DataFrame:
+    """Staff paid more than their department's mean salary."""
     rows = with_department_key(staff).where(F.col("department").isNotNull())
     above = above_group_mean(rows, "salary", ["department"])
     return above.select("emp_id", "department", "salary", _avg("__sum", "__n").alias("dept_avg"))
@@ -92,6 +94,7 @@ def run_salary_above_department_avg(spark: SparkSession, data_dir: str) -> DataF
 
 
 def salary_above_global_avg(staff: DataFrame) -> DataFrame:
+    """Staff paid more than the company-wide mean salary."""
     rows, s, n = above_global_mean(staff, "salary")
     avg = F.round(F.try_divide(s.cast("decimal(28,2)"), n.cast("decimal(12,0)")), 2).cast("double")
     return rows.select("emp_id", "salary", avg.alias("avg_salary"))
@@ -195,6 +198,7 @@ def run_staff_name_pattern_match(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def staff_outside_location(staff: DataFrame, departments: DataFrame, location: str = "Varnholt") -> DataFrame:
+    """Staff whose matched department's known location differs from `location`."""
     joined = match_departments(staff, departments)
     away = joined.where(F.col("location").isNotNull() & (F.col("location") != F.lit(location)))
     return away.select("emp_id", "name", "dept_name", "location")
@@ -221,6 +225,7 @@ def run_staff_without_department(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def departments_without_staff(staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """Departments that no staff member belongs to."""
     d = departments.withColumn("__dkey", norm_key("dept_name"))
     s = staff.select(norm_key("department").alias("__dkey"))
     return d.join(s, "__dkey", "left_anti").select("dept_id", "dept_name", "location")
