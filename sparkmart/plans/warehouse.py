@@ -74,10 +74,10 @@ def customer_surrogate_keys(customers: DataFrame, cutoff: dt.datetime = dt.datet
     order), then m+1.. for the rest, also in customer_id order."""
     first_seen = customers.groupBy("customer_id").agg(F.min("updated_at").alias("__first"))
     flagged = first_seen.select("customer_id", (F.col("__first") >= ntz(cutoff)).alias("is_new"))
-    existing = assign_keys(flagged.where(~F.col("is_new")), ["customer_id"])
-    m = existing.select(F.coalesce(F.max("surrogate_key"), F.lit(0)).cast("bigint")).scalar()
-    new = assign_keys(flagged.where(F.col("is_new")), ["customer_id"], m)
-    return existing.unionByName(new).select("customer_id", "surrogate_key", "is_new")
+    # One numbering in (is_new, customer_id) order: existing customers take
+    # 1..m and new ones continue from m + 1.
+    keyed = assign_keys(flagged, ["is_new", "customer_id"])
+    return keyed.select("customer_id", "surrogate_key", "is_new")
 
 
 def run_customer_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
