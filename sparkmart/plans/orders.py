@@ -373,15 +373,19 @@ def monthly_revenue_growth(orders: DataFrame) -> DataFrame:
     months = rows.groupBy(F.date_format("created_at", "yyyy-MM").alias("month")).agg(
         sum_money("revenue").alias("revenue")
     )
-    prev = F.lag("revenue").over(Window.orderBy("month"))
-    months = months.withColumn("prev_revenue", prev)
-    growth = F.round(
-        F.try_divide((F.col("revenue") - F.col("prev_revenue")) * 100, F.nullif(F.col("prev_revenue"), F.lit(0))),
-        2,
+    # The step over the monthly rows reads best as SQL; `spark.sql` with a
+    # frame argument plans it together with the aggregate above.
+    growth = rows.sparkSession.sql(
+        """
+        SELECT month, revenue, prev_revenue,
+               round(try_divide((revenue - prev_revenue) * 100, nullif(prev_revenue, 0)), 2) AS growth_pct
+        FROM (SELECT month, revenue, lag(revenue) OVER (ORDER BY month) AS prev_revenue FROM {months})
+        """,
+        months=months,
     )
-    return months.select(
+    return growth.select(
         "month", money_to_double("revenue").alias("revenue"),
-        money_to_double("prev_revenue").alias("prev_revenue"), growth.cast("double").alias("growth_pct"),
+        money_to_double("prev_revenue").alias("prev_revenue"), F.col("growth_pct").cast("double").alias("growth_pct"),
     )
 
 
