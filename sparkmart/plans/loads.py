@@ -219,15 +219,19 @@ def replay_incremental(feed: DataFrame, cutoffs: DataFrame, initial_mark: dt.dat
     """
     keyed = feed.where(F.col("order_id").isNotNull())
     by_run = Window.orderBy("run")
-    # Runs are few, so their arrival windows form a bounded broadcast table;
-    # each row falls in exactly one window [previous cutoff, cutoff).
-    bounds = cutoffs.select("run", "landed_before").withColumn("__prev", F.lag("landed_before").over(by_run))
-    rows = keyed.join(
-        F.broadcast(bounds),
-        (keyed.ingested_at < bounds.landed_before)
-        & (bounds.__prev.isNull() | (keyed.ingested_at >= bounds.__prev)),
-        "inner",
-    ).drop("landed_before", "__prev")
+    # A schedule has one row per run (bounded by the number of runs, not by
+    # the data), so its cutoffs become one literal array. A row is first
+    # seen by run 1 + (number of cutoffs at or before its arrival); rows
+    # arriving after the last cutoff are seen by no run.
+    cuts = [r["landed_before"] for r in cutoffs.orderBy("run").select("landed_before").collect()]
+    ordered_runs = [r["run"] for r in cutoffs.orderBy("run").select("run").collect()]
+    if ordered_runs != list(range(1, len(cuts) + 1)) or cuts != sorted(cuts):
+        raise ValueError("runs must be numbered 1, 2, ... with increasing cutoffs")
+    if not cuts:
+        return to_fact(keyed.limit(0))
+    cut_array = F.array(*[ntz(c) for c in cuts])
+    position = F.size(F.filter(cut_array, lambda c: c <= F.col("ingested_at"))) + 1
+    rows = keyed.withColumn("run", position.cast("bigint")).where(F.col("run") <= len(cuts))
     per_run = rows.groupBy("run").agg(F.max("updated_at").alias("__max"))
     earlier = F.max("__max").over(by_run.rowsBetween(Window.unboundedPreceding, -1))
     marks = per_run.select("run", F.greatest(ntz(initial_mark), earlier).alias("__mark"))
