@@ -86,3 +86,22 @@ def test_team_reports(spark):
         ("AN", "smallest", 2), ("DE", "largest", 5),
     ]
     assert [r[0] for r in _rows(staff.largest_team_members(people), "emp_id")] == [1, 2, 4, 7, 9]
+
+
+def test_salary_windows(spark):
+    rows = [
+        (1, "Ravi", "IT", 80000), (2, "Priya", "IT", 75000), (3, "Arun", "HR", 60000), (4, "Meena", "HR", 60000),
+        (5, "Kiran", "Sales", 50000), (6, "Anjali", "Sales", 70000), (7, "Suresh", "Finance", 90000),
+        (8, "Divya", "Finance", 85000), (9, "Rahul", "IT", 80000),
+    ]
+    people = spark.createDataFrame(rows, "emp_id long, name string, department string, salary long")
+    ranks = {r.emp_id: (r.row_num, r.salary_rank, r.salary_dense_rank) for r in staff.salary_ranks_global(people).collect()}
+    assert [ranks[i] for i in (7, 8, 1, 9, 2, 6, 3, 4, 5)] == [
+        (1, 1, 1), (2, 2, 2), (3, 3, 3), (4, 3, 3), (5, 5, 4), (6, 6, 5), (7, 7, 6), (8, 7, 6), (9, 9, 7),
+    ]
+    tiles = {r.emp_id: r.tile for r in staff.salary_quartile_tiles(people).collect()}
+    assert [tiles[i] for i in (7, 8, 1, 9, 2, 6, 3, 4, 5)] == [1, 1, 1, 2, 2, 3, 3, 4, 4]
+    top = _rows(staff.top_earners_above_dept_avg(people), "emp_id", "department", "dept_avg")
+    assert top == [(1, "it", 78333.33), (6, "sales", 60000.0), (7, "finance", 87500.0), (9, "it", 78333.33)]
+    low = _rows(staff.lowest_paid_per_department(people), "department", "emp_id")
+    assert low == [("finance", 8), ("hr", 3), ("hr", 4), ("it", 2), ("sales", 5)]
