@@ -105,3 +105,30 @@ def test_salary_windows(spark):
     assert top == [(1, "it", 78333.33), (6, "sales", 60000.0), (7, "finance", 87500.0), (9, "it", 78333.33)]
     low = _rows(staff.lowest_paid_per_department(people), "department", "emp_id")
     assert low == [("finance", 8), ("hr", 3), ("hr", 4), ("it", 2), ("sales", 5)]
+
+
+def test_sales_running_totals_growth_and_means(spark):
+    from pyspark.sql import functions as F
+
+    from sparkmart.operators.relational import above_global_mean
+    from sparkmart.operators.scan import sequence_scan
+
+    sales = spark.createDataFrame(
+        [
+            (1, 1, 5000, D(2024, 1, 1)), (2, 1, 7000, D(2024, 1, 10)), (3, 2, 4000, D(2024, 1, 15)),
+            (4, 5, 3000, D(2024, 2, 1)), (5, 6, 6000, D(2024, 2, 10)), (6, 6, 2000, D(2024, 2, 15)),
+            (7, 3, 3500, D(2024, 3, 1)),
+        ],
+        "sale_id long, emp_id long, sale_amount long, sale_date date",
+    )
+    scanned = sequence_scan(sales, ["emp_id"], ["sale_date", "sale_id"], running="sale_amount", lag_of="sale_amount")
+    growth = F.round(F.try_divide((F.col("sale_amount") - F.col("lag1")) * 100.0, F.col("lag1")), 2)
+    got = _rows(scanned.where(F.col("emp_id").isin(1, 6)).select("emp_id", "sale_id", "running", growth.alias("g")),
+                "emp_id", "sale_id", "running", "g")
+    assert got == [(1, 1, 5000, None), (1, 2, 12000, 40.0), (6, 5, 6000, None), (6, 6, 8000, -66.67)]
+    above, _, _ = above_global_mean(sales, "sale_amount")
+    assert [r[0] for r in _rows(above, "sale_id")] == [1, 2, 5]
+    totals = sales.groupBy("emp_id").agg(F.sum("sale_amount").alias("total"))
+    rich, s, n = above_global_mean(totals, "total")
+    assert [r[0] for r in _rows(rich, "emp_id")] == [1, 6]
+    assert totals.select((s / n).alias("mean")).first()["mean"] == 6100
