@@ -203,3 +203,17 @@ def test_stream_restart_and_replay(spark, sf0001):
     assert len(after) == keyed
     quarantined = spark.read.parquet(f"{root}/target/quarantine").count()
     assert quarantined == feed.where(F.col("order_id").isNull()).count()
+
+
+def test_incremental_runs_write_only_their_batch(spark, sf0001):
+    feed = load(spark, sf0001, "order_feed")
+    root = new_run_dir(spark, "test_merge_on_read")
+    cuts = [T(2024, 1, 1) + dt.timedelta(days=60 * r) for r in range(1, 5)]
+    state = None
+    bases = []
+    for cut in cuts:
+        state = loads.incremental_run(spark, feed, root, landed_before=cut, state=state, compact_every=3)
+        bases.append((state["table_path"], len(state["delta_paths"])))
+    assert bases[0] == (None, 1) and bases[1] == (None, 2)
+    assert bases[2][0] is not None and bases[2][1] == 0
+    assert bases[3] == (bases[2][0], 1)
