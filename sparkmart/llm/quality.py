@@ -25,8 +25,8 @@ from sparkmart.llm.words import text_slices, word_hashes
 WORD_FEATURES = 1 << 16
 RANK = 8
 SAMPLE_ROWS = 6000  # labelled texts that the machine is fitted on, at most
-STEPS = 700  # batches that the machine learns from, at least
-BATCH = 128
+STEPS = 500  # batches that the machine learns from, at least
+BATCH = 64
 KEEP_SCORE = 0.3
 
 # Byte classes whose shares are features, in this order; then come lead bytes
