@@ -12,7 +12,9 @@ shingles always fall into one group.
 Candidates are found in two steps, without forming all pairs of a large
 group of copies. First every set is compared with one centre per index key;
 that joins a group of copies into one component. Then only pairs from
-different components are compared.
+different components are compared. Before the sets of a pair are fetched, a
+bitmap of each set gives a lower bound of their difference, which most
+pairs that merely share a passage exceed.
 """
 
 from __future__ import annotations
@@ -21,13 +23,12 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.llm.components import connected_components
@@ -38,6 +39,8 @@ COUNTERS = 1 << 22
 SLICES = 64
 FREQUENT = 8  # times the mean counter
 CENTRES = 3
+PARITY_BITS = 1024
+FILTER_BITS = 1 << 25
 
 
 
@@ -123,18 +126,19 @@ def index_keys(shingles: np.ndarray, weights: np.ndarray, part: int, whole: int)
 
 
 def signatures(df: DataFrame, id_col: str, text: str, n: int, part: int, whole: int) -> DataFrame:
-    """Per text: id, row (a unique number), size and digest of its shingle
-    set, and the set's index keys."""
+    """Per text: id, row (a unique number), size, digest and parity bitmap of
+    its shingle set, and the set's index keys."""
     weights = frequent_shingles(df, text, n)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = np.frombuffer(weights, dtype=np.uint8)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, parities, keys = [], [], [], []
             for s in shingle_sets(batch.column(1), n):
                 sizes.append(len(s))
                 digests.append(set_digest(s))
+                parities.append(parity(s))
                 keys.append(index_keys(s, classes[s % np.uint64(COUNTERS)], part, whole).astype(np.int64) if len(s) else np.empty(0, np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             values = np.concatenate(keys) if keys else np.empty(0, np.int64)
@@ -144,14 +148,15 @@ def signatures(df: DataFrame, id_col: str, text: str, n: int, part: int, whole:
                     pa.array(np.arange(row, row + len(sizes))),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
+                    pa.FixedSizeListArray.from_arrays(np.concatenate(parities), PARITY_BITS // 64).cast(pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(offsets, values),
                 ],
-                names=["id", "row", "size", "digest", "keys"],
+                names=["id", "row", "size", "digest", "parity", "keys"],
             )
             row += len(sizes)
 
     id_type = df.schema[id_col].dataType.simpleString()
-    schema = f"id {id_type}, row bigint, size bigint, digest binary, keys array<bigint>"
+    schema = f"id {id_type}, row bigint, size bigint, digest binary, parity array<bigint>, keys array<bigint>"
     return df.select(F.col(id_col).alias("id"), text).mapInArrow(sign, schema)
 
 
@@ -160,22 +165,41 @@ def set_digest(shingles: np.ndarray) -> bytes:
     return mix(shingles).sum(dtype=np.uint64).tobytes() + mix(~shingles).sum(dtype=np.uint64).tobytes()
 
 
-def shingle_rows(df: DataFrame, text: str, n: int) -> DataFrame:
-    """`df` (columns row, digest and `text`) with the shingle set instead of
-    the text, for rows whose text has that digest."""
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap that tells whether an odd number of shingles falls on a bit.
+    Bitmaps differ in at most as many bits as their sets in shingles."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _filter_bit(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+
+
+def id_filter(rows: DataFrame, column: str) -> bytes:
+    """A bitmap of fixed size that has the bit of every value of a column."""
+    bits = rows.select(_filter_bit(column).alias("bit"))
+    parts = bits.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    whole = np.zeros((FILTER_BITS // 32768, 4096), dtype=np.uint8)
+    for part, bits in parts.collect():
+        whole[part - 1] = np.frombuffer(bits, dtype=np.uint8)
+    return whole.tobytes()
+
+
+def shingle_rows(df: DataFrame, id_col: str, text: str, n: int, wanted: bytes) -> DataFrame:
+    """(digest, shingles) of the texts whose id is in the filter `wanted`, and
+    of a few others that share its bits."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        has = np.frombuffer(wanted, dtype=np.uint8)
         for batch in batches:
-            rows, sets = [], []
-            for row, digest, s in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), shingle_sets(batch.column(2), n), strict=True):
-                if set_digest(s) == digest:
-                    rows.append(row)
-                    sets.append(s.astype(np.int64))
+            bit = batch.column(0).to_numpy() - 1
+            sets = list(shingle_sets(batch.column(1).filter(pa.array((has[bit >> 3] >> (bit & 7) & 1).astype(bool))), n))
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            values = np.concatenate(sets) if sets else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.ListArray.from_arrays(offsets, values)], names=["row", "shingles"])
+            values = np.concatenate(sets).astype(np.int64) if sets else np.empty(0, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_digest, sets), pa.binary()), pa.ListArray.from_arrays(offsets, values)], names=["digest", "shingles"])
 
-    return df.select("row", "digest", text).mapInArrow(build, "row bigint, shingles array<bigint>").dropDuplicates(["row"])
+    return df.select(_filter_bit(id_col).alias("bit"), text).mapInArrow(build, "digest binary, shingles array<bigint>")
 
 
 class SimilarTexts:
@@ -190,20 +214,27 @@ class SimilarTexts:
         return (F.col(a) * self.whole >= F.col(b) * self.part) & (F.col(b) * self.whole >= F.col(a) * self.part)
 
     def _shared(self) -> DataFrame:
-        """Index entries whose key several sets have, with the key's centre."""
+        """Index entries (key, row, size) whose key several sets have."""
         copies = self.signed.join(self.sets, "digest").where("row <> node").select("row")
         index = self.signed.where("size > 0").join(copies, "row", "left_anti").select("row", "size", F.explode("keys").alias("key"))
-        centre = F.min_by(F.struct("row", "size"), F.xxhash64("row", "key"))
-        keys = index.groupBy("key").agg(F.count(F.lit(1)).alias("members"), centre.alias("centre")).where("members > 1")
-        return stored(index.join(keys.drop("members"), "key"), "jaccard-index")
+        keys = index.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+        return stored(index.join(keys.select("key"), "key"), "jaccard-index")
+
+    def _possible(self, pairs: DataFrame) -> DataFrame:
+        """Those of `pairs` (a, b) that their bitmaps don't rule out."""
+        bitmaps = self.signed.select("row", "size", "parity")
+        for side in ("a", "b"):
+            pairs = pairs.join(bitmaps.toDF(side, f"{side}_size", f"{side}_parity"), side)
+        differ = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+        most = (F.col("a_size") + F.col("b_size")) * (self.whole - self.part)
+        return stored(pairs.where(differ * (self.whole + self.part) <= most).select("a", "b"), "jaccard-possible")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Those of `pairs` (a, b) whose sets are similar enough."""
         rows = pairs.select(F.col("a").alias("row")).union(pairs.select(F.col("b").alias("row"))).distinct()
-        wanted = self.signed.select("id", "row", "digest").join(rows, "row")
-        texts = self.df.select(F.col(self.id_col).alias("text_id"), self.text)
-        found = texts.join(wanted, F.col("text_id").eqNullSafe(F.col("id")))
-        sets = stored(shingle_rows(found, self.text, self.n), "jaccard-sets")
+        wanted = stored(self.signed.select("id", "row", "digest").join(rows, "row"), "jaccard-wanted")
+        sets = shingle_rows(self.df, self.id_col, self.text, self.n, id_filter(wanted, "id"))
+        sets = stored(sets.join(wanted.drop("id"), "digest").drop("digest"), "jaccard-sets")
         both = pairs.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("x")), "a")
         both = both.join(sets.select(F.col("row").alias("b"), F.col("shingles").alias("y")), "b")
         shared = F.size(F.array_intersect("x", "y")).cast("long")
@@ -213,12 +244,14 @@ class SimilarTexts:
     def components(self) -> DataFrame:
         """(node, component) of the sets that are similar to another one."""
         shared = self._shared()
-        near = shared.where((F.col("row") != F.col("centre.row")) & self._comparable("size", "centre.size"))
+        centre = F.min_by(F.struct("row", "size"), F.xxhash64("row", "key")).alias("centre")
+        near = shared.join(shared.groupBy("key").agg(centre), "key")
+        near = near.where((F.col("row") != F.col("centre.row")) & self._comparable("size", "centre.size"))
         near = near.groupBy("row", F.col("centre.row").alias("centre")).agg(F.count(F.lit(1)).alias("keys"))
         best = Window.partitionBy("row").orderBy(F.desc("keys"), "centre")
         near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CENTRES)
         tried = stored(near.select(F.least("row", "centre").alias("a"), F.greatest("row", "centre").alias("b")).distinct(), "jaccard-tried")
-        links = stored(self._verified(tried), "jaccard-links")
+        links = stored(self._verified(self._possible(tried)), "jaccard-links")
         joined = connected_components(links)
 
         members = shared.join(joined.withColumnRenamed("node", "row"), "row", "left")
@@ -228,7 +261,7 @@ class SimilarTexts:
         few = few.select("key", F.col("row").alias("a"), F.col("size").alias("a_size"), F.col("part").alias("a_part"))
         rest = few.join(members, "key").where((F.col("part") != F.col("a_part")) & self._comparable("size", "a_size"))
         rest = rest.select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b")).distinct()
-        rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "jaccard-rest")
+        rest = self._possible(rest.join(tried, ["a", "b"], "left_anti"))
         return connected_components(links.union(self._verified(rest)))
 
     def classes(self) -> DataFrame:

@@ -64,7 +64,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     first[starts_of_text] = inside[starts_of_text]
     starts = np.flatnonzero(first)
     where = np.flatnonzero(inside)
-    at = np.searchsorted(where, starts)
+    at = np.flatnonzero(first[where])
     if not len(starts):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
     lengths = np.diff(np.append(at, len(where)))
