@@ -148,7 +148,7 @@ def signatures(df: DataFrame, id_col: str, text: str, n: int, part: int, whole:
                     pa.array(np.arange(row, row + len(sizes))),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
-                    pa.FixedSizeListArray.from_arrays(np.concatenate(parities), PARITY_BITS // 64).cast(pa.list_(pa.int64())),
+                    pa.array(parities, pa.binary()),
                     pa.ListArray.from_arrays(offsets, values),
                 ],
                 names=["id", "row", "size", "digest", "parity", "keys"],
@@ -156,7 +156,7 @@ def signatures(df: DataFrame, id_col: str, text: str, n: int, part: int, whole:
             row += len(sizes)
 
     id_type = df.schema[id_col].dataType.simpleString()
-    schema = f"id {id_type}, row bigint, size bigint, digest binary, parity array<bigint>, keys array<bigint>"
+    schema = f"id {id_type}, row bigint, size bigint, digest binary, parity binary, keys array<bigint>"
     return df.select(F.col(id_col).alias("id"), text).mapInArrow(sign, schema)
 
 
@@ -165,11 +165,19 @@ def set_digest(shingles: np.ndarray) -> bytes:
     return mix(shingles).sum(dtype=np.uint64).tobytes() + mix(~shingles).sum(dtype=np.uint64).tobytes()
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """A bitmap that tells whether an odd number of shingles falls on a bit.
-    Bitmaps differ in at most as many bits as their sets in shingles."""
-    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def parity(shingles: np.ndarray) -> bytes:
+    """A bitmap that tells whether an odd number of shingles falls on a bit;
+    it has PARITY_BITS bits or, for a larger set, the next power of two."""
+    bits = max(PARITY_BITS, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else PARITY_BITS
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """The number of bits in which two bitmaps differ, the wider one folded:
+    their sets differ in at least as many shingles."""
+    x, y = sorted((np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
 
 
 def _filter_bit(column: str) -> Column:
@@ -225,9 +233,17 @@ class SimilarTexts:
         bitmaps = self.signed.select("row", "size", "parity")
         for side in ("a", "b"):
             pairs = pairs.join(bitmaps.toDF(side, f"{side}_size", f"{side}_parity"), side)
-        differ = F.aggregate(F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-        most = (F.col("a_size") + F.col("b_size")) * (self.whole - self.part)
-        return stored(pairs.where(differ * (self.whole + self.part) <= most).select("a", "b"), "jaccard-possible")
+        part, whole = self.part, self.whole
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                total = batch.column("total").to_pylist()
+                both = zip(total, batch.column("a_parity").to_pylist(), batch.column("b_parity").to_pylist(), strict=True)
+                near = pa.array([least_difference(x, y) * (whole + part) <= n * (whole - part) for n, x, y in both], pa.bool_())
+                yield batch.select(["a", "b"]).filter(near)
+
+        pairs = pairs.select("a", "b", (F.col("a_size") + F.col("b_size")).alias("total"), "a_parity", "b_parity")
+        return stored(pairs.mapInArrow(compare, "a bigint, b bigint"), "jaccard-possible")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """Those of `pairs` (a, b) whose sets are similar enough."""
