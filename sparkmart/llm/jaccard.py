@@ -12,9 +12,9 @@ shingles always fall into one group.
 Candidates are found in two steps, without forming all pairs of a large
 group of copies. First every set is compared with one centre per index key;
 that joins a group of copies into one component. Then only pairs from
-different components are compared. Before the sets of a pair are fetched, a
-bitmap of each set gives a lower bound of their difference, which most
-pairs that merely share a passage exceed.
+different components are compared. Bitmaps of the sets give a lower bound of
+their difference, which most pairs that merely share a passage exceed; the
+sets themselves are fetched only for the others.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ SLICES = 64
 FREQUENT = 8  # times the mean counter
 CENTRES = 3
 PARITY_BITS = 1024
+SKETCH = ("s0", "s1", "s2", "s3")
 FILTER_BITS = 1 << 25
 
 
@@ -127,18 +128,20 @@ def index_keys(shingles: np.ndarray, weights: np.ndarray, part: int, whole: int)
 
 def signatures(df: DataFrame, id_col: str, text: str, n: int, part: int, whole: int) -> DataFrame:
     """Per text: id, row (a unique number), size, digest and parity bitmap of
-    its shingle set, and the set's index keys."""
+    its shingle set, the bitmap folded to a sketch of 256 bits, and the set's
+    index keys."""
     weights = frequent_shingles(df, text, n)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = np.frombuffer(weights, dtype=np.uint8)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            sizes, digests, parities, keys = [], [], [], []
+            sizes, digests, parities, sketches, keys = [], [], [], [], []
             for s in shingle_sets(batch.column(1), n):
                 sizes.append(len(s))
                 digests.append(set_digest(s))
                 parities.append(parity(s))
+                sketches.append(np.bitwise_xor.reduce(np.frombuffer(parities[-1], dtype=np.int64).reshape(-1, len(SKETCH)), axis=0))
                 keys.append(index_keys(s, classes[s % np.uint64(COUNTERS)], part, whole).astype(np.int64) if len(s) else np.empty(0, np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             values = np.concatenate(keys) if keys else np.empty(0, np.int64)
@@ -149,14 +152,16 @@ def signatures(df: DataFrame, id_col: str, text: str, n: int, part: int, whole:
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array(parities, pa.binary()),
+                    *(pa.array(column.copy()) for column in np.stack(sketches).T),
                     pa.ListArray.from_arrays(offsets, values),
                 ],
-                names=["id", "row", "size", "digest", "parity", "keys"],
+                names=["id", "row", "size", "digest", "parity", *SKETCH, "keys"],
             )
             row += len(sizes)
 
     id_type = df.schema[id_col].dataType.simpleString()
-    schema = f"id {id_type}, row bigint, size bigint, digest binary, parity binary, keys array<bigint>"
+    sketch = ", ".join(f"{c} bigint" for c in SKETCH)
+    schema = f"id {id_type}, row bigint, size bigint, digest binary, parity binary, {sketch}, keys array<bigint>"
     return df.select(F.col(id_col).alias("id"), text).mapInArrow(sign, schema)
 
 
@@ -221,12 +226,20 @@ class SimilarTexts:
     def _comparable(self, a: str, b: str):
         return (F.col(a) * self.whole >= F.col(b) * self.part) & (F.col(b) * self.whole >= F.col(a) * self.part)
 
+    def _differ(self, a: str, b: str) -> tuple[Column, Column]:
+        """The difference of two sketches, relative to both sizes, and whether
+        it leaves the sets similar enough. Columns start with `a` and `b`."""
+        bits = sum((F.bit_count(F.col(f"{a}{c}").bitwiseXOR(F.col(f"{b}{c}"))) for c in SKETCH), F.lit(0))
+        total = F.col(f"{a}size") + F.col(f"{b}size")
+        return bits / total, self._comparable(f"{a}size", f"{b}size") & (bits * (self.whole + self.part) <= total * (self.whole - self.part))
+
     def _shared(self) -> DataFrame:
-        """Index entries (key, row, size) whose key several sets have."""
+        """Index entries (key, row, size, sketch) whose key several sets have."""
         copies = self.signed.join(self.sets, "digest").where("row <> node").select("row")
-        index = self.signed.where("size > 0").join(copies, "row", "left_anti").select("row", "size", F.explode("keys").alias("key"))
+        index = self.signed.where("size > 0").join(copies, "row", "left_anti").select("row", F.explode("keys").alias("key"))
         keys = index.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-        return stored(index.join(keys.select("key"), "key"), "jaccard-index")
+        shared = index.select("row", "key").join(keys.select("key"), "key")
+        return stored(shared.join(self.signed.select("row", "size", *SKETCH), "row"), "jaccard-index")
 
     def _possible(self, pairs: DataFrame) -> DataFrame:
         """Those of `pairs` (a, b) that their bitmaps don't rule out."""
@@ -260,23 +273,23 @@ class SimilarTexts:
     def components(self) -> DataFrame:
         """(node, component) of the sets that are similar to another one."""
         shared = self._shared()
-        centre = F.min_by(F.struct("row", "size"), F.xxhash64("row", "key")).alias("centre")
-        near = shared.join(shared.groupBy("key").agg(centre), "key")
-        near = near.where((F.col("row") != F.col("centre.row")) & self._comparable("size", "centre.size"))
-        near = near.groupBy("row", F.col("centre.row").alias("centre")).agg(F.count(F.lit(1)).alias("keys"))
-        best = Window.partitionBy("row").orderBy(F.desc("keys"), "centre")
+        centre = F.min_by(F.struct("row", "size", *SKETCH), F.xxhash64("row", "key")).alias("centre")
+        near = shared.join(shared.groupBy("key").agg(centre), "key").where(F.col("row") != F.col("centre.row"))
+        gap, possible = self._differ("", "centre.")
+        near = near.where(possible).select("row", F.col("centre.row").alias("centre"), gap.alias("gap")).distinct()
+        best = Window.partitionBy("row").orderBy("gap", "centre")
         near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CENTRES)
         tried = stored(near.select(F.least("row", "centre").alias("a"), F.greatest("row", "centre").alias("b")).distinct(), "jaccard-tried")
         links = stored(self._verified(self._possible(tried)), "jaccard-links")
         joined = connected_components(links)
 
         members = shared.join(joined.withColumnRenamed("node", "row"), "row", "left")
-        members = stored(members.select("key", "row", "size", F.coalesce("component", "row").alias("part")), "jaccard-members")
+        members = stored(members.select("key", "row", "size", *SKETCH, F.coalesce("component", "row").alias("part")), "jaccard-members")
         mixed = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.mode("part").alias("main")).where("low <> high")
-        few = members.join(mixed.select("key", "main"), "key").where("part <> main")
-        few = few.select("key", F.col("row").alias("a"), F.col("size").alias("a_size"), F.col("part").alias("a_part"))
-        rest = few.join(members, "key").where((F.col("part") != F.col("a_part")) & self._comparable("size", "a_size"))
-        rest = rest.select(F.least("a", "row").alias("a"), F.greatest("a", "row").alias("b")).distinct()
+        few = members.join(mixed.select("key", "main"), "key").where("part <> main").drop("main")
+        few = few.select("key", *(F.col(c).alias(f"a_{c}") for c in few.columns if c != "key"))
+        rest = few.join(members, "key").where((F.col("part") != F.col("a_part")) & self._differ("a_", "")[1])
+        rest = rest.select(F.least("a_row", "row").alias("a"), F.greatest("a_row", "row").alias("b")).distinct()
         rest = self._possible(rest.join(tried, ["a", "b"], "left_anti"))
         return connected_components(links.union(self._verified(rest)))
 
