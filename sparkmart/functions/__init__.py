@@ -3,12 +3,10 @@ they stay inside whole-stage code generation."""
 
 from sparkmart.functions.money import (
     MONEY,
-    exact,
     line_amount,
     mean_half_up,
     money_to_double,
     ratio_half_up,
-    round_half_up,
     sum_money,
 )
 from sparkmart.functions.nested import bucket_label, field_or, first_key_or, first_or
@@ -18,7 +16,6 @@ __all__ = [
     "MONEY",
     "WHITESPACE",
     "bucket_label",
-    "exact",
     "field_or",
     "first_key_or",
     "first_or",
@@ -27,7 +24,6 @@ __all__ = [
     "money_to_double",
     "norm_key",
     "ratio_half_up",
-    "round_half_up",
     "sum_money",
     "trimmed",
     "upper_key",

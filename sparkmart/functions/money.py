@@ -22,16 +22,6 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def exact(col: str | Column, scale: int = 8) -> Column:
-    """A double or integer as an exact decimal."""
-    return _c(col).cast(f"decimal({16 + scale},{scale})")
-
-
-def round_half_up(col: str | Column, places: int = 2) -> Column:
-    """Round a decimal half away from zero."""
-    return F.round(_c(col), places)
-
-
 def line_amount(quantity: str | Column = "quantity", price: str | Column = "price") -> Column:
     """quantity x price, exact, rounded half up to 2 places; NULL if either is NULL."""
     product = _c(quantity).cast(_QTY) * _c(price).cast(_PRICE)
@@ -48,13 +38,14 @@ def money_to_double(col: str | Column) -> Column:
 
 
 def ratio_half_up(num: Column, den: Column, places: int = 2) -> Column:
-    """num / den rounded half up; NULL when den is 0 or NULL.
+    """num / den rounded half away from zero, once; NULL when den is 0 or NULL.
 
-    Both sides are cast to decimals with enough scale that the quotient is
-    rounded only once in practice (12 digits, then `places`).
-    """
-    q = F.try_divide(num.cast("decimal(26,2)"), den.cast("decimal(26,2)"))
-    return F.round(q, places)
+    A decimal quotient is already rounded, so a value just under a half would
+    go up. Whole-number division of (2 num + den) by (2 den) decides exactly."""
+    n, d = num.cast("decimal(30,8)"), den.cast("decimal(24,10)")
+    scaled = F.call_function("div", F.abs(n) * (2 * 10**places) + F.abs(d), F.nullif(F.abs(d) * 2, F.lit(0)))
+    value = (scaled.cast("decimal(20,0)") / 10**places).cast(f"decimal(28,{places})")
+    return F.when((n < 0) != (d < 0), -value).otherwise(value)
 
 
 def mean_half_up(col: str | Column, places: int = 2, in_scale: int = 2) -> Column:
@@ -63,6 +54,4 @@ def mean_half_up(col: str | Column, places: int = 2, in_scale: int = 2) -> Colum
     NULL when there is no non-null value.
     """
     c = _c(col)
-    total = F.sum(c.cast(f"decimal(28,{in_scale})"))
-    n = F.count(c).cast("decimal(12,0)")
-    return F.round(F.try_divide(total, n), places).cast("double")
+    return ratio_half_up(F.sum(c.cast(f"decimal(28,{in_scale})")), F.count(c), places).cast("double")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions import money_to_double, norm_key, sum_money, trimmed, upper_key
+from sparkmart.functions import money_to_double, norm_key, ratio_half_up, sum_money, trimmed, upper_key
 from sparkmart.operators.asof import daily_calendar
 from sparkmart.operators.dedup import current_orders, latest
 from sparkmart.operators.relational import ties_at_extreme
@@ -143,8 +143,9 @@ def rate_calendar(fx_rates: DataFrame, until) -> DataFrame:
 
 
 def to_usd(amount, rate):
-    """amount / units_per_usd as a decimal; NULL when either is missing."""
-    return F.try_divide(amount.cast("decimal(28,6)"), rate.cast("decimal(24,10)"))
+    """amount / units_per_usd to 14 places, for sums that are rounded at the
+    end; NULL when either is missing."""
+    return F.try_divide(amount.cast("decimal(22,6)"), rate.cast("decimal(16,8)"))
 
 
 def orders_usd_amounts(feed: DataFrame, fx_rates: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def orders_usd_amounts(feed: DataFrame, fx_rates: DataFrame) -> DataFrame:
     until = feed.select(F.max(F.to_date("created_at"))).scalar()
     cal = rate_calendar(fx_rates, until)
     joined = cur.join(cal, ["currency", "day"], "left")
-    usd = F.round(to_usd(F.col("amount"), F.col("units_per_usd")), 2)
+    usd = ratio_half_up(F.col("amount"), F.col("units_per_usd"))
     return joined.select(
         "order_id", "currency", F.col("amount").cast("double").alias("amount"), "rate_date",
         usd.cast("double").alias("amount_usd"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions import mean_half_up, norm_key, upper_key
+from sparkmart.functions import mean_half_up, norm_key, ratio_half_up, upper_key
 from sparkmart.operators.relational import ties_at_extreme
 from sparkmart.plans.orders import WS_SQL, half_up_sql
 from sparkmart.sources import load
@@ -50,9 +50,9 @@ def fastest_driver(deliveries: DataFrame) -> DataFrame:
         F.sum(F.col("delivery_time_minutes").cast("decimal(28,0)")).alias("__s"),
         F.count("delivery_time_minutes").alias("__n"),
     ).where(F.col("__n") > 0)
-    means = means.withColumn("__mean", F.col("__s") / F.col("__n").cast("decimal(12,0)"))
+    means = means.withColumn("__mean", F.col("__s").cast("decimal(20,0)") / F.col("__n").cast("decimal(17,0)"))
     best = ties_at_extreme(means, "__mean", largest=False)
-    return best.select("driver_id", F.round("__mean", 2).cast("double").alias("avg_minutes"))
+    return best.select("driver_id", ratio_half_up(F.col("__s"), F.col("__n")).cast("double").alias("avg_minutes"))
 
 
 def run_fastest_driver(spark: SparkSession, data_dir: str) -> DataFrame:

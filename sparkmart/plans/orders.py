@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmart.functions import line_amount, mean_half_up, money_to_double, norm_key, sum_money
+from sparkmart.functions import line_amount, mean_half_up, money_to_double, norm_key, ratio_half_up, sum_money
 from sparkmart.functions.dates import ntz_micros
 from sparkmart.operators.dedup import current_orders, materialize
 from sparkmart.operators.relational import top_k
@@ -312,7 +312,7 @@ def customers_above_average_total(orders: DataFrame) -> DataFrame:
     totals = materialize(totals.where(F.col("total").isNotNull()))
     stats = totals.agg(F.sum("total").alias("s"), F.count("total").alias("n"))
     s, n = stats.select("s").scalar(), stats.select("n").scalar()
-    avg_total = F.round(F.try_divide(s, n.cast("decimal(20,0)")), 2)
+    avg_total = ratio_half_up(s, n)
     return totals.where(F.col("total") * n > s).select(
         "customer_id", money_to_double("total").alias("total"), avg_total.cast("double").alias("avg_total")
     )
@@ -327,7 +327,7 @@ def orders_above_average_value(orders: DataFrame) -> DataFrame:
     rows = materialize(live_orders_with_revenue(orders).select("order_id", "revenue"))
     stats = rows.agg(F.sum("revenue").alias("s"), F.count("revenue").alias("n"))
     s, n = stats.select("s").scalar(), stats.select("n").scalar()
-    avg = F.round(F.try_divide(s, n.cast("decimal(20,0)")), 2)
+    avg = ratio_half_up(s, n)
     return rows.where(F.col("revenue") * n > s).select(
         "order_id", money_to_double("revenue").alias("revenue"), avg.cast("double").alias("avg_revenue")
     )
@@ -378,7 +378,8 @@ def monthly_revenue_growth(orders: DataFrame) -> DataFrame:
     growth = rows.sparkSession.sql(
         """
         SELECT month, revenue, prev_revenue,
-               round(try_divide((revenue - prev_revenue) * 100, nullif(prev_revenue, 0)), 2) AS growth_pct
+               sign(revenue - prev_revenue) * sign(prev_revenue)
+                 * ((abs(revenue - prev_revenue) * 20000 + abs(prev_revenue)) div nullif(abs(prev_revenue) * 2, 0)) / 100 AS growth_pct
         FROM (SELECT month, revenue, lag(revenue) OVER (ORDER BY month) AS prev_revenue FROM {months})
         """,
         months=months,
@@ -440,7 +441,7 @@ def order_window_features(orders: DataFrame) -> DataFrame:
     window_sum = F.col("revenue") + F.coalesce(F.col("lag1"), F.lit(0)) + F.coalesce(F.col("lag2"), F.lit(0))
     window_n = F.lit(1) + F.col("lag1").isNotNull().cast("int") + F.col("lag2").isNotNull().cast("int")
     trend = F.when(change > 0, "UP").when(change < 0, "DOWN").otherwise("FIRST ORDER")
-    pct = F.round(F.try_divide(F.col("revenue") * 100, F.nullif(F.col("customer_total"), F.lit(0))), 2)
+    pct = ratio_half_up(F.col("revenue") * 100, F.col("customer_total"))
     return out.select(
         "order_id", "customer_id", "created_at",
         money_to_double("revenue").alias("revenue"),
@@ -449,7 +450,7 @@ def order_window_features(orders: DataFrame) -> DataFrame:
         money_to_double("lag1").alias("prev_order_revenue"),
         money_to_double(F.round(change, 2)).alias("revenue_change"),
         trend.alias("trend"),
-        money_to_double(F.round(window_sum / window_n.cast("decimal(2,0)"), 2)).alias("moving_avg_3"),
+        money_to_double(ratio_half_up(window_sum, window_n)).alias("moving_avg_3"),
         money_to_double("customer_total").alias("customer_total"),
         money_to_double(pct).alias("pct_of_customer_total"),
     )
@@ -480,7 +481,7 @@ def channel_order_share(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), sum_money("revenue").alias("revenue")
     )
     total = F.sum("revenue").over(Window.partitionBy())
-    share = F.round(F.try_divide(F.col("revenue") * 100, F.nullif(total, F.lit(0))), 2)
+    share = ratio_half_up(F.col("revenue") * 100, total)
     return per.select(
         "channel", "orders", money_to_double("revenue").alias("revenue"),
         money_to_double(share).alias("revenue_share_pct"),

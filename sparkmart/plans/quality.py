@@ -104,7 +104,8 @@ def run_order_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: list[str], quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
-    """count, mean, sample std, min, exact linear-interpolated quartiles, max.
+    """count, mean, sample std, min, exact linear-interpolated quartiles, max;
+    a column without values has count 0 and NULL for the rest.
 
     Values are unpivoted to (column_name, v); moments come from one
     aggregate. For quartiles each column's values are numbered in sorted
@@ -143,9 +144,10 @@ def describe_numeric(df: DataFrame, columns: list[str], quantiles=(0.25, 0.5, 0.
     pivoted = interp.groupBy("column_name").agg(
         *[F.max(F.when(F.col("q") == x, F.col("value"))).alias(f"p{int(x * 100)}") for x in quantiles]
     )
-    out = moments.join(pivoted, "column_name", "left")
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    out = every.join(moments.join(pivoted, "column_name", "left"), "column_name", "left")
     names = [f"p{int(x * 100)}" for x in quantiles]
-    return out.select("column_name", F.col("count").cast("bigint"), "mean", "std", "min", *names, "max")
+    return out.select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", *names, "max")
 
 
 def run_order_numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmart.functions import money_to_double, norm_key, sum_money
+from sparkmart.functions import money_to_double, norm_key, ratio_half_up, sum_money
 from sparkmart.operators.relational import above_global_mean, above_group_mean, ties_at_extreme
 from sparkmart.operators.scan import ntile_from_row_number, ranked_scan
 from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL, completed_revenue, order_snapshot, half_up_sql
@@ -25,9 +25,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _avg(sum_col, n_col):
-    return F.round(F.try_divide(F.col(sum_col).cast("decimal(28,2)"), F.col(n_col).cast("decimal(12,0)")), 2).cast(
-        "double"
-    )
+    return ratio_half_up(F.col(sum_col), F.col(n_col)).cast("double")
 
 
 def match_departments(staff: DataFrame, departments: DataFrame, how: str = "inner") -> DataFrame:
@@ -96,7 +94,7 @@ def run_salary_above_department_avg(spark: SparkSession, data_dir: str) -> DataF
 def salary_above_global_avg(staff: DataFrame) -> DataFrame:
     """Staff paid more than the company-wide mean salary."""
     rows, s, n = above_global_mean(staff, "salary")
-    avg = F.round(F.try_divide(s.cast("decimal(28,2)"), n.cast("decimal(12,0)")), 2).cast("double")
+    avg = ratio_half_up(s, n).cast("double")
     return rows.select("emp_id", "salary", avg.alias("avg_salary"))
 
 

@@ -145,10 +145,5 @@ def write_partitioned(df: DataFrame, path: str, column: str, within: Sequence[st
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(n, F.col(column), *[F.col(c) for c in within])
-    (
-        ranged.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        .mode("errorifexists")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    ranged.write.mode("errorifexists").partitionBy(column).parquet(path)
     return path

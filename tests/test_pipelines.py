@@ -25,37 +25,31 @@ def _customers(spark, rows):
 
 
 def test_scd2_moves(spark):
-    # Made-up customers: 1 moves once, 2 moves once and re-sends an unchanged row,
-    # 3 has two rows at one time (the greater trimmed city wins).
-    d = dt.date(2024, 1, 1)
+    # Made-up customers: 71 changes twice and once re-sends its city with other
+    # spacing, 72 never changes, 73 has two rows at one time (the greater city wins).
+    D = dt.date
+    since = D(2022, 6, 30)
+
+    def row(key, city, day):
+        return (key, f"Customer {key}", None, city, "trade", since, T(day.year, day.month, day.day))
+
+    days = [D(2022, 7, 4), D(2022, 9, 9), D(2023, 1, 20), D(2023, 11, 2)]
     feed = _customers(spark, [
-        (1, "Ravi", None, "Hyderabad", "retail", d, T(2024, 1, 1)),
-        (2, "Sita", None, " Delhi", "retail", d, T(2024, 1, 1)),
-        (1, "Ravi", None, "Bangalore", "retail", d, T(2025, 3, 1)),
-        (2, "Sita", None, "Andhra Pradesh", "retail", d, T(2025, 4, 1)),
-        (2, "Sita", None, "Andhra Pradesh ", "retail", d, T(2025, 5, 1)),
-        (3, "Kiran", None, "Agra", None, d, T(2025, 6, 1)),
-        (3, "Kiran", None, "Pune", None, d, T(2025, 6, 1)),
+        row(71, "Oslo", days[0]), row(71, "Oslo ", days[1]), row(71, "Turin", days[2]), row(71, "Oslo", days[3]),
+        row(72, "Quito", days[1]), row(73, "Lagos", days[2]), row(73, "Malmo", days[2]),
     ])
     dim = warehouse.customer_scd2(feed)
-    got = sorted(
-        (r.surrogate_key, r.customer_id, r.city, r.start_date, r.end_date, r.is_current) for r in dim.collect()
-    )
-    D = dt.date
-    assert got == [
-        (1, 1, "Hyderabad", D(2024, 1, 1), D(2025, 3, 1), 0),
-        (2, 2, "Delhi", D(2024, 1, 1), D(2025, 4, 1), 0),
-        (3, 1, "Bangalore", D(2025, 3, 1), None, 1),
-        (4, 2, "Andhra Pradesh", D(2025, 4, 1), None, 1),
-        (5, 3, "Pune", D(2025, 6, 1), None, 1),
-    ]
+    got = sorted((r.customer_id, r.start_date, r.end_date, r.city, r.is_current) for r in dim.where("customer_id <> 72").collect() if r.end_date)
+    assert got == [(71, days[0], days[2], "Oslo", 0), (71, days[2], days[3], "Turin", 0)]
+    current = {r.customer_id: (r.city, r.start_date) for r in dim.where("is_current = 1").collect()}
+    assert current == {71: ("Oslo", days[3]), 72: ("Quito", days[1]), 73: ("Malmo", days[2])}
+    assert sorted(r.surrogate_key for r in dim.collect()) == [1, 2, 3, 4, 5]
     again = warehouse.customer_scd2(feed, dim)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, dim.collect()))
-    later = _customers(spark, [(1, "Ravi", None, "Chennai", "retail", d, T(2025, 7, 1))])
-    moved = warehouse.customer_scd2(later, dim)
-    rows = {(r.customer_id, r.city): r for r in moved.collect()}
-    assert rows[(1, "Bangalore")].is_current == 0 and rows[(1, "Bangalore")].end_date == D(2025, 7, 1)
-    assert rows[(1, "Chennai")].surrogate_key == 6 and rows[(1, "Chennai")].is_current == 1
+    assert sorted(map(str, again.collect())) == sorted(map(str, dim.collect()))
+    moved = warehouse.customer_scd2(_customers(spark, [row(72, "Perth", D(2024, 2, 2))]), dim)
+    rows = {r.city: r for r in moved.where("customer_id = 72").collect()}
+    assert (rows["Quito"].is_current, rows["Quito"].end_date) == (0, D(2024, 2, 2))
+    assert (rows["Perth"].is_current, rows["Perth"].surrogate_key) == (1, 6)
 
 
 def test_scd2_properties_on_feed(spark, sf001):

@@ -1,134 +1,59 @@
-"""Small worked examples with answers computed by hand: deliveries, rides,
-viewing history and teams, run through the same jobs as the landed tables."""
+"""Small cases with answers worked out by hand. All rows are made up for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from sparkmart.plans import logistics, staff
-
-D = dt.date
-
-
-def _rows(df, *cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
-
-
-def test_delivery_reports(spark):
-    deliveries = spark.createDataFrame(
-        [
-            (1, "D1", D(2026, 3, 1), 30), (2, "D2", D(2026, 3, 1), 45), (3, "D1", D(2026, 3, 2), 25),
-            (4, "D3", D(2026, 3, 2), 50), (5, "D2", D(2026, 3, 3), 40), (6, "D1", D(2026, 3, 3), 35),
-            (6, "D1", D(2026, 3, 3), 35),
-        ],
-        "delivery_id long, driver_id string, delivery_date date, delivery_time_minutes long",
-    )
-    assert _rows(logistics.delivery_driver_stats(deliveries), "driver_id", "deliveries", "avg_minutes") == [
-        ("D1", 3, 30.0), ("D2", 2, 42.5), ("D3", 1, 50.0),
-    ]
-    assert [r[2] for r in _rows(logistics.delivery_daily_mean(deliveries), "delivery_date", "deliveries", "avg_minutes")] == [
-        37.5, 37.5, 37.5,
-    ]
-    assert _rows(logistics.fastest_driver(deliveries), "driver_id", "avg_minutes") == [("D1", 30.0)]
-    assert _rows(logistics.busy_drivers(deliveries), "driver_id", "deliveries") == [("D1", 3)]
-
-
-def test_ride_reports(spark):
-    at = dt.datetime(2026, 3, 1)
-    rides = spark.createDataFrame(
-        [
-            (1, "D1", "Hyderabad", 250, at), (2, "D2", "Chennai", 300, at), (3, "D1", "Hyderabad", 200, at),
-            (4, "D3", "Bangalore", 450, at), (5, "D2", "Chennai", 350, at), (6, "D1", "Hyderabad", 400, at),
-            (7, "D3", "Bangalore", 500, at),
-        ],
-        "ride_id long, driver_id string, city string, ride_fare long, ride_at timestamp_ntz",
-    )
-    assert _rows(logistics.ride_driver_revenue(rides), "driver_id", "revenue") == [
-        ("D1", 850), ("D2", 650), ("D3", 950),
-    ]
-    assert _rows(logistics.top_ride_city(rides), "city", "rides") == [("hyderabad", 3)]
-    fares = dict(_rows(logistics.city_mean_fare(rides), "city", "avg_fare"))
-    assert fares == {"bangalore": 475.0, "chennai": 325.0, "hyderabad": 283.33}
-
-
-def test_viewing_reports(spark):
-    history = spark.createDataFrame(
-        [
-            (1, "Avengers", 120, D(2026, 3, 1)), (1, "Batman", 90, D(2026, 3, 2)),
-            (2, "Avengers", 110, D(2026, 3, 1)), (2, "Spiderman", 130, D(2026, 3, 2)),
-            (3, "Batman", 100, D(2026, 3, 3)), (3, "Avengers", 140, D(2026, 3, 4)),
-        ],
-        "user_id long, title string, watch_minutes long, watch_date date",
-    )
-    totals = _rows(logistics.heavy_watch_users(history, more_than=0), "user_id", "minutes")
-    assert totals == [(1, 210), (2, 240), (3, 240)]
-    daily = {}
-    for user, day, minutes, _ in _rows(logistics.watch_minutes_per_user_day(history), "user_id", "watch_date", "minutes", "sessions"):
-        daily[day] = daily.get(day, 0) + minutes
-    assert [daily[d] for d in sorted(daily)] == [230, 220, 100, 140]
-    assert _rows(logistics.most_watched_title(history), "title", "views") == [("avengers", 3)]
-    assert _rows(logistics.heavy_watch_users(history), "user_id", "minutes") == [(1, 210), (2, 240), (3, 240)]
-    assert _rows(logistics.top_title_per_user(history), "user_id", "title") == [
-        (1, "avengers"), (2, "spiderman"), (3, "avengers"),
-    ]
-
-
-def test_team_reports(spark):
-    names = ["Ravi", "Suresh", "Priya", "Kiran", "Anita", "Rahul", "Meena", "Arjun", "Divya", "Vijay"]
-    teams = ["DE", "DE", "DS", "DE", "AN", "DS", "DE", "AN", "DE", "DS"]
-    people = spark.createDataFrame(
-        [(i + 1, n, t) for i, (n, t) in enumerate(zip(names, teams))], "emp_id long, name string, team string"
-    )
-    assert _rows(staff.highest_id_per_team(people), "team", "max_emp_id", "members") == [
-        ("AN", 8, 2), ("DE", 9, 5), ("DS", 10, 3),
-    ]
-    assert _rows(staff.team_size_extremes(people), "team", "kind", "members") == [
-        ("AN", "smallest", 2), ("DE", "largest", 5),
-    ]
-    assert [r[0] for r in _rows(staff.largest_team_members(people), "emp_id")] == [1, 2, 4, 7, 9]
-
-
-def test_salary_windows(spark):
-    rows = [
-        (1, "Ravi", "IT", 80000), (2, "Priya", "IT", 75000), (3, "Arun", "HR", 60000), (4, "Meena", "HR", 60000),
-        (5, "Kiran", "Sales", 50000), (6, "Anjali", "Sales", 70000), (7, "Suresh", "Finance", 90000),
-        (8, "Divya", "Finance", 85000), (9, "Rahul", "IT", 80000),
-    ]
-    people = spark.createDataFrame(rows, "emp_id long, name string, department string, salary long")
-    ranks = {r.emp_id: (r.row_num, r.salary_rank, r.salary_dense_rank) for r in staff.salary_ranks_global(people).collect()}
-    assert [ranks[i] for i in (7, 8, 1, 9, 2, 6, 3, 4, 5)] == [
-        (1, 1, 1), (2, 2, 2), (3, 3, 3), (4, 3, 3), (5, 5, 4), (6, 6, 5), (7, 7, 6), (8, 7, 6), (9, 9, 7),
-    ]
-    tiles = {r.emp_id: r.tile for r in staff.salary_quartile_tiles(people).collect()}
-    assert [tiles[i] for i in (7, 8, 1, 9, 2, 6, 3, 4, 5)] == [1, 1, 1, 2, 2, 3, 3, 4, 4]
-    top = _rows(staff.top_earners_above_dept_avg(people), "emp_id", "department", "dept_avg")
-    assert top == [(1, "it", 78333.33), (6, "sales", 60000.0), (7, "finance", 87500.0), (9, "it", 78333.33)]
-    low = _rows(staff.lowest_paid_per_department(people), "department", "emp_id")
-    assert low == [("finance", 8), ("hr", 3), ("hr", 4), ("it", 2), ("sales", 5)]
-
-
-def test_sales_running_totals_growth_and_means(spark):
-    from pyspark.sql import functions as F
-
-    from sparkmart.operators.relational import above_global_mean
-    from sparkmart.operators.scan import sequence_scan
-
-    sales = spark.createDataFrame(
-        [
-            (1, 1, 5000, D(2024, 1, 1)), (2, 1, 7000, D(2024, 1, 10)), (3, 2, 4000, D(2024, 1, 15)),
-            (4, 5, 3000, D(2024, 2, 1)), (5, 6, 6000, D(2024, 2, 10)), (6, 6, 2000, D(2024, 2, 15)),
-            (7, 3, 3500, D(2024, 3, 1)),
-        ],
-        "sale_id long, emp_id long, sale_amount long, sale_date date",
-    )
-    scanned = sequence_scan(sales, ["emp_id"], ["sale_date", "sale_id"], running="sale_amount", lag_of="sale_amount")
-    growth = F.round(F.try_divide((F.col("sale_amount") - F.col("lag1")) * 100.0, F.col("lag1")), 2)
-    got = _rows(scanned.where(F.col("emp_id").isin(1, 6)).select("emp_id", "sale_id", "running", growth.alias("g")),
-                "emp_id", "sale_id", "running", "g")
-    assert got == [(1, 1, 5000, None), (1, 2, 12000, 40.0), (6, 5, 6000, None), (6, 6, 8000, -66.67)]
-    above, _, _ = above_global_mean(sales, "sale_amount")
-    assert [r[0] for r in _rows(above, "sale_id")] == [1, 2, 5]
-    totals = sales.groupBy("emp_id").agg(F.sum("sale_amount").alias("total"))
-    rich, s, n = above_global_mean(totals, "total")
-    assert [r[0] for r in _rows(rich, "emp_id")] == [1, 6]
-    assert totals.select((s / n).alias("mean")).first()["mean"] == 6100
+import pytest
+from pyspark.sql import functions as F
+
+from sparkmart.functions import mean_half_up, ratio_half_up
+from sparkmart.plans import logistics, quality, staff
+
+DAY = dt.date(2021, 8, 16)
+
+
+@pytest.mark.parametrize(
+    ("num", "den", "expected"),
+    [("70968", "866.15", "81.93"), ("1", "8", "0.13"), ("-1", "8", "-0.13"), ("0.00499995", "1", "0.00"), ("5", "0", None), (None, "2", None), ("0", "-3", "0.00")],
+)
+def test_ratios_are_rounded_once(spark, num, den, expected):
+    ratio = ratio_half_up(F.lit(num).cast("decimal(20,9)"), F.lit(den).cast("decimal(20,2)"))
+    found = spark.range(1).select(ratio.cast("string").alias("r")).first().r
+    assert found == expected
+
+
+def test_mean_just_under_a_half_cent_goes_down(spark):
+    # A million rows of 0.00 and some of 0.01 whose mean is 0.004999995.
+    values = spark.range(1_000_001).select(F.when(F.col("id") < 500_000, 0.01).otherwise(0.0).alias("v"))
+    assert values.select(mean_half_up("v").alias("m")).first().m == 0.0
+
+
+def test_driver_with_the_lowest_mean_by_a_hair(spark):
+    rows = [(k, "slow", DAY, int(k == 0)) for k in range(2001)] + [(5000 + k, "fast", DAY, int(k == 0)) for k in range(2002)]
+    rows.append((9999, "late", DAY, 90))
+    deliveries = spark.createDataFrame(rows, "delivery_id long, driver_id string, delivery_date date, delivery_time_minutes long")
+    assert [r.driver_id.lower() for r in logistics.fastest_driver(deliveries).collect()] == ["fast"]
+
+
+def test_column_without_values_is_described(spark):
+    table = spark.createDataFrame([(4.0, None), (8.0, None), (None, None)], "a double, b double")
+    found = {r.column_name: r for r in quality.describe_numeric(table, ["a", "b"]).collect()}
+    assert (found["a"]["count"], found["a"].mean, found["a"].p50) == (2, 6.0, 6.0)
+    assert (found["b"]["count"], found["b"].mean, found["b"].p50) == (0, None, None)
+
+
+def test_rides_of_one_city_under_several_spellings(spark):
+    now = dt.datetime(2021, 8, 16, 7)
+    rides = [(k, f"R{k % 2}", city, 11 * k, now) for k, city in enumerate([" porto", "Porto", "PORTO ", "Graz", "graz", None], 1)]
+    rides = spark.createDataFrame([*rides, rides[0]], "ride_id long, driver_id string, city string, ride_fare long, ride_at timestamp_ntz")
+    assert [(r.city, r.rides) for r in logistics.top_ride_city(rides).collect()] == [("porto", 3)]
+    assert {r.city: r.avg_fare for r in logistics.city_mean_fare(rides).collect() if r.city} == {"porto": 22.0, "graz": 49.5}
+
+
+def test_equal_salaries_share_a_rank(spark):
+    salaries = {31: 410, 32: 520, 33: 520, 34: 300, 35: 610}
+    people = spark.createDataFrame([(k, f"P{k}", "ops" if k % 2 else "lab", v) for k, v in salaries.items()], "emp_id long, name string, department string, salary long")
+    ranks = {r.emp_id: (r.salary_rank, r.salary_dense_rank) for r in staff.salary_ranks_global(people).collect()}
+    assert ranks == {35: (1, 1), 32: (2, 2), 33: (2, 2), 31: (4, 3), 34: (5, 4)}
+    assert {r.emp_id for r in staff.lowest_paid_per_department(people).collect()} == {31, 34}
