@@ -44,7 +44,6 @@ SKETCH = ("s0", "s1", "s2", "s3")
 FILTER_BITS = 1 << 25
 
 
-
 def frequent_shingles(df: DataFrame, text: str, n: int) -> bytes:
     """One byte per counter: 0 where shingles are rare, else the order of
     magnitude of their count.
@@ -236,6 +235,8 @@ class SimilarTexts:
     def _shared(self) -> DataFrame:
         """Index entries (key, row, size, sketch) whose key several sets have."""
         copies = self.signed.join(self.sets, "digest").where("row <> node").select("row")
+        # Stored, so that Spark knows its size before it decides to shuffle the keys.
+        copies = stored(copies, "jaccard-copies")
         index = self.signed.where("size > 0").join(copies, "row", "left_anti").select("row", F.explode("keys").alias("key"))
         keys = index.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
         shared = index.select("row", "key").join(keys.select("key"), "key")
