@@ -39,6 +39,7 @@ ORDER_VERSION_ORDER = (
     "quantity",
     "price",
     "currency",
+    "created_at",
 )
 
 

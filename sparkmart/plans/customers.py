@@ -134,6 +134,31 @@ def run_best_product_per_category(spark: SparkSession, data_dir: str) -> DataFra
     return best_product_per_category(_t(spark, data_dir, "order_feed"), _t(spark, data_dir, "products"))
 
 
+# One @ with text before it and, after it, two or more parts separated by dots.
+EMAIL_PATTERN = r"^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+$"
+
+
+def customer_email_quality(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Customers whose latest email, from either table, is missing or malformed.
+
+    One aggregate per customer takes the latest email and tells whether the
+    customer is known, so updates of unknown customers need no join."""
+    email = F.nullif(trimmed("email"), F.lit(""))
+    known = customers.select("customer_id", F.col("updated_at").alias("at"), email.alias("email"), F.lit(True).alias("known"))
+    typed = updates.select(
+        "customer_id", F.col("submitted_at").cast("timestamp_ntz").alias("at"), email.alias("email"), F.lit(False).alias("known")
+    )
+    rows = known.unionByName(typed).where(F.col("customer_id").isNotNull())
+    last = rows.groupBy("customer_id").agg(F.max(F.struct("at", "email")).alias("last"), F.max("known").alias("known"))
+    last = last.where("known").select("customer_id", F.col("last.email").alias("email"), F.col("last.at").alias("email_at"))
+    problem = F.when(F.col("email").isNull(), "missing").when(~F.col("email").rlike(EMAIL_PATTERN), "malformed")
+    return last.withColumn("problem", problem).where(F.col("problem").isNotNull())
+
+
+def run_customer_email_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_email_quality(_t(spark, data_dir, "customer_feed"), _t(spark, data_dir, "contact_updates"))
+
+
 # ------------------------------------------------------------- currency ---
 
 
@@ -305,3 +330,19 @@ SELECT ou.d AS order_date, count(*) AS orders, round(sum(gross), 2) AS gross_usd
        count(*) FILTER (WHERE has_payment IS NULL) AS unpaid_orders
 FROM ou LEFT JOIN pu USING (order_id) GROUP BY 1
 """
+
+CUSTOMER_EMAIL_QUALITY_SQL = f"""
+WITH e AS (
+    SELECT customer_id, email, updated_at AS email_at FROM customer_feed
+    UNION ALL
+    SELECT customer_id, email, submitted_at FROM contact_updates
+    WHERE customer_id IN (SELECT customer_id FROM customer_feed)
+),
+l AS (
+    SELECT customer_id, nullif(trim(email, {WS_SQL}), '') AS email, email_at FROM e WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY email_at DESC NULLS LAST, nullif(trim(email, {WS_SQL}), '') DESC NULLS LAST) = 1
+)
+SELECT *, CASE WHEN email IS NULL THEN 'missing' ELSE 'malformed' END AS problem FROM l
+WHERE email IS NULL OR NOT regexp_full_match(email, '[^\\s@]+@[^\\s@.]+(\\.[^\\s@.]+)+')
+"""

@@ -19,7 +19,9 @@ from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL
 from sparkmart.session import new_run_dir
 from sparkmart.sources import load, schema_of
 from sparkmart.sources.lake import (
+    KeyRanges,
     inventory,
+    key_ranges,
     read_csv,
     read_layer,
     write_clustered,
@@ -119,12 +121,7 @@ def medallion_job(
 
 
 def run_lake_medallion_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the lake job twice into one fresh root: the rerun overwrites each
-    layer with the same content."""
-    root = new_run_dir(spark, "lake_medallion")
-    feed = load(spark, data_dir, "order_feed")
-    medallion_job(spark, feed, root)
-    return medallion_job(spark, feed, root)
+    return medallion_job(spark, load(spark, data_dir, "order_feed"), new_run_dir(spark, "lake_medallion"))
 
 
 def run_lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,33 +133,23 @@ def run_lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- layouts ---
 
 
-def lookup(spark: SparkSession, path: str, key: str, keys: DataFrame, max_literal_keys: int = 1_000) -> DataFrame:
+def lookup(spark: SparkSession, path: str, key: str, keys: DataFrame, ranges: KeyRanges) -> DataFrame:
     """Rows of the clustered copy at `path` whose `key` is in `keys`.
 
-    A key set of checked, bounded size becomes a disjunction of IN lists of
-    at most 10 sorted values each: Spark pushes such short lists to Parquet
-    as exact set filters (a longer list would be pushed as one min..max
-    range), so every row group whose key range holds none of the keys is
-    skipped. A larger key set is answered by a semi-join (never collected).
-    """
-    table = spark.read.parquet(path)
-    if keys.count() > max_literal_keys:
-        return table.join(keys.select(key).distinct(), key, "left_semi")
-    values = sorted({r[0] for r in keys.collect() if r[0] is not None})
-    if not values:
-        return table.limit(0)
-    chunks = [values[i:i + 10] for i in range(0, len(values), 10)]
-    condition = F.col(key).isin(chunks[0])
-    for chunk in chunks[1:]:
-        condition = condition | F.col(key).isin(chunk)
-    return table.where(condition)
+    The keys' ranges select the folders to read; there are never more than
+    the copy has. A semi-join then picks the rows."""
+    wanted = keys.select(key).where(F.col(key).between(ranges.low, ranges.high)).distinct()
+    folders = sorted(r[0] for r in wanted.select(ranges.number(key)).distinct().collect())
+    near = spark.read.parquet(path).where(F.col("key_range").isin(folders))
+    return near.join(wanted, key, "left_semi").drop("key_range")
 
 
 def order_point_lookup(
-    spark: SparkSession, feed: DataFrame, root: str, keys: DataFrame, files: int | None = None
+    spark: SparkSession, feed: DataFrame, root: str, keys: DataFrame, folders: int | None = None
 ) -> DataFrame:
-    path = write_clustered(feed, f"{root.rstrip('/')}/order_feed_by_id", "order_id", files)
-    return lookup(spark, path, "order_id", keys)
+    ranges = key_ranges(feed, "order_id", folders)
+    path = write_clustered(feed, f"{root.rstrip('/')}/order_feed_by_id", "order_id", ranges)
+    return lookup(spark, path, "order_id", keys, ranges)
 
 
 def run_order_point_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from sparkmart.functions.dates import ntz
 from sparkmart.sources.tables import ddl
 
 from sparkmart.functions import line_amount, trimmed
-from sparkmart.operators.changes import merge_newer
+from sparkmart.operators.changes import merge_newer, upsert
 from sparkmart.operators.dedup import current_orders, latest, version_order
 from sparkmart.sources import load
 from sparkmart.sources.state import commit_state, read_state, read_version, seed_state, write_version
@@ -68,6 +68,20 @@ def to_fact(changes: DataFrame) -> DataFrame:
     )
 
 
+def reload_changes(spark: SparkSession, fact: DataFrame, source: DataFrame, mark: dt.datetime, root: str) -> DataFrame:
+    """Carry the source rows changed after `mark` into the fact, soft deletes
+    included. `source` has one row per order.
+
+    The extract is staged, then replaces its fact rows by order_id. Returns
+    the written fact with `extracted` (this load carried the order) and
+    `reported` (reports show it: it isn't deleted). No order leaves the fact."""
+    changed = to_fact(source.where(F.col("updated_at") > ntz(mark)))
+    staged = spark.read.parquet(write_version(changed, root, "staging", 2))
+    merged = upsert(fact.withColumn("extracted", F.lit(False)), staged.withColumn("extracted", F.lit(True)), ["order_id"])
+    written = spark.read.parquet(write_version(merged, root, "fact", 2))
+    return written.withColumn("reported", F.col("is_deleted") == 0)
+
+
 def batch_checks(staged: DataFrame, key: str = "order_id", ts: str = "updated_at") -> dict:
     """Row count, NULL keys, surplus duplicate keys and the newest change
     time of a staged batch, in one job."""

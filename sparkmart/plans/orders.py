@@ -550,7 +550,8 @@ latest_versions AS (
             PARTITION BY order_id
             ORDER BY updated_at DESC NULLS LAST, ingested_at DESC NULLS LAST, order_status DESC NULLS LAST,
                      is_deleted DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST,
-                     quantity DESC NULLS LAST, price DESC NULLS LAST, currency DESC NULLS LAST
+                     quantity DESC NULLS LAST, price DESC NULLS LAST, currency DESC NULLS LAST,
+                     created_at DESC NULLS LAST
         ) AS rn
         FROM order_feed WHERE order_id IS NOT NULL
     ) WHERE rn = 1

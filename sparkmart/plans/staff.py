@@ -293,6 +293,44 @@ def run_department_sales_ranking(spark: SparkSession, data_dir: str) -> DataFram
 
 
 
+def staff_above_location_avg(staff: DataFrame, departments: DataFrame, location: str = "Varnholt") -> DataFrame:
+    """Staff anywhere who earn more than the mean salary at one location.
+
+    A semi-join finds the staff of the location, so a department listed
+    twice doesn't count its staff twice."""
+    there = departments.where(F.col("location") == location).select(norm_key("dept_name").alias("department"))
+    local = with_department_key(staff).join(there, "department", "left_semi")
+    mean = local.agg(F.sum("salary").alias("s"), F.count("salary").alias("n"))
+    total, n = mean.select("s").scalar(), mean.select("n").scalar()
+    above = staff.where(F.col("salary") * n > total)
+    return above.select("emp_id", "name", "salary", ratio_half_up(total, n).cast("double").alias("location_avg"))
+
+
+def run_staff_above_location_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff_above_location_avg(_t(spark, data_dir, "staff"), _t(spark, data_dir, "departments"))
+
+
+def staff_of_qualifying_departments(
+    staff: DataFrame, total_above: int = 100_000, minimum_above: int = 45_000, staff_above: int = 1
+) -> DataFrame:
+    """Staff of departments that pass a test on their salary total, lowest
+    salary or headcount, with the result of each test."""
+    rows = with_department_key(staff).where(F.col("department").isNotNull())
+    tests = rows.groupBy("department").agg(
+        F.coalesce(F.sum("salary") > total_above, F.lit(False)).alias("high_total"),
+        F.coalesce(F.min("salary") > minimum_above, F.lit(False)).alias("high_minimum"),
+        (F.count(F.lit(1)) > staff_above).alias("several_staff"),
+    )
+    passed = tests.where("high_total OR high_minimum OR several_staff")
+    return rows.join(passed, "department").select(
+        "emp_id", "name", "department", "salary", "high_total", "high_minimum", "several_staff"
+    )
+
+
+def run_staff_of_qualifying_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff_of_qualifying_departments(_t(spark, data_dir, "staff"))
+
+
 # ------------------------------------------------------ reference SQL ---
 # DuckDB statements of what the reports return.
 
@@ -410,3 +448,18 @@ SELECT department, emp_id, CAST(rep_total AS DOUBLE) AS rep_total,
        CAST(sum(rep_total) OVER (PARTITION BY department) AS DOUBLE) AS dept_total
 FROM j
 """
+
+STAFF_ABOVE_LOCATION_AVG_SQL = f"""
+WITH m AS (
+    SELECT avg(salary) AS mean FROM staff
+    WHERE {DEPT_KEY_SQL} IN (SELECT {NAME_KEY_SQL} FROM departments WHERE location = 'Varnholt')
+)
+SELECT emp_id, name, salary, round(mean, 2) AS location_avg FROM staff, m WHERE salary > mean
+"""
+
+STAFF_OF_QUALIFYING_DEPARTMENTS_SQL = f"""
+SELECT emp_id, name, {DEPT_KEY_SQL} AS department, salary, coalesce(sum(salary) OVER w > 100000, false) AS high_total,
+       coalesce(min(salary) OVER w > 45000, false) AS high_minimum, count(*) OVER w > 1 AS several_staff
+FROM staff WHERE department IS NOT NULL WINDOW w AS (PARTITION BY {DEPT_KEY_SQL})
+QUALIFY high_total OR high_minimum OR several_staff
+"""

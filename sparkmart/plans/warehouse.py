@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.dates import ntz
 from sparkmart.functions import line_amount, money_to_double, norm_key, sum_money, trimmed
-from sparkmart.operators.dedup import current_orders
+from sparkmart.operators.dedup import current_orders, latest
 from sparkmart.operators.dimensions import assign_keys, current_versions, resolve_ties, scd1_apply, scd2_apply
-from sparkmart.plans.loads import extract_changes
+from sparkmart.plans.loads import COMPACT_EVERY, extract_changes
 from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL
 from sparkmart.session import new_run_dir
 from sparkmart.sources import load
@@ -111,6 +111,31 @@ def run_fact_customer_key_lookup(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def customer_dimension_point_in_time(feed: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each current order with the customer version valid on its creation
+    date beside the current one. Versions hold over [start_date, end_date),
+    so an order meets at most one; orders without a version are kept."""
+    orders = current_orders(feed).select("order_id", "customer_id", "created_at")
+    then = dim.where("end_date IS NULL OR end_date > start_date").select(
+        F.col("customer_id").alias("__id"), "start_date", "end_date",
+        F.col("surrogate_key").alias("key_at_creation"), F.col("city").alias("city_at_creation"),
+    )
+    now = current_versions(dim).select(
+        "customer_id", F.col("surrogate_key").alias("current_key"), F.col("city").alias("current_city")
+    )
+    day = F.to_date("created_at")
+    valid = (F.col("start_date") <= day) & (F.col("end_date").isNull() | (day < F.col("end_date")))
+    linked = orders.join(then, (F.col("customer_id") == F.col("__id")) & valid, "left").join(now, "customer_id", "left")
+    return linked.select(
+        "order_id", "customer_id", "created_at", "key_at_creation", "city_at_creation", "current_key", "current_city"
+    )
+
+
+def run_customer_dimension_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim = run_customer_scd2_history(spark, data_dir)
+    return customer_dimension_point_in_time(load(spark, data_dir, "order_feed"), dim)
+
+
 # ---------------------------------------------------------------- star ---
 
 
@@ -183,49 +208,53 @@ def warehouse_run(
     """One warehouse load; returns completed revenue by city of the linked
     customer version.
 
-    Orders after the stored mark are staged once; the customer dimension
-    takes the type-2 changes (new versions keyed after the current maximum)
-    and is written as a new version; staged orders link to the current
-    surrogate key and are appended to the sales fact with the load date;
-    the mark advances only after the facts are written.
+    Orders after the stored mark are staged; the customer dimension takes the
+    type-2 changes (new versions keyed after the current maximum). Every
+    staged order replaces its fact by one that links to the customer's
+    current version, or by none if it is deleted or has no known customer.
+    All folders of a run are new and count only once the state names them, so
+    a run that stopped midway can be repeated.
     """
     pipeline = "warehouse_customers_orders"
-    state = seed_state(spark, root, pipeline, initial_mark, dt.datetime.combine(load_date, dt.time()))
+    loaded_at = dt.datetime.combine(load_date, dt.time())
+    state = seed_state(spark, root, pipeline, initial_mark, loaded_at)
     run_id = int(state["run_id"]) + 1
-    staging = f"{root.rstrip('/')}/staging/run={run_id:08d}"
-    extract_changes(feed, state["last_run_time"]).write.mode("errorifexists").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.parquet(write_version(extract_changes(feed, state["last_run_time"]), root, "staging", run_id))
 
-    dim_path = f"{root.rstrip('/')}/dim_customers"
     old_dim = spark.read.parquet(state["table_path"]) if state["table_path"] else None
-    dim = customer_scd2(customers, old_dim)
-    dim_version = write_version(dim, dim_path, "versions", run_id)
+    dim_version = write_version(customer_scd2(customers, old_dim), root, "dim_customers", run_id)
     dim = spark.read.parquet(dim_version)
 
-    live = staged.where(F.coalesce(F.col("is_deleted"), F.lit(0)) != 1)
-    facts = link_current_customer(live, dim).select(
-        "order_id", "customer_key",
+    keys = current_versions(dim).select("customer_id", F.col("surrogate_key").alias("__key"))
+    live = F.coalesce(F.col("is_deleted"), F.lit(0)) != 1
+    changed = staged.join(keys, "customer_id", "left").select(
+        "order_id", F.when(live, F.col("__key")).alias("customer_key"),
         line_amount("quantity", "price").alias("order_amount"),
         trimmed("order_status").alias("order_status"),
-        F.lit(load_date).alias("sale_date"),
+        F.lit(load_date).alias("sale_date"), F.lit(run_id).cast("bigint").alias("run_id"),
     )
-    fact_path = f"{root.rstrip('/')}/fact_sales"
-    facts.write.mode("append").parquet(fact_path)
+    deltas = [*(state["delta_paths"] or []), write_version(changed, root, "fact_sales", run_id)]
+    if len(deltas) > COMPACT_EVERY:
+        deltas = [write_version(warehouse_facts(spark, deltas), root, "fact_sales", run_id)]
 
-    new_mark = staged.agg(F.max("updated_at")).first()[0] or state["last_run_time"]
-    new_mark = max(new_mark, state["last_run_time"])
-    loaded_at = dt.datetime.combine(load_date, dt.time())
-    commit_state(spark, root, pipeline, run_id, new_mark, dim_version, staged.count(), loaded_at)
+    rows, newest = staged.agg(F.count(F.lit(1)), F.max("updated_at")).first()
+    mark = max(newest or state["last_run_time"], state["last_run_time"])
+    commit_state(spark, root, pipeline, run_id, mark, dim_version, rows, loaded_at, deltas)
 
-    written = spark.read.parquet(fact_path).where(F.lower(F.col("order_status")) == "completed")
-    cities = current_versions(dim).select(F.col("surrogate_key").alias("customer_key"), norm_key("city").alias("city"))
-    report = written.join(cities, "customer_key", "inner")
-    return report.groupBy("city").agg(
+    done = warehouse_facts(spark, deltas).where(F.lower(F.col("order_status")) == "completed")
+    cities = dim.select(F.col("surrogate_key").alias("customer_key"), norm_key("city").alias("city"))
+    return done.join(cities, "customer_key").groupBy("city").agg(
         money_to_double(sum_money("order_amount")).alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
     )
 
 
+def warehouse_facts(spark: SparkSession, deltas: list[str]) -> DataFrame:
+    """The current fact of every order: its newest run's, if that gave one."""
+    newest = latest(spark.read.parquet(*deltas), ["order_id"], [F.col("run_id").desc()])
+    return newest.where(F.col("customer_key").isNotNull())
+
+
 def run_warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "warehouse")
     return warehouse_run(spark, load(spark, data_dir, "customer_feed"), load(spark, data_dir, "order_feed"), root)
@@ -312,3 +341,13 @@ SELECT p.category, strftime(c.created_at, '%Y-%m') AS month, count(*) AS orders,
        CAST(sum(c.revenue) AS DOUBLE) AS revenue
 FROM done c JOIN products p ON c.product_id = p.product_id GROUP BY 1, 2
 """
+
+CUSTOMER_DIMENSION_POINT_IN_TIME_SQL = f"""
+WITH {SCD2_SQL}, {CURRENT_ORDERS_SQL}
+SELECT c.order_id, c.customer_id, c.created_at, t.surrogate_key AS key_at_creation, t.city AS city_at_creation,
+       n.surrogate_key AS current_key, n.city AS current_city
+FROM cur c
+LEFT JOIN dim t ON c.customer_id = t.customer_id AND t.start_date <= CAST(c.created_at AS DATE)
+    AND (t.end_date IS NULL OR CAST(c.created_at AS DATE) < t.end_date)
+LEFT JOIN dim n ON c.customer_id = n.customer_id AND n.is_current = 1
+"""

@@ -9,8 +9,9 @@ that the job itself created; nothing outside that root is touched.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,26 +112,30 @@ def inventory(spark: SparkSession, root: str, layers: Sequence[str] = LAYERS) ->
     )
 
 
-def write_clustered(
-    df: DataFrame, path: str, key: str, files: int | None = None, max_records_per_file: int = 5_000_000
-) -> str:
-    """Write `df` range-partitioned and sorted by `key`: equal keys are stored
-    together and each file covers a narrow key range, so Parquet min/max
-    statistics let a lookup skip every file that cannot hold its keys.
+class KeyRanges(NamedTuple):
+    """Whole-number keys from `low` to `high`, cut into ranges of `width`."""
 
-    `files` defaults to spark.sql.shuffle.partitions writer tasks; a task's
-    output is split into files of at most `max_records_per_file` rows, so
-    file size stays bounded however large the table grows.
-    """
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (
-        df.repartitionByRange(n, F.col(key))
-        .sortWithinPartitions(key)
-        .write.option("maxRecordsPerFile", max_records_per_file)
-        .mode("errorifexists")
-        .parquet(path)
-    )
-    return path
+    low: int
+    high: int
+    width: int
+
+    def number(self, key: str) -> Column:
+        """The range that a key lies in."""
+        return F.call_function("div", F.col(key) - F.lit(self.low), F.lit(self.width))
+
+
+def key_ranges(df: DataFrame, key: str, ranges: int | None = None) -> KeyRanges:
+    """Cut the keys of `df` into `ranges` equal ranges, by default as many as
+    spark.sql.shuffle.partitions."""
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    return KeyRanges(low, high, (high - low) // n + 1) if low is not None else KeyRanges(0, 0, 1)
+
+
+def write_clustered(df: DataFrame, path: str, key: str, ranges: KeyRanges) -> str:
+    """Write `df` in one folder per key range, sorted by `key`, so that a
+    lookup opens only the folders whose range can hold its keys."""
+    return write_partitioned(df.withColumn("key_range", ranges.number(key)), path, "key_range", within=[key])
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, within: Sequence[str] = ()) -> str:
@@ -139,11 +144,10 @@ def write_partitioned(df: DataFrame, path: str, column: str, within: Sequence[st
     Rows are range-partitioned on (column, *within) over
     spark.sql.shuffle.partitions writer tasks: each task covers a narrow run
     of values, so it writes few files, and a very large value is split over
-    several tasks instead of landing in one. The folder is new, so task
-    output is committed straight into it (file output committer v2): a
-    failed job leaves only an unreferenced folder behind.
+    several tasks instead of landing in one. Files are sorted the same way.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, F.col(column), *[F.col(c) for c in within])
+    order = [F.col(c) for c in (column, *within)]
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged.write.mode("errorifexists").partitionBy(column).parquet(path)
     return path

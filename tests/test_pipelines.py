@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.plans import countries, lake, loads, quality, warehouse
@@ -52,6 +53,44 @@ def test_scd2_moves(spark):
     assert (rows["Perth"].is_current, rows["Perth"].surrogate_key) == (1, 6)
 
 
+def test_warehouse_second_load(spark, monkeypatch):
+    # Made-up customers and orders: 5 moves after the first load, order 1 is
+    # refunded, 2 stays as it is, 3 is deleted and 4 is new.
+    def customer(key, city, day):
+        return (key, f"Customer {key}", None, city, None, None, T(2024, 3, day))
+
+    def order(key, customer_id, price, status, day, deleted=0):
+        return (key, customer_id, 1, price, status, T(2024, 3, day), T(2024, 3, day), deleted)
+
+    def orders(rows):
+        return spark.createDataFrame(
+            rows, "order_id long, customer_id long, quantity long, price double, order_status string, "
+            "updated_at timestamp_ntz, ingested_at timestamp_ntz, is_deleted long",
+        )
+
+    def load_once(people, rows):
+        report = warehouse.warehouse_run(spark, _customers(spark, people), orders(rows), root)
+        return {r.city: (r.revenue, r.orders) for r in report.collect()}
+
+    root = new_run_dir(spark, "test_warehouse")
+    people = [customer(5, "Bergen", 1), customer(6, "Porto", 1)]
+    rows = [order(1, 5, 10.0, "completed", 2), order(2, 5, 7.5, "completed", 2), order(3, 6, 4.0, "completed", 2)]
+    assert load_once(people, rows) == {"bergen": (17.5, 2), "porto": (4.0, 1)}
+    people.append(customer(5, "Graz", 5))
+    rows += [order(1, 5, 10.0, "refund", 6), order(3, 6, 4.0, "completed", 6, 1), order(4, 5, 3.0, "completed", 6)]
+
+    def stop(*_):
+        raise RuntimeError("stopped before the mark")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(warehouse, "commit_state", stop)
+        with pytest.raises(RuntimeError, match="before the mark"):
+            load_once(people, rows)
+    expected = {"bergen": (7.5, 1), "graz": (3.0, 1)}
+    assert load_once(people, rows) == expected
+    assert load_once(people, rows) == expected
+
+
 def test_scd2_properties_on_feed(spark, sf001):
     dim = warehouse.customer_scd2(load(spark, sf001, "customer_feed")).cache()
     per_key = dim.groupBy("customer_id").agg(F.sum("is_current").alias("cur"))

@@ -93,15 +93,17 @@ def test_date_range_scan_prunes_partitions(spark, sf0001):
     assert "PartitionFilters: [isnotnull(change_date" in plan and "2025-06-01" in plan
 
 
-def test_point_lookup_pushes_exact_key_sets(spark, sf0001):
+def test_point_lookup_reads_only_folders_of_its_keys(spark):
     from sparkmart.plans.lake import lookup
-    from sparkmart.sources.lake import write_clustered
-
-    feed = load(spark, sf0001, "order_feed")
-    path = write_clustered(feed, f"{new_run_dir(spark, 'test_lookup')}/by_id", "order_id", 8)
-    keys = feed.where(F.col("order_id").isNotNull()).select("order_id").distinct().limit(25)
-    found = lookup(spark, path, "order_id", keys)
-    plan = plan_of(found)
-    assert "Or(In(order_id" in plan
-    by_join = lookup(spark, path, "order_id", keys, max_literal_keys=0)
-    assert not diff_rows(found.collect(), by_join.collect())
+    from sparkmart.sources.lake import key_ranges, write_clustered
+
+    rows = spark.range(10_000).select(F.when(F.col("id") > 0, F.col("id") + 70_000).alias("k"), F.col("id").alias("v"))
+    ranges = key_ranges(rows, "k", 10)
+    path = write_clustered(rows, f"{new_run_dir(spark, 'test_lookup')}/by_key", "k", ranges)
+    keys = spark.range(73_100, 74_600).select(F.col("id").alias("k")).union(spark.sql("SELECT -1L UNION ALL SELECT NULL"))
+    found = lookup(spark, path, "k", keys, ranges)
+    assert "key_range#" in plan_of(found).split("PartitionFilters: ")[1].split("\n")[0]
+    assert sorted(r.v for r in found.collect()) == list(range(3_100, 4_600))
+    folders = {ranges.low + ranges.width * n for n in (3, 4)}
+    lost = spark.read.parquet(path).where(F.col("key_range").isin(3, 4)).agg(F.min("k"), F.max("k")).first()
+    assert lost[0] == min(folders) and lost[1] == max(folders) + ranges.width - 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from sparkmart.plans import customers, logistics, quality, staff
+from sparkmart.plans import customers, logistics, payments, quality, staff, warehouse
 from tests.compare import compare
 
 
@@ -26,7 +26,7 @@ CASES = {
     **_cases(customers, [
         "customer_completed_order_counts", "customer_order_reconciliation", "never_ordered_customers",
         "payment_orphans", "orders_without_payment", "orders_above_list_price", "best_product_per_category",
-        "orders_usd_amounts", "daily_order_totals",
+        "orders_usd_amounts", "daily_order_totals", "customer_email_quality",
     ]),
     **_cases(staff, [
         "team_size_extremes", "highest_id_per_team", "largest_team_members", "salary_above_department_avg",
@@ -34,8 +34,11 @@ CASES = {
         "second_highest_department_total", "top_earners_above_dept_avg", "salary_ranks_global",
         "salary_quartile_tiles", "staff_name_pattern_match", "staff_outside_location",
         "staff_without_department", "departments_without_staff", "location_headcount",
-        "department_staff_counters", "department_sales_ranking",
+        "department_staff_counters", "department_sales_ranking", "staff_above_location_avg",
+        "staff_of_qualifying_departments",
     ]),
+    **_cases(payments, ["payment_fee_report", "payment_reconciliation_by_day"]),
+    **_cases(warehouse, ["customer_dimension_point_in_time"]),
 }
 
 
