@@ -31,9 +31,9 @@ def assign_keys(
 
 
 def resolve_ties(changes: DataFrame, keys: Sequence[str], ts: str, tie_order: Sequence[str]) -> DataFrame:
-    """Identical rows count once; rows sharing (keys, ts) collapse to the one
-    greatest on `tie_order` (NULL lowest)."""
-    return latest(changes.dropDuplicates(), [*keys, ts], [F.col(c).desc_nulls_last() for c in tie_order])
+    """Rows sharing (keys, ts) collapse to the one greatest on `tie_order`
+    (NULL lowest)."""
+    return latest(changes, [*keys, ts], [F.col(c).desc_nulls_last() for c in tie_order])
 
 
 def scd1_apply(dim: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str, tie_order: Sequence[str]) -> DataFrame:

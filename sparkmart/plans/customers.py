@@ -14,7 +14,9 @@ from sparkmart.operators.asof import daily_calendar
 from sparkmart.operators.dedup import current_orders, latest
 from sparkmart.operators.relational import ties_at_extreme
 from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL, completed_revenue, order_snapshot
+from sparkmart.session import new_run_dir
 from sparkmart.sources import load
+from sparkmart.sources.lake import write_parquet
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -163,8 +165,13 @@ def run_customer_email_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_calendar(fx_rates: DataFrame, until) -> DataFrame:
+    """One row per currency and day. It is written first: Spark then knows
+    its size and broadcasts it, if small enough, instead of shuffling the
+    orders on currency and day, where a few values hold most rows."""
     rates = fx_rates.select(upper_key("currency").alias("currency"), "rate_date", "units_per_usd")
-    return daily_calendar(rates, "currency", "rate_date", "units_per_usd", until=until)
+    calendar = daily_calendar(rates, "currency", "rate_date", "units_per_usd", until=until)
+    spark = fx_rates.sparkSession
+    return spark.read.parquet(write_parquet(calendar, f"{new_run_dir(spark, 'rate_calendar')}/rates"))
 
 
 def to_usd(amount, rate):

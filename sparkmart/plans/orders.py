@@ -512,13 +512,20 @@ def run_date_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+FEATURE_INPUT = (
+    "order_id", "customer_id", "quantity", "price", "order_status", "ship_region", "created_at", "is_deleted",
+)
+
+
 def run_order_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver: write the feature rows; gold: completed revenue by region."""
+    """Bronze: the order columns that the features and the region report
+    read; silver: the feature rows; gold: completed revenue by region."""
     from sparkmart.session import new_run_dir
     from sparkmart.sources.lake import write_layer, read_layer
 
-    orders = materialize(snapshot_of(spark, data_dir))
     root = new_run_dir(spark, "order_window_features")
+    write_layer(snapshot_of(spark, data_dir).select(*FEATURE_INPUT), root, "bronze", "orders")
+    orders = read_layer(spark, root, "bronze", "orders")
     write_layer(order_window_features(orders), root, "silver", "order_features")
     write_layer(region_revenue_summary(orders), root, "gold", "revenue_by_region")
     return read_layer(spark, root, "silver", "order_features")

@@ -32,17 +32,14 @@ DIM_COLUMNS = ["surrogate_key", "customer_id", *TRACKED, "start_date", "end_date
 LOAD_DATE = dt.date(2026, 1, 1)
 
 
-def clean_customer_changes(customers: DataFrame) -> DataFrame:
-    """Trimmed attributes, identical rows once, one row per (customer, time)."""
-    trimmed_rows = customers.select(
-        "customer_id", *[trimmed(c).alias(c) for c in TRACKED], "signup_date", "updated_at"
-    )
-    return resolve_ties(trimmed_rows, ["customer_id"], "updated_at", TIE_ORDER)
+def trimmed_customers(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id", *[trimmed(c).alias(c) for c in TRACKED], "signup_date", "updated_at")
 
 
 def customer_scd2(customers: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """Apply the customer feed to a type-2 dimension (new if `dim` is None)."""
-    changes = clean_customer_changes(customers).drop("signup_date")
+    rows = trimmed_customers(customers).drop("signup_date")
+    changes = resolve_ties(rows, ["customer_id"], "updated_at", TIE_ORDER)
     return scd2_apply(dim, changes, ["customer_id"], TRACKED, "updated_at")
 
 
@@ -58,9 +55,7 @@ def run_customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_scd1_snapshot(customers: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
-    changes = clean_customer_changes(customers)
-    cols = ["customer_id", *TRACKED, "signup_date", "updated_at"]
-    return scd1_apply(snapshot, changes.select(*cols), ["customer_id"], "updated_at", TIE_ORDER).select(*cols)
+    return scd1_apply(snapshot, trimmed_customers(customers), ["customer_id"], "updated_at", TIE_ORDER)
 
 
 def run_customer_scd1_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,13 +151,19 @@ def build_star(feed: DataFrame, customers: DataFrame, products: DataFrame) -> di
         None, customers, ["customer_id"], "updated_at", ["city"]
     ).select("customer_id", "name", "email", "city", "segment", "signup_date")
     dim_product = products.select("product_id", "product_name", "category", "brand", "list_price")
-    dim_date = fact.select("date_id").distinct().select(
+    return {
+        "fact_sales": fact, "dim_customer": dim_customer, "dim_product": dim_product, "dim_date": date_rows(fact),
+    }
+
+
+def date_rows(fact: DataFrame) -> DataFrame:
+    """The date dimension of a fact."""
+    return fact.select("date_id").distinct().select(
         "date_id",
         F.substring("date_id", 1, 4).cast("int").alias("year"),
         F.substring("date_id", 6, 2).cast("int").alias("month"),
         F.substring("date_id", 9, 2).cast("int").alias("day"),
     )
-    return {"fact_sales": fact, "dim_customer": dim_customer, "dim_product": dim_product, "dim_date": dim_date}
 
 
 def write_star(star: dict[str, DataFrame], root: str) -> dict[str, str]:
@@ -173,8 +174,10 @@ def run_star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     star = build_star(
         load(spark, data_dir, "order_feed"), load(spark, data_dir, "customer_feed"), load(spark, data_dir, "products")
     )
-    paths = write_star(star, new_run_dir(spark, "star_schema"))
-    return spark.read.parquet(paths["fact_sales"])
+    root = new_run_dir(spark, "star_schema")
+    fact = spark.read.parquet(write_star({"fact_sales": star.pop("fact_sales")}, root)["fact_sales"])
+    write_star(star | {"dim_date": date_rows(fact)}, root)
+    return fact
 
 
 def star_revenue_by_category_month(fact: DataFrame, dim_product: DataFrame) -> DataFrame:

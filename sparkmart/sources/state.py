@@ -22,7 +22,8 @@ from sparkmart.sources.tables import ddl
 
 STATE_SCHEMA_DDL = (
     "pipeline_name string, run_id bigint, last_run_time timestamp_ntz, table_path string, "
-    "delta_paths array<string>, rows_loaded bigint, committed_at timestamp_ntz"
+    "delta_paths array<string>, rows_loaded bigint, committed_at timestamp_ntz, "
+    "quarantine_path string"
 )
 
 
@@ -62,9 +63,11 @@ def commit_state(
     rows_loaded: int,
     committed_at: dt.datetime,
     delta_paths: list[str] | None = None,
+    quarantine_path: str | None = None,
 ) -> None:
     """Append one state row (the commit point of a run)."""
-    row = [(pipeline, run_id, last_run_time, table_path, list(delta_paths or []), rows_loaded, committed_at)]
+    deltas = list(delta_paths or [])
+    row = [(pipeline, run_id, last_run_time, table_path, deltas, rows_loaded, committed_at, quarantine_path)]
     spark.createDataFrame(row, ddl(STATE_SCHEMA_DDL)).coalesce(1).write.mode("append").parquet(state_path(root))
 
 

@@ -31,7 +31,14 @@ from sparkmart.sources.tables import ddl
 
 from sparkmart.functions import trimmed
 from sparkmart.operators.dedup import latest
-from sparkmart.sources.state import commit_state, read_state, read_version, write_version
+from sparkmart.sources.state import (
+    STATE_SCHEMA_DDL,
+    commit_state,
+    read_state,
+    read_version,
+    state_path,
+    write_version,
+)
 
 TARGET_SCHEMA_DDL = (
     "order_id bigint, customer_id bigint, product_id bigint, quantity bigint, price double, currency string, "
@@ -68,7 +75,7 @@ def apply_batch(
     last = int(state["run_id"]) if state else -1
     if batch_id <= last:
         return False
-    batch.where(F.col("order_id").isNull()).write.mode("append").parquet(f"{root.rstrip('/')}/quarantine")
+    rejected = write_version(batch.where(F.col("order_id").isNull()), root, "quarantine", batch_id)
     keyed = to_target(batch.where(F.col("order_id").isNotNull()))
     newest = latest(keyed, ["order_id"], [F.col(c).desc_nulls_last() for c in MERGE_ORDER])
     delta = f"{root.rstrip('/')}/deltas/batch={batch_id:08d}-{uuid.uuid4().hex[:8]}"
@@ -80,10 +87,21 @@ def apply_batch(
         deltas = []
     mark = state["last_run_time"] if state else dt.datetime(1970, 1, 1)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    commit_state(spark, root, pipeline, batch_id, mark, base, 0, now, deltas)
+    commit_state(spark, root, pipeline, batch_id, mark, base, 0, now, deltas, rejected)
     return True
 
 
+def quarantined(spark: SparkSession, root: str, pipeline: str = PIPELINE) -> DataFrame | None:
+    """Rows without an order_id, of committed micro-batches only; None before
+    the first commit. The folder of a batch that failed and ran again isn't
+    named by any commit, so no row appears twice."""
+    if read_state(spark, root, pipeline) is None:
+        return None
+    commits = spark.read.schema(ddl(STATE_SCHEMA_DDL)).parquet(state_path(root))
+    paths = commits.where((F.col("pipeline_name") == pipeline) & F.col("quarantine_path").isNotNull())
+    return spark.read.parquet(*[r[0] for r in paths.select("quarantine_path").collect()])
+
+
 def read_target(spark: SparkSession, base: str | None, deltas: list[str]) -> DataFrame:
     """Newest row per order across the base and the micro-batch deltas."""
     schema = ddl(TARGET_SCHEMA_DDL)

@@ -14,6 +14,7 @@ from sparkmart.plans import countries, lake, loads, quality, warehouse
 from sparkmart.session import new_run_dir
 from sparkmart.sources import load, schema_of
 from sparkmart.sources.lake import write_csv
+from sparkmart.streaming import order_stream
 
 T = dt.datetime
 
@@ -234,8 +235,7 @@ def test_stream_restart_and_replay(spark, sf0001):
     assert before == after
     keyed = feed.where(F.col("order_id").isNotNull()).select("order_id").distinct().count()
     assert len(after) == keyed
-    quarantined = spark.read.parquet(f"{root}/target/quarantine").count()
-    assert quarantined == feed.where(F.col("order_id").isNull()).count()
+    assert order_stream.quarantined(spark, f"{root}/target").count() == feed.where(F.col("order_id").isNull()).count()
 
 
 def test_incremental_runs_write_only_their_batch(spark, sf0001):
@@ -250,3 +250,20 @@ def test_incremental_runs_write_only_their_batch(spark, sf0001):
     assert bases[0] == (None, 1) and bases[1] == (None, 2)
     assert bases[2][0] is not None and bases[2][1] == 0
     assert bases[3] == (bases[2][0], 1)
+
+
+def test_stream_batch_stopped_before_commit_quarantines_once(spark, sf0001, monkeypatch):
+    root = new_run_dir(spark, "test_stream_quarantine")
+    batch = load(spark, sf0001, "order_feed")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(order_stream, "commit_state", stop)
+        with pytest.raises(RuntimeError, match="before the commit"):
+            order_stream.apply_batch(spark, batch, 0, root)
+    assert order_stream.quarantined(spark, root) is None
+    assert order_stream.apply_batch(spark, batch, 0, root)
+    assert not order_stream.apply_batch(spark, batch, 0, root)
+    assert order_stream.quarantined(spark, root).count() == batch.where(F.col("order_id").isNull()).count()

@@ -17,7 +17,6 @@ from sparkmart.plans.loads import extract_changes
 from sparkmart.session import new_run_dir
 from sparkmart.sources import load
 from sparkmart.sources.lake import write_partitioned
-from tests.compare import diff_rows
 
 
 def plan_of(df) -> str:
@@ -107,3 +106,10 @@ def test_point_lookup_reads_only_folders_of_its_keys(spark):
     folders = {ranges.low + ranges.width * n for n in (3, 4)}
     lost = spark.read.parquet(path).where(F.col("key_range").isin(3, 4)).agg(F.min("k"), F.max("k")).first()
     assert lost[0] == min(folders) and lost[1] == max(folders) + ranges.width - 1
+
+
+def test_orders_are_not_shuffled_on_currency(spark, sf0001):
+    from sparkmart.plans.customers import orders_usd_amounts
+
+    plan = plan_of(orders_usd_amounts(load(spark, sf0001, "order_feed"), load(spark, sf0001, "fx_rates")))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(currency" not in plan
