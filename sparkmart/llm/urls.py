@@ -1,10 +1,11 @@
-"""URL filtering by a rule list and by association rules mined from it.
+"""URL filtering by a rule list and by association rules mined from pages.
 
 A rule list names hosts and paths to allow or block. URLs it doesn't cover
 are judged by association rules: FP-growth finds combinations of URL tokens
 that are frequent among labelled URLs, those that predict a label with enough
 support and confidence are kept, and an inverted index from tokens to rules
-finds the ones a URL fulfils.
+finds the ones a URL fulfils. A URL's label is the quality of its page's text,
+so the rules learn where poor pages lie, not what the list says.
 
 A URL has at most nine tokens, so there are at most 2^9 / MIN_SUPPORT
 frequent combinations whatever the number of URLs, and the index has a bound.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.llm.quality import KEEP_SCORE, labelled_sample, score, train
 from sparkmart.llm.tables import table
 
 MIN_SUPPORT = 0.002
@@ -150,10 +153,52 @@ def judge(df: DataFrame, id_col: str, url: str, listed: Sequence[tuple[str, str]
     return parts.mapInArrow(judged, f"`{id_col}` {id_type}, host string, path string, tokens array<string>, rule string, verdict string")
 
 
+class _PageText(HTMLParser):
+    """Collects the text outside of scripts and styles, a line per element."""
+
+    def __init__(self):
+        super().__init__()
+        self.parts, self.hidden = [], False
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self.hidden = tag in ("script", "style")
+        self.parts.append("\n")
+
+    def handle_endtag(self, tag: str) -> None:
+        self.hidden = False
+
+    def handle_data(self, data: str) -> None:
+        if not self.hidden:
+            self.parts.append(data)
+
+
+def page_text(html: str | None) -> str:
+    """The readable text of a page; empty for null."""
+    reader = _PageText()
+    reader.feed(html or "")
+    reader.close()
+    return "".join(reader.parts).strip()
+
+
+def label_pages(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The URL tokens of every page that has text, labelled `allow` when the
+    quality model fitted to the labelled documents would keep the text, else
+    `block`."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([page_text(h.as_py()) for h in batch.column(1)], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["tokens", "text"])
+
+    host, path = split_url("url")
+    texts = pages.select(url_tokens(host, path, F.col("url")).alias("tokens"), "html").mapInArrow(read, "tokens array<string>, text string")
+    scored = score(texts.where("text != ''"), train(labelled_sample(documents, labels)))
+    return scored.select("tokens", F.when(F.col("score") >= KEEP_SCORE, "allow").otherwise("block").alias("label"))
+
+
 def run_page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every page's URL. Pages that the rule list covers are
-    the labelled URLs that rules for the others are mined from."""
-    pages = table(spark, data_dir, "pages").select("page_id", "url")
-    labelled = judge(pages, "page_id", "url", PAGE_RULES, default=None).where("verdict is not null")
-    rules = mine_rules(labelled.select("tokens", F.col("verdict").alias("label")))
+    """The verdict on every page's URL, by the rule list or else by rules
+    mined from the quality of all pages' texts."""
+    pages = table(spark, data_dir, "pages")
+    rules = mine_rules(label_pages(pages, table(spark, data_dir, "documents"), table(spark, data_dir, "labels")))
     return judge(pages, "page_id", "url", PAGE_RULES, rules).select("page_id", "host", "path", "rule", "verdict")

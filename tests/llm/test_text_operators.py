@@ -145,6 +145,21 @@ def test_mined_url_rules(spark):
     assert urls.mine_rules(spark.createDataFrame([], "id long, tokens array<string>, label string")) == []
 
 
+def test_unlisted_urls_are_judged_by_page_quality(spark, tmp_path):
+    # Made-up pages: good ones on a host that the list blocks and on one it doesn't name, poor ones on another.
+    draw = random.Random(3)
+    good = [" ".join(draw.choices(["the", "river", "runs", "past", "old", "houses", "and", "fields."], k=60)) for _ in range(60)]
+    poor = [" ".join(draw.choices(["$$$", "WIN!!", "%%%", "&&&", "CLICK!!"], k=60)) for _ in range(60)]
+    texts = [(k, t, int(k < 60)) for k, t in enumerate(good + poor)]
+    places = [("a.example.com/en", good), ("b.example.org/en", good), ("c.example.org/de", poor)]
+    pages = [(1000 * n + k, f"http://{place}/{k}", f"<script>$$$</script><p>{t}</p>") for n, (place, of) in enumerate(places) for k, t in enumerate(of)]
+    spark.createDataFrame(texts, "doc_id long, text string, quality int").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(texts, "doc_id long, text string, quality int").drop("text").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = urls.run_page_verdicts(spark, str(tmp_path)).select("host", "verdict").distinct().collect()
+    assert {tuple(r) for r in found} == {("a.example.com", "block"), ("b.example.org", "allow"), ("c.example.org", "block")}
+
+
 def test_licences(spark):
     bsd = [licenses.SENTENCES[k][0] for k in ("bsd_opening", "bsd_source", "bsd_binary")]
     texts = {
