@@ -1,10 +1,11 @@
 """Licence recognition by sentences and ordered rules, in Spark expressions.
 
-A text is split into sentences, and again into lines, since a notice often
-stands on a line of its own. A sentence is reduced to lower-case letters and
-digits and looked up among the known licence sentences. The identifiers that
-a text holds, in order, are matched against rules, each an ordered list of
-identifiers. Line breaks, comment signs and spacing don't matter.
+A text is split into sentences, and those that aren't known into lines, since
+a notice often stands on a line of its own. A sentence is reduced to lower-case
+letters and digits and looked up among the known licence sentences, which are
+split in the same way. The identifiers that a text holds, in order, are matched
+against rules, each an ordered list of identifiers. Line breaks, comment signs
+and spacing don't matter.
 """
 
 from __future__ import annotations
@@ -71,21 +72,37 @@ def _normal(sentence: str) -> str:
     return re.sub(_OTHER, "", sentence.lower())
 
 
+def _parts(name: str) -> list[tuple[str, str]]:
+    """(identifier, normalised part) of a known sentence's parts, as texts are
+    split; the parts of one that is split are numbered."""
+    found = []
+    for sentence in SENTENCES[name]:
+        parts = [p for p in map(_normal, re.split(SENTENCE_END, sentence)) if p]
+        found += [(name if len(parts) == 1 else f"{name}_{k}", p) for k, p in enumerate(parts, 1)]
+    return found
+
+
 def _known() -> dict[str, str]:
-    """Identifier by normalised sentence."""
-    return {_normal(s): name for name, sentences in SENTENCES.items() for s in sentences}
+    """Identifier by normalised sentence part."""
+    return {part: identifier for name in SENTENCES for identifier, part in _parts(name)}
 
 
-def sentence_ids(text: Column, separator: str, known: dict[str, str]) -> Column:
+def sentence_ids(text: Column, known: dict[str, str]) -> Column:
     """The identifiers of the known sentences of a text, in order."""
     names = F.map_from_arrays(F.array(*map(F.lit, known)), F.array(*map(F.lit, known.values())))
-    found = F.transform(F.split(text, separator), lambda s: F.try_element_at(names, F.regexp_replace(F.lower(s), _OTHER, "")))
-    return F.filter(found, lambda s: s.isNotNull())
+
+    def identifier(piece: Column) -> Column:
+        return F.try_element_at(names, F.regexp_replace(F.lower(piece), _OTHER, ""))
+
+    def identifiers(sentence: Column) -> Column:
+        return F.when(identifier(sentence).isNotNull(), F.array(identifier(sentence))).otherwise(F.transform(F.split(sentence, r"\n"), identifier))
+
+    return F.array_compact(F.flatten(F.transform(F.split(text, SENTENCE_END), identifiers)))
 
 
 def _declares(ids: Column, rule: tuple[str, ...]) -> Column:
-    pattern = " " + " ".join(rule) + " "
-    return F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" end ")).contains(pattern)
+    wanted = " ".join(identifier for name in rule for identifier in (dict(_parts(name)) if name in SENTENCES else [name]))
+    return F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" end ")).contains(f" {wanted} ")
 
 
 def recognise(df: DataFrame, text: str = "text", licences: str = "licences", sentences: str = "licence_sentences") -> DataFrame:
@@ -93,18 +110,11 @@ def recognise(df: DataFrame, text: str = "text", licences: str = "licences", sen
     of its licence sentences in order, instead of the text.
 
     Null and empty texts declare none. Columns with the new names are replaced."""
-    known = _known()
-    whole = F.coalesce(F.col(text), F.lit(""))
     kept = [F.col(f"`{c}`") for c in df.columns if c not in (text, licences, sentences)]
-    by_line, by_sentence = sentence_ids(whole, r"\n", known), sentence_ids(whole, SENTENCE_END, known)
-    found = df.select(*kept, by_line.alias("__lines"), by_sentence.alias("__sentences"))
-    either = [(name, _declares(F.col("__lines"), rule) | _declares(F.col("__sentences"), rule)) for name, rule in RULES]
-    declared = F.array_sort(F.array_distinct(F.array_compact(F.array(*(F.when(test, F.lit(name)) for name, test in either)))))
-    none = (F.size("__lines") == 0) & (F.size("__sentences") == 0)
-    longer = F.when(F.size("__sentences") >= F.size("__lines"), F.col("__sentences")).otherwise(F.col("__lines"))
-    return found.select(
-        *kept, F.when(none, F.array().cast("array<string>")).otherwise(declared).alias(licences), longer.alias(sentences)
-    )
+    found = df.select(*kept, sentence_ids(F.coalesce(F.col(text), F.lit("")), _known()).alias("__ids"))
+    declared = F.array_compact(F.array(*(F.when(_declares(F.col("__ids"), rule), F.lit(name)) for name, rule in RULES)))
+    none = F.array().cast("array<string>")
+    return found.select(*kept, F.when(F.size("__ids") == 0, none).otherwise(F.array_sort(F.array_distinct(declared))).alias(licences), F.col("__ids").alias(sentences))
 
 
 def run_document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

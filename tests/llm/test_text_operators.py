@@ -172,6 +172,13 @@ def test_licences(spark):
     }
 
 
+@pytest.mark.parametrize("line_break", ["\n * ", " "])
+def test_every_licence_is_found_however_its_notice_is_wrapped(spark, line_break):
+    texts = [(name, f"/* {line_break.join(' '.join(licenses.SENTENCES[k][0] for k in rule if k in licenses.SENTENCES).split(' '))} */") for name, rule in licenses.RULES]
+    found = licenses.recognise(spark.createDataFrame(texts, "name string, text string")).collect()
+    assert [(r.name, r.licences) for r in found] == [(name, [name]) for name, _ in licenses.RULES]
+
+
 def test_archives_round_trip(spark):
     page = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 9
     pages = [(3, "http://a/", page), (1, "http://b/\r\nX: 1", page), (2, None, "short"), (4, "http://c/", "short"), (5, "", None), (6, "http://d/", "z" * 200000), (1, "http://b/", page)]
