@@ -46,12 +46,12 @@ SENTENCES = {
 }
 
 # Licences by the ordered sentences that declare them. Sentences follow each
-# other directly; "end" stands for the end of the text.
+# other directly; "not" before the last one means that it must not follow.
 RULES = (
     ("MIT", ("mit_notice",)),
     ("MIT", ("mit_grant", "mit_condition")),
     ("ISC", ("isc_grant",)),
-    ("BSD-2-Clause", ("bsd_opening", "bsd_source", "bsd_binary", "end")),
+    ("BSD-2-Clause", ("bsd_opening", "bsd_source", "bsd_binary", "not bsd_names")),
     ("BSD-3-Clause", ("bsd_opening", "bsd_source", "bsd_binary", "bsd_names")),
     ("Apache-2.0", ("apache_notice",)),
     ("GPL-3.0", ("gpl3_notice",)),
@@ -101,8 +101,11 @@ def sentence_ids(text: Column, known: dict[str, str]) -> Column:
 
 
 def _declares(ids: Column, rule: tuple[str, ...]) -> Column:
-    wanted = " ".join(identifier for name in rule for identifier in (dict(_parts(name)) if name in SENTENCES else [name]))
-    return F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" end ")).contains(f" {wanted} ")
+    pattern = " "
+    for name in rule:
+        wanted = "".join(f"{identifier} " for identifier in dict(_parts(name.removeprefix("not "))))
+        pattern += f"(?!{wanted})" if name.startswith("not ") else wanted
+    return F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" ")).rlike(pattern)
 
 
 def recognise(df: DataFrame, text: str = "text", licences: str = "licences", sentences: str = "licence_sentences") -> DataFrame:

@@ -165,10 +165,12 @@ def test_licences(spark):
     texts = {
         1: "Some words\nReleased under the  MIT license.\nmore", 2: "/* " + "\n * ".join(" ".join(bsd).split(" ")) + " */", 3: " ".join(bsd) + " " + licenses.SENTENCES["bsd_names"][0],
         4: " ".join(reversed(bsd)), 5: None, 6: "", 7: "License of nothing. 2.0.", 8: "Licensed under CC BY-NC 4.0.\nAll rights reserved.",
+        9: " ".join(bsd) + "\n\nReleased under the MIT License.\nAll rights reserved.",
     }
     found = licenses.recognise(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     assert {r.doc_id: r.licences for r in found.collect()} == {
         1: ["MIT"], 2: ["BSD-2-Clause"], 3: ["BSD-3-Clause"], 4: [], 5: [], 6: [], 7: [], 8: ["CC-BY-NC-4.0", "proprietary"],
+        9: ["BSD-2-Clause", "MIT", "proprietary"],
     }
 
 
