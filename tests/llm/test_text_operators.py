@@ -181,6 +181,18 @@ def test_every_licence_is_found_however_its_notice_is_wrapped(spark, line_break)
     assert [(r.name, r.licences) for r in found] == [(name, [name]) for name, _ in licenses.RULES]
 
 
+def test_licences_of_headers_and_spdx_lines(spark):
+    gnu = "Foo is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {} as published by the\n# Free Software Foundation; either version {} of the License, or (at your option)\n# any later version."
+    texts = {
+        gnu.format("General Public License", "2"): ["GPL-2.0-or-later"], gnu.format("General Public License", "3"): ["GPL-3.0-or-later"],
+        gnu.format("Lesser General Public License", "2.1"): ["LGPL-2.1-or-later"], "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "/* SPDX-License-Identifier: MIT */\nint x;": ["MIT"], "SPDX-License-Identifier: NONE": [],
+        "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause\nand more": ["BSD-3-Clause", "GPL-2.0-only"],
+    }
+    found = licenses.recognise(spark.createDataFrame([(t, t) for t in texts], "id string, text string")).collect()
+    assert {r.id: r.licences for r in found} == texts
+
+
 def test_archives_round_trip(spark):
     page = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 9
     pages = [(3, "http://a/", page), (1, "http://b/\r\nX: 1", page), (2, None, "short"), (4, "http://c/", "short"), (5, "", None), (6, "http://d/", "z" * 200000), (1, "http://b/", page)]
