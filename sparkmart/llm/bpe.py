@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from sparkmart.llm.tables import table
+from sparkmart.llm.tables import map_batches, named, table
 from sparkmart.llm.vocabulary import END_OF_TEXT, END_OF_TEXT_ID, decode, encode
 
 WINDOW = 16
@@ -162,7 +162,7 @@ def encode_texts(df: DataFrame, folder: str, text: str = "text", tokens: str = "
             yield pa.RecordBatch.from_arrays(columns, names=kept + [f.name for f in new])
 
     schema = StructType([df.schema[c] for c in kept] + new)
-    return df.select(*kept, text).mapInArrow(encoded, schema)
+    return map_batches(df.select(*map(named, kept), named(text)), encoded, schema)
 
 
 def decode_tokens(df: DataFrame, folder: str, tokens: str = "tokens", text: str = "text") -> DataFrame:
@@ -175,7 +175,7 @@ def decode_tokens(df: DataFrame, folder: str, tokens: str = "tokens", text: str
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(texts, pa.string())], names=[*kept, text])
 
     schema = StructType([df.schema[c] for c in kept] + [StructField(text, StringType())])
-    return df.select(*kept, tokens).mapInArrow(decoded, schema)
+    return map_batches(df.select(*map(named, kept), named(tokens)), decoded, schema)
 
 
 def run_token_digests(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -1,11 +1,18 @@
-"""Intermediate tables: written once to the shared folder, then read back."""
+"""Intermediate tables, and columns by their exact names."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from sparkmart.session import new_run_dir
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write `df` as Parquet under the session's shared checkpoint folder and
@@ -19,3 +26,20 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table of the corpus."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def named(column: str) -> Column:
+    """A column by its exact name, which may hold dots."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
+def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+    """`df.mapInArrow`, also for columns with dots in their names."""
+    names = df.columns
+    numbered = StructType([StructField(f"c{k}", field.dataType) for k, field in enumerate(schema)])
+
+    def mapped(batches: Batches) -> Batches:
+        for batch in function(b.rename_columns(names) for b in batches):
+            yield batch.rename_columns(numbered.names)
+
+    return df.toDF(*[f"c{k}" for k in range(len(names))]).mapInArrow(mapped, numbered).toDF(*schema.names)
