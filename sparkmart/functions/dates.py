@@ -35,3 +35,12 @@ def ntz_micros(col: str | Column) -> Column:
         + F.minute(c).cast("bigint") * F.lit(60_000_000)
         + (seconds * F.lit(1_000_000)).cast("bigint")
     )
+
+
+def month_starts(first: dt.date, newest: dt.datetime | None) -> list[dt.date]:
+    """The first days of months from `first` on, up to the first one that lies
+    after `newest` (only `first` without it)."""
+    dates = [first]
+    while newest is not None and dt.datetime.combine(dates[-1], dt.time()) <= newest:
+        dates.append((dates[-1] + dt.timedelta(days=31)).replace(day=1))
+    return dates

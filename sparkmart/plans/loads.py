@@ -13,7 +13,6 @@ reaches the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +24,16 @@ from sparkmart.functions import line_amount, trimmed
 from sparkmart.operators.changes import merge_newer, upsert
 from sparkmart.operators.dedup import current_orders, latest, version_order
 from sparkmart.sources import load
-from sparkmart.sources.state import commit_state, read_state, read_version, seed_state, write_version
+from sparkmart.sources.state import (
+    commit_state,
+    read_state,
+    read_version,
+    seed_state,
+    small_table,
+    version_path,
+    write_measured,
+    write_version,
+)
 from sparkmart.session import new_run_dir
 
 FACT_SCHEMA_DDL = (
@@ -36,6 +44,8 @@ RUN_LOG_SCHEMA_DDL = (
     "pipeline_name string, run_id bigint, step_name string, status string, rows_processed bigint, "
     "start_time timestamp_ntz, end_time timestamp_ntz"
 )
+# Stored fact rows name the run that loaded them; the newest run wins.
+STORED_FACT_DDL = f"{FACT_SCHEMA_DDL}, run_id bigint"
 PIPELINE = "orders_incremental"
 # Deltas kept before the fact is rewritten as a new base.
 COMPACT_EVERY = 8
@@ -82,19 +92,15 @@ def reload_changes(spark: SparkSession, fact: DataFrame, source: DataFrame, mark
     return written.withColumn("reported", F.col("is_deleted") == 0)
 
 
-def batch_checks(staged: DataFrame, key: str = "order_id", ts: str = "updated_at") -> dict:
-    """Row count, NULL keys, surplus duplicate keys and the newest change
-    time of a staged batch, in one job."""
-    per_key = staged.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.max(ts).alias("m"))
-    row = per_key.agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col(key).isNull(), F.col("n")).otherwise(0)).alias("null_keys"),
-        F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n") - 1).otherwise(0)).alias("dup_keys"),
-        F.max("m").alias("max_updated_at"),
-    ).first()
-    out = {k: int(row[k] or 0) for k in ("rows", "null_keys", "dup_keys")}
-    out["max_updated_at"] = row["max_updated_at"]
-    return out
+def stage_batch(batch: DataFrame, path: str, key: str = "order_id", ts: str = "updated_at") -> dict:
+    """Write a batch to staging and check it on the way: its rows, NULL keys,
+    keys that occur more than once, and newest change time."""
+    copies = F.count(F.lit(1)).over(Window.partitionBy(key))
+    return write_measured(
+        batch.withColumn("__copies", copies), path,
+        rows=F.count(F.lit(1)), null_keys=F.count_if(F.col(key).isNull()),
+        repeated_keys=F.count_if(F.col(key).isNotNull() & (F.col("__copies") > 1)), newest=F.max(ts),
+    )
 
 
 class RunLog:
@@ -105,12 +111,11 @@ class RunLog:
         self.rows: list[tuple] = []
 
     def step(self, name: str, started: dt.datetime, status: str, rows: int) -> None:
-        self.rows.append((self.pipeline, self.run_id, name, status, rows, started, _now()))
+        self.rows.append((self.pipeline, self.run_id, name, status, rows, started, now()))
 
     def flush(self) -> None:
         if self.rows:
-            df = self.spark.createDataFrame(self.rows, ddl(RUN_LOG_SCHEMA_DDL))
-            df.coalesce(1).write.mode("append").parquet(run_log_path(self.root))
+            small_table(self.spark, self.rows, ddl(RUN_LOG_SCHEMA_DDL)).write.mode("append").parquet(run_log_path(self.root))
             self.rows = []
 
 
@@ -122,7 +127,7 @@ def read_run_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ddl(RUN_LOG_SCHEMA_DDL)).parquet(run_log_path(root))
 
 
-def _now() -> dt.datetime:
+def now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -138,57 +143,49 @@ def incremental_run(
 ) -> dict:
     """One incremental run over the rows landed before `landed_before`.
 
-    Steps: read the mark; extract and stage the changes once (written to a
-    fresh staging folder and read back, so every later step sees the same
-    batch); check the staged batch for NULL and duplicate keys; upsert it
-    into the fact by order_id; commit the new mark last.
+    Steps: read the mark; extract the changes and stage them once, checking
+    them for NULL and repeated keys on the way; upsert them into the fact by
+    order_id; commit the new mark last. Every run logs its steps.
 
     The upsert is merge-on-read: the staged batch itself becomes the newest
     delta of the fact, so a run writes only its own batch. Reading the fact
-    keeps the row of the newest delta per order (see `read_fact`). Every
+    keeps the row of the newest run per order (see `read_fact`). Every
     `compact_every` deltas the fact is rewritten as a new base. Returns the
     state now in force, which a caller running several loads in a row may
     pass back in instead of reading it again.
     """
     if state is None:
-        state = seed_state(spark, root, pipeline, initial_mark, _now())
+        state = seed_state(spark, root, pipeline, initial_mark, now())
     run_id = int(state["run_id"]) + 1
     log = RunLog(spark, root, pipeline, run_id)
     mark = state["last_run_time"]
 
-    t0 = _now()
-    staging = f"{root.rstrip('/')}/staging/run={run_id:08d}-{uuid.uuid4().hex[:8]}"
-    extract_changes(feed, mark, landed_before).write.mode("errorifexists").parquet(staging)
-    staged = spark.read.parquet(staging)
-    checks = batch_checks(staged)
-    log.step("extract", t0, "success", checks["rows"])
+    started = now()
+    staging = version_path(root, "staging", run_id)
+    changes = to_fact(extract_changes(feed, mark, landed_before)).withColumn("run_id", F.lit(run_id).cast("bigint"))
+    checks = stage_batch(changes, staging)
+    log.step("extract", started, "success", checks["rows"])
 
-    t1 = _now()
-    if checks["null_keys"] or checks["dup_keys"]:
-        log.step("quality_check", t1, "failed", checks["null_keys"] + checks["dup_keys"])
+    faults = checks["null_keys"] + checks["repeated_keys"]
+    log.step("quality_check", started, "failed" if faults else "success", faults or checks["rows"])
+    if faults:
         log.flush()
         raise ValueError(f"staged batch failed key checks: {checks}")
-    log.step("quality_check", t1, "success", checks["rows"])
-
     if checks["rows"] == 0:
-        log.step("upsert", _now(), "skipped", 0)
+        log.step("upsert", now(), "skipped", 0)
         log.flush()
         return state
 
-    t2 = _now()
+    started = now()
     base, deltas = state["table_path"], [*(state.get("delta_paths") or []), staging]
-    log.step("upsert", t2, "success", checks["rows"])
     if len(deltas) >= compact_every:
-        t3 = _now()
-        base = write_version(read_fact(spark, base, deltas), root, "fact_orders", run_id)
-        deltas = []
-        log.step("compact", t3, "success", spark.read.parquet(base).count())
-
-    t4 = _now()
-    new_mark = max(mark, checks["max_updated_at"])
-    committed = _now()
+        base, deltas = compact(spark, root, run_id, base, deltas), []
+    log.step("upsert", started, "success", checks["rows"])
+
+    committed = now()
+    new_mark = max(mark, checks["newest"])
     commit_state(spark, root, pipeline, run_id, new_mark, base, checks["rows"], committed, deltas)
-    log.step("advance_mark", t4, "success", 1)
+    log.step("advance_mark", committed, "success", 1)
     log.flush()
     return {
         "pipeline_name": pipeline, "run_id": run_id, "last_run_time": new_mark, "table_path": base,
@@ -196,22 +193,23 @@ def incremental_run(
     }
 
 
+def stored_fact(spark: SparkSession, base: str | None, deltas: list[str]) -> DataFrame:
+    """Per order, the row that the newest run loaded, over a base and deltas."""
+    paths = [base, *deltas] if base else deltas
+    schema = ddl(STORED_FACT_DDL)
+    if not paths:
+        return read_version(spark, None, schema)
+    return latest(spark.read.schema(schema).parquet(*paths), ["order_id"], [F.col("run_id").desc()])
+
+
+def compact(spark: SparkSession, root: str, run_id: int, base: str | None, deltas: list[str]) -> str:
+    """Rewrite base and deltas as a new base; returns its folder."""
+    return write_version(stored_fact(spark, base, deltas), root, "fact_orders", run_id)
+
+
 def read_fact(spark: SparkSession, base: str | None, deltas: list[str]) -> DataFrame:
-    """The fact as of a base version and its deltas (staged batches, oldest
-    first): per order, the row from the newest delta that holds it, else
-    the base row. One shuffle on order_id; the deltas are small."""
-    parts = [read_version(spark, base, ddl(FACT_SCHEMA_DDL)).withColumn("__layer", F.lit(0))]
-    for i, path in enumerate(deltas, start=1):
-        delta = spark.read.parquet(path)
-        # Staged batches hold raw change rows; backfill deltas are fact rows.
-        rows = delta if "total_amount" in delta.columns else to_fact(delta)
-        parts.append(rows.select(*ddl(FACT_SCHEMA_DDL).fieldNames()).withColumn("__layer", F.lit(i)))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    if not deltas:
-        return merged.drop("__layer")
-    return latest(merged, ["order_id"], [F.col("__layer").desc()]).drop("__layer")
+    """The fact as of a base version and its deltas, one row per order."""
+    return stored_fact(spark, base, deltas).drop("run_id")
 
 
 def current_fact(spark: SparkSession, root: str, pipeline: str = PIPELINE) -> DataFrame:
@@ -282,29 +280,25 @@ def backfill_run(
         raise ValueError(f"pipeline {pipeline!r} has no committed state to backfill")
     run_id = int(state["run_id"]) + 1
     log = RunLog(spark, root, pipeline, run_id)
-    t0 = _now()
+    started = now()
     base, deltas = state["table_path"], list(state.get("delta_paths") or [])
     fact = read_fact(spark, base, deltas).select("order_id", F.col("updated_at").alias("__current"))
     lo, hi = ntz(start), ntz(end + dt.timedelta(days=1))
     rows = feed.where((F.col("updated_at") >= lo) & (F.col("updated_at") < hi))
-    candidates = to_fact(latest_change_per_order(rows))
+    candidates = to_fact(latest_change_per_order(rows)).withColumn("run_id", F.lit(run_id).cast("bigint"))
     winners = candidates.join(fact, "order_id", "left").where(
         F.col("__current").isNull() | (F.col("updated_at") > F.col("__current"))
     ).drop("__current")
-    path = f"{root.rstrip('/')}/backfill/run={run_id:08d}-{uuid.uuid4().hex[:8]}"
-    winners.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path).count()
-    log.step(f"backfill {start}..{end}", t0, "success", written)
-    if written == 0:
-        log.flush()
-        return {"run_id": state["run_id"], "fact_path": base, "mark": state["last_run_time"], "rows": 0}
-    deltas.append(path)
-    if len(deltas) >= compact_every:
-        base = write_version(read_fact(spark, base, deltas), root, "fact_orders", run_id)
-        deltas = []
-    commit_state(spark, root, pipeline, run_id, state["last_run_time"], base, written, _now(), deltas)
+    path = version_path(root, "backfill", run_id)
+    written = write_measured(winners, path, rows=F.count(F.lit(1)))["rows"]
+    log.step(f"backfill {start}..{end}", started, "success", written)
+    if written:
+        deltas.append(path)
+        if len(deltas) >= compact_every:
+            base, deltas = compact(spark, root, run_id, base, deltas), []
+        commit_state(spark, root, pipeline, run_id, state["last_run_time"], base, written, now(), deltas)
     log.flush()
-    return {"run_id": run_id, "fact_path": base, "mark": state["last_run_time"], "rows": written}
+    return {"run_id": run_id if written else state["run_id"], "fact_path": base, "mark": state["last_run_time"], "rows": written}
 
 
 def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,34 +309,3 @@ def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     state = incremental_run(spark, feed, root)
     incremental_run(spark, feed, root, state=state)
     return read_run_log(spark, root)
-
-
-def bootstrap_incremental(
-    spark: SparkSession,
-    feed: DataFrame,
-    root: str,
-    cutoffs: list[dt.datetime],
-    pipeline: str = PIPELINE,
-    initial_mark: dt.datetime = INITIAL_MARK,
-) -> dict:
-    """Commit, in one pass, the state that running `incremental_run` once per
-    cutoff would leave: the replayed fact as a version and the mark after
-    the last of those runs. Used to put a pipeline with a long history on
-    its schedule; later runs continue with `incremental_run`."""
-    schedule = spark.createDataFrame(list(enumerate(cutoffs, start=1)), "run bigint, landed_before timestamp_ntz")
-    fact = replay_incremental(feed, schedule, initial_mark)
-    run_id = len(cutoffs)
-    path = write_version(fact, root, "fact_orders", run_id)
-    seen = feed.where(F.col("order_id").isNotNull() & (F.col("ingested_at") < ntz(cutoffs[-1])))
-    newest = seen.agg(F.max("updated_at")).first()[0]
-    mark = max(initial_mark, newest) if newest is not None else initial_mark
-    rows = spark.read.parquet(path).count()
-    committed = _now()
-    commit_state(spark, root, pipeline, run_id, mark, path, rows, committed)
-    log = RunLog(spark, root, pipeline, run_id)
-    log.step(f"bootstrap {run_id} runs", committed, "success", rows)
-    log.flush()
-    return {
-        "pipeline_name": pipeline, "run_id": run_id, "last_run_time": mark, "table_path": path,
-        "rows_loaded": rows, "committed_at": committed,
-    }

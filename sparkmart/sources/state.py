@@ -12,9 +12,11 @@ the previous state in force and can simply be repeated. Nothing is deleted.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,19 @@ STATE_SCHEMA_DDL = (
 )
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows known to the driver, as one literal: unlike rows handed over
+    as Python objects, they need no Python worker to be written."""
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    text = json.dumps(named, default=dt.datetime.isoformat)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<{schema.simpleString()}>")))
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, with the columns of `schema`."""
+    return spark.range(0, 0, 1, 1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def state_path(root: str) -> str:
     return f"{root.rstrip('/')}/_state/metadata_pipeline"
 
@@ -68,7 +83,7 @@ def commit_state(
     """Append one state row (the commit point of a run)."""
     deltas = list(delta_paths or [])
     row = [(pipeline, run_id, last_run_time, table_path, deltas, rows_loaded, committed_at, quarantine_path)]
-    spark.createDataFrame(row, ddl(STATE_SCHEMA_DDL)).coalesce(1).write.mode("append").parquet(state_path(root))
+    small_table(spark, row, ddl(STATE_SCHEMA_DDL)).write.mode("append").parquet(state_path(root))
 
 
 def seed_state(spark: SparkSession, root: str, pipeline: str, mark: dt.datetime, as_of: dt.datetime) -> dict:
@@ -83,7 +98,7 @@ def seed_state(spark: SparkSession, root: str, pipeline: str, mark: dt.datetime,
 def read_version(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
     """A committed table version; no path means the empty initial table."""
     if not path:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -92,3 +107,12 @@ def write_version(df: DataFrame, root: str, table: str, version: int) -> str:
     path = version_path(root, table, version)
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_measured(df: DataFrame, path: str, /, partition_by: Sequence[str] = (), **metrics: Column) -> dict:
+    """Write `df` into a new folder and return the aggregates `metrics` over
+    its rows, taken while they are written."""
+    seen = Observation()
+    measured = df.observe(seen, *[metric.alias(name) for name, metric in metrics.items()])
+    measured.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return seen.get
