@@ -14,9 +14,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sparkmart.operators.dedup import latest
+from sparkmart.operators.changes import upsert
+from sparkmart.operators.dedup import latest, materialize
 from sparkmart.operators.scan import sequence_scan
+from sparkmart.sources.state import empty_table
 
 
 def assign_keys(
@@ -48,14 +51,38 @@ def scd1_apply(dim: DataFrame, changes: DataFrame, keys: Sequence[str], ts: str,
 
 
 def scd2_apply(
-    dim: DataFrame | None,
-    changes: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    ts: str,
-    key_col: str = "surrogate_key",
+    dim: DataFrame | None, changes: DataFrame, keys: Sequence[str], tracked: Sequence[str], ts: str,
+    key_col: str = "surrogate_key", complete: DataFrame | None = None,
 ) -> DataFrame:
-    """Type 2: version every change of the tracked attributes.
+    """Type 2: the dimension (new if `dim` is None) after `changes`; see
+    `scd2_changes`."""
+    if dim is None:
+        return scd2_changes(scd2_empty(changes, keys, tracked, key_col), changes, keys, tracked, ts, key_col)
+    changed = materialize(scd2_changes(dim, changes, keys, tracked, ts, key_col, complete))
+    if complete is not None:
+        dim = dim.join(complete.select(*keys).distinct(), list(keys), "left_anti").select(*changed.columns)
+    return upsert(dim, changed, [key_col])
+
+
+def scd2_empty(changes: DataFrame, keys: Sequence[str], tracked: Sequence[str], key_col: str = "surrogate_key") -> DataFrame:
+    """A type-2 dimension without versions, for changes like these."""
+    attrs = [f"`{f.name}` {f.dataType.simpleString()}" for f in changes.select(*keys, *tracked).schema]
+    ends = ["start_date date", "end_date date", "is_current bigint", "opened_at timestamp_ntz"]
+    return empty_table(changes.sparkSession, StructType.fromDDL(", ".join([f"{key_col} bigint", *attrs, *ends])))
+
+
+def late_keys(changes: DataFrame, seen: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """The keys with a change that isn't newer than all rows seen before."""
+    first = changes.groupBy(*keys).agg(F.min(ts).alias("__first"))
+    newest = seen.join(first.select(*keys), list(keys), "left_semi").groupBy(*keys).agg(F.max(ts).alias("__newest"))
+    return first.join(newest, list(keys)).where("__first <= __newest").select(*keys)
+
+
+def scd2_changes(
+    dim: DataFrame, changes: DataFrame, keys: Sequence[str], tracked: Sequence[str], ts: str,
+    key_col: str = "surrogate_key", complete: DataFrame | None = None,
+) -> DataFrame:
+    """The versions that `changes` add to a type-2 dimension or alter in it.
 
     `changes` holds (keys, tracked, ts) rows, already deduplicated per
     (keys, ts). Per business key, the current version (if any) and the
@@ -64,22 +91,23 @@ def scd2_apply(
     previous current version closes on the new version's start date. New
     versions get surrogate keys after the largest existing one, in order of
     opening time, then business key. Keys absent from `changes` stay open.
-    """
-    attrs = [*keys, *tracked]
-    spark = changes.sparkSession
-    if dim is None:
-        schema = ", ".join(
-            [f"{key_col} bigint"]
-            + [f"{f.name} {f.dataType.simpleString()}" for f in changes.select(*attrs).schema.fields]
-            + ["start_date date", "end_date date", "is_current bigint", "opened_at timestamp_ntz"]
-        )
-        dim = spark.createDataFrame([], schema)
 
+    A dimension alone can't say where a late change belongs, since rows that
+    changed nothing left no trace in it. For business keys with late changes,
+    `complete` therefore holds all their rows, old and new, and their history
+    is built anew. A version keeps its surrogate key, also if a late change
+    moves its start. Only a late row with the same change time as the row that
+    opened a version can replace that version, and its key is then gone."""
+    attrs = [*keys, *tracked]
     current = dim.where(F.col("is_current") == 1)
     base = current.select(*attrs, F.col("opened_at").alias(ts), F.lit(1).alias("__old"))
     last_open = current.select(*keys, F.col("opened_at").alias("__since"))
     newer = changes.select(*attrs, ts).join(last_open, list(keys), "left")
     newer = newer.where(F.col("__since").isNull() | (F.col(ts) > F.col("__since"))).drop("__since")
+    if complete is not None:
+        redone = complete.select(*keys).distinct()
+        base, newer = (rows.join(redone, list(keys), "left_anti") for rows in (base, newer))
+        newer = newer.unionByName(complete.select(*attrs, ts))
     seq = base.unionByName(newer.withColumn("__old", F.lit(0))).withColumn(
         "__attrs", F.struct(*[F.col(c) for c in tracked])
     )
@@ -95,12 +123,25 @@ def scd2_apply(
     # reverse time order, again by a distributed scan.
     versions = sequence_scan(opened, segment=list(keys), order=[F.col(ts).desc()], lag_of=ts)
     versions = versions.withColumnRenamed("lag1", "__next")
-    new_rows = versions.where(F.col("__old") == 0)
+    new_rows = versions.where(F.col("__old") == 0).select(*attrs, ts, "__next")
     closing = versions.where((F.col("__old") == 1) & F.col("__next").isNotNull()).select(*keys, "__next")
 
+    held = None
+    if complete is not None:
+        old = dim.join(redone, list(keys), "left_semi").select(
+            *[F.col(k).alias(f"__{k}") for k in keys], F.col(key_col).alias("__held"), F.col("opened_at").alias("__opened")
+        )
+        inside = (F.col("__opened") >= F.col(ts)) & (F.col("__next").isNull() | (F.col("__opened") < F.col("__next")))
+        for k in keys:
+            inside &= F.col(k) == F.col(f"__{k}")
+        matched = new_rows.join(old, inside, "left").groupBy(*attrs, ts, "__next")
+        new_rows = materialize(matched.agg(F.min_by("__held", "__opened").alias("__held")))
+        held = new_rows.where(F.col("__held").isNotNull()).withColumnRenamed("__held", key_col)
+        new_rows = new_rows.where(F.col("__held").isNull()).drop("__held")
+
     max_key = dim.select(F.coalesce(F.max(key_col), F.lit(0)).cast("bigint")).scalar()
-    keyed = assign_keys(new_rows.select(*attrs, ts, "__next"), [ts, *keys], max_key, key_col)
-    fresh = keyed.select(
+    keyed = assign_keys(new_rows, [ts, *keys], max_key, key_col)
+    fresh = (keyed if held is None else keyed.unionByName(held)).select(
         key_col,
         *attrs,
         F.to_date(ts).alias("start_date"),
@@ -108,18 +149,11 @@ def scd2_apply(
         F.when(F.col("__next").isNull(), 1).otherwise(0).cast("bigint").alias("is_current"),
         F.col(ts).alias("opened_at"),
     )
-
-    cur_marked = dim.join(closing.withColumn("__close", F.lit(True)), list(keys), "left")
-    is_closing = (F.col("is_current") == 1) & F.col("__close").isNotNull()
-    kept = cur_marked.select(
-        key_col,
-        *attrs,
-        "start_date",
-        F.when(is_closing, F.to_date("__next")).otherwise(F.col("end_date")).alias("end_date"),
-        F.when(is_closing, F.lit(0)).otherwise(F.col("is_current")).cast("bigint").alias("is_current"),
-        "opened_at",
+    closed = current.join(closing, list(keys)).select(
+        key_col, *attrs, "start_date", F.to_date("__next").alias("end_date"),
+        F.lit(0).cast("bigint").alias("is_current"), "opened_at",
     )
-    return kept.unionByName(fresh)
+    return closed.unionByName(fresh)
 
 
 def current_versions(dim: DataFrame) -> DataFrame:

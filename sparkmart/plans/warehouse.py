@@ -13,16 +13,32 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.dates import ntz
+from sparkmart.functions.dates import month_starts, ntz
 from sparkmart.functions import line_amount, money_to_double, norm_key, sum_money, trimmed
-from sparkmart.operators.dedup import current_orders, latest
-from sparkmart.operators.dimensions import assign_keys, current_versions, resolve_ties, scd1_apply, scd2_apply
+from sparkmart.operators.dedup import current_orders, latest, materialize
+from sparkmart.operators.dimensions import (
+    assign_keys,
+    current_versions,
+    late_keys,
+    resolve_ties,
+    scd1_apply,
+    scd2_apply,
+    scd2_changes,
+)
 from sparkmart.plans.loads import COMPACT_EVERY, extract_changes
 from sparkmart.plans.orders import CURRENT_ORDERS_SQL, WS_SQL
 from sparkmart.session import new_run_dir
 from sparkmart.sources import load
 from sparkmart.sources.lake import write_parquet
-from sparkmart.sources.state import commit_state, seed_state, write_version
+from sparkmart.sources.state import (
+    commit_state,
+    read_version,
+    seed_state,
+    version_path,
+    write_measured,
+    write_version,
+)
+from sparkmart.sources.tables import ddl
 
 TRACKED = ["name", "email", "city", "segment"]
 # Among customer rows with the same change time, the greatest trimmed city
@@ -36,11 +52,24 @@ def trimmed_customers(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", *[trimmed(c).alias(c) for c in TRACKED], "signup_date", "updated_at")
 
 
-def customer_scd2(customers: DataFrame, dim: DataFrame | None = None) -> DataFrame:
-    """Apply the customer feed to a type-2 dimension (new if `dim` is None)."""
-    rows = trimmed_customers(customers).drop("signup_date")
-    changes = resolve_ties(rows, ["customer_id"], "updated_at", TIE_ORDER)
-    return scd2_apply(dim, changes, ["customer_id"], TRACKED, "updated_at")
+def customer_changes(customers: DataFrame) -> DataFrame:
+    """Customer rows as the type-2 dimension takes them, one per change time."""
+    return resolve_ties(trimmed_customers(customers).drop("signup_date"), ["customer_id"], "updated_at", TIE_ORDER)
+
+
+def late_history(customers: DataFrame, seen: DataFrame) -> DataFrame:
+    """All rows, old and new, of the customers with a change that comes late."""
+    late = materialize(late_keys(customers, seen, ["customer_id"], "updated_at"))
+    return customer_changes(seen.unionByName(customers).join(late, "customer_id", "left_semi"))
+
+
+def customer_scd2(customers: DataFrame, dim: DataFrame | None = None, seen: DataFrame | None = None) -> DataFrame:
+    """Apply customer rows to a type-2 dimension (new if `dim` is None).
+
+    Rows may arrive late if `seen` holds those applied before; without it, a
+    row older than its customer's current version is ignored."""
+    complete = late_history(customers, seen) if dim is not None and seen is not None else None
+    return scd2_apply(dim, customer_changes(customers), ["customer_id"], TRACKED, "updated_at", complete=complete)
 
 
 def customer_scd2_history(customers: DataFrame) -> DataFrame:
@@ -199,61 +228,117 @@ def run_star_revenue_by_category_month(spark: SparkSession, data_dir: str) -> Da
 
 # ------------------------------------------------------------ warehouse ---
 
+WAREHOUSE_PIPELINE = "warehouse_customers_orders"
+STORED_DIM_DDL = (
+    "surrogate_key bigint, customer_id bigint, name string, email string, city string, segment string, "
+    "start_date date, end_date date, is_current bigint, opened_at timestamp_ntz, run_id bigint"
+)
+STORED_FACT_DDL = (
+    "order_id bigint, customer_key bigint, order_amount decimal(28,2), order_status string, sale_date date, "
+    "run_id bigint, updated_at timestamp_ntz"
+)
 
-def warehouse_run(
+
+def stored_dimension(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The customer dimension from the versions that each run wrote: the
+    newest run's row of every surrogate key."""
+    schema = ddl(STORED_DIM_DDL)
+    rows = spark.read.schema(schema).parquet(*paths) if paths else read_version(spark, None, schema)
+    return latest(rows, ["surrogate_key"], [F.col("run_id").desc()]).drop("run_id")
+
+
+def warehouse_load(
     spark: SparkSession,
     customers: DataFrame,
     feed: DataFrame,
     root: str,
     load_date: dt.date = LOAD_DATE,
+    seen_before: dt.date | None = None,
     initial_mark: dt.datetime = dt.datetime(2023, 12, 31),
-) -> DataFrame:
-    """One warehouse load; returns completed revenue by city of the linked
-    customer version.
+) -> tuple[list[str], list[str]]:
+    """One warehouse load of the rows changed after the stored mark and, if
+    given, before the date `seen_before`.
 
-    Orders after the stored mark are staged; the customer dimension takes the
-    type-2 changes (new versions keyed after the current maximum). Every
-    staged order replaces its fact by one that links to the customer's
+    The customer dimension takes the type-2 changes: the run writes only the
+    versions that it opens or closes, keyed after the current maximum. Every
+    changed order replaces its fact by one that links to the customer's
     current version, or by none if it is deleted or has no known customer.
     All folders of a run are new and count only once the state names them, so
-    a run that stopped midway can be repeated.
-    """
-    pipeline = "warehouse_customers_orders"
+    a run that stopped midway can be repeated. Returns the folders of the
+    dimension and those of the facts now in force."""
     loaded_at = dt.datetime.combine(load_date, dt.time())
-    state = seed_state(spark, root, pipeline, initial_mark, loaded_at)
+    people = seed_state(spark, root, f"{WAREHOUSE_PIPELINE}: dimension", dt.datetime(1, 1, 1), loaded_at)
+    state = seed_state(spark, root, WAREHOUSE_PIPELINE, initial_mark, loaded_at)
     run_id = int(state["run_id"]) + 1
-    staged = spark.read.parquet(write_version(extract_changes(feed, state["last_run_time"]), root, "staging", run_id))
-
-    old_dim = spark.read.parquet(state["table_path"]) if state["table_path"] else None
-    dim_version = write_version(customer_scd2(customers, old_dim), root, "dim_customers", run_id)
-    dim = spark.read.parquet(dim_version)
-
-    keys = current_versions(dim).select("customer_id", F.col("surrogate_key").alias("__key"))
+    if seen_before is not None:
+        customers, feed = (rows.where(F.col("updated_at") < ntz(seen_before)) for rows in (customers, feed))
+
+    versions = list(people["delta_paths"] or [])
+    customers = customers.where(F.col("updated_at") > ntz(people["last_run_time"]))
+    newest = customers.agg(F.max("updated_at")).first()[0]
+    if newest is not None:
+        version = int(people["run_id"]) + 1
+        changes = customer_changes(customers)
+        delta = scd2_changes(stored_dimension(spark, versions), changes, ["customer_id"], TRACKED, "updated_at")
+        versions.append(write_version(delta.withColumn("run_id", F.lit(version).cast("bigint")), root, "dim_customers", version))
+        if len(versions) > COMPACT_EVERY:
+            merged = stored_dimension(spark, versions).withColumn("run_id", F.lit(version).cast("bigint"))
+            versions = [write_version(merged, root, "dim_customers", version)]
+        commit_state(spark, root, people["pipeline_name"], version, newest, None, 0, loaded_at, versions)
+
+    keys = current_versions(stored_dimension(spark, versions)).select("customer_id", F.col("surrogate_key").alias("__key"))
     live = F.coalesce(F.col("is_deleted"), F.lit(0)) != 1
-    changed = staged.join(keys, "customer_id", "left").select(
+    changed = extract_changes(feed, state["last_run_time"]).join(keys, "customer_id", "left").select(
         "order_id", F.when(live, F.col("__key")).alias("customer_key"),
         line_amount("quantity", "price").alias("order_amount"),
         trimmed("order_status").alias("order_status"),
-        F.lit(load_date).alias("sale_date"), F.lit(run_id).cast("bigint").alias("run_id"),
+        F.lit(load_date).alias("sale_date"), F.lit(run_id).cast("bigint").alias("run_id"), "updated_at",
     )
-    deltas = [*(state["delta_paths"] or []), write_version(changed, root, "fact_sales", run_id)]
+    path = version_path(root, "fact_sales", run_id)
+    written = write_measured(changed, path, rows=F.count(F.lit(1)), newest=F.max("updated_at"))
+    if not written["rows"]:
+        return versions, list(state["delta_paths"] or [])
+    deltas = [*(state["delta_paths"] or []), path]
     if len(deltas) > COMPACT_EVERY:
         deltas = [write_version(warehouse_facts(spark, deltas), root, "fact_sales", run_id)]
+    commit_state(spark, root, WAREHOUSE_PIPELINE, run_id, written["newest"], None, written["rows"], loaded_at, deltas)
+    return versions, deltas
 
-    rows, newest = staged.agg(F.count(F.lit(1)), F.max("updated_at")).first()
-    mark = max(newest or state["last_run_time"], state["last_run_time"])
-    commit_state(spark, root, pipeline, run_id, mark, dim_version, rows, loaded_at, deltas)
 
-    done = warehouse_facts(spark, deltas).where(F.lower(F.col("order_status")) == "completed")
-    cities = dim.select(F.col("surrogate_key").alias("customer_key"), norm_key("city").alias("city"))
-    return done.join(cities, "customer_key").groupBy("city").agg(
+def completed_revenue(spark: SparkSession, versions: list[str], facts: list[str], by: list[str]) -> DataFrame:
+    """Completed revenue by city of the linked customer version, or also by
+    the date of the load that made the fact."""
+    done = warehouse_facts(spark, facts).where(F.lower("order_status") == "completed")
+    cities = stored_dimension(spark, versions).select(F.col("surrogate_key").alias("customer_key"), norm_key("city").alias("city"))
+    return done.join(cities, "customer_key").groupBy(*by).agg(
         money_to_double(sum_money("order_amount")).alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
     )
 
 
+def warehouse_run(
+    spark: SparkSession, customers: DataFrame, feed: DataFrame, root: str, load_date: dt.date = LOAD_DATE
+) -> DataFrame:
+    """One warehouse load; returns completed revenue by city."""
+    return completed_revenue(spark, *warehouse_load(spark, customers, feed, root, load_date), by=["city"])
+
+
+def run_warehouse_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A load on the first of every month from February 2024 until every row
+    has been seen; completed revenue by load date and city after the last."""
+    root = new_run_dir(spark, "warehouse_monthly")
+    customers, feed = load(spark, data_dir, "customer_feed"), load(spark, data_dir, "order_feed")
+    newest = [t.agg(F.max("updated_at")).first()[0] for t in (customers, feed)]
+    for day in month_starts(dt.date(2024, 2, 1), max(filter(None, newest), default=None)):
+        stored = warehouse_load(spark, customers, feed, root, load_date=day, seen_before=day)
+    report = completed_revenue(spark, *stored, by=["sale_date", "city"])
+    return report.select("sale_date", "city", "orders", "revenue")
+
+
 def warehouse_facts(spark: SparkSession, deltas: list[str]) -> DataFrame:
     """The current fact of every order: its newest run's, if that gave one."""
+    if not deltas:
+        return read_version(spark, None, ddl(STORED_FACT_DDL))
     newest = latest(spark.read.parquet(*deltas), ["order_id"], [F.col("run_id").desc()])
     return newest.where(F.col("customer_key").isNotNull())
 
@@ -354,3 +439,31 @@ LEFT JOIN dim t ON c.customer_id = t.customer_id AND t.start_date <= CAST(c.crea
     AND (t.end_date IS NULL OR CAST(c.created_at AS DATE) < t.end_date)
 LEFT JOIN dim n ON c.customer_id = n.customer_id AND n.is_current = 1
 """
+
+# Reference SQL: the load of month m holds a fact for every order last changed
+# in the month before it. Its link is the customer version current at that load.
+WAREHOUSE_MONTHLY_LOAD_SQL = f"""
+WITH {SCD2_SQL},
+seen AS (
+    SELECT *, greatest(CAST(date_trunc('month', updated_at) + INTERVAL 1 MONTH AS DATE), DATE '2024-02-01') AS sale_date
+    FROM order_feed WHERE order_id IS NOT NULL AND updated_at > TIMESTAMP '2023-12-31'
+),
+facts AS (
+    SELECT * FROM seen QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY updated_at DESC, ingested_at DESC, order_status DESC NULLS LAST,
+                                       is_deleted DESC NULLS LAST, customer_id DESC NULLS LAST,
+                                       product_id DESC NULLS LAST, quantity DESC NULLS LAST, price DESC NULLS LAST,
+                                       currency DESC NULLS LAST, created_at DESC NULLS LAST) = 1
+),
+versions AS (
+    SELECT customer_id, city, updated_at AS opened,
+           lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS closed
+    FROM opened
+)
+SELECT f.sale_date, lower(trim(v.city, {WS_SQL})) AS city, count(*) AS orders,
+       CAST(sum(round(CAST(f.quantity AS DECIMAL(18,0)) * CAST(f.price AS DECIMAL(18,2)), 2)) AS DOUBLE) AS revenue
+FROM facts f JOIN versions v ON f.customer_id = v.customer_id AND v.opened < f.sale_date
+    AND (v.closed IS NULL OR v.closed >= f.sale_date)
+WHERE coalesce(f.is_deleted, 0) <> 1 AND lower(trim(f.order_status, {WS_SQL})) = 'completed'
+GROUP BY 1, 2
+"""

@@ -92,6 +92,49 @@ def test_warehouse_second_load(spark, monkeypatch):
     assert load_once(people, rows) == expected
 
 
+def test_late_customer_changes_in_any_order(spark):
+    # Made-up changes, loaded in three parts; 8 moves away and back, 9 re-sends
+    # unchanged rows, and late rows fall before, between and after them.
+    def row(key, city, day):
+        return (key, "A name", None, city, None, None, T(2024, 5, day))
+
+    rows = [
+        row(8, "Lima", 1), row(8, "Lima", 3), row(8, "Oslo", 5), row(8, "Lima", 9), row(8, "Oslo", 11),
+        row(9, "Cork", 2), row(9, "Cork", 4), row(9, "Cork", 8), row(9, "Bonn", 6), row(7, "Rome", 7),
+    ]
+    columns = ["customer_id", "city", "start_date", "end_date", "is_current", "opened_at"]
+    at_once = sorted(map(str, warehouse.customer_scd2(_customers(spark, rows)).select(*columns).collect()))
+    for parts in ([0, 2, 0, 1, 1, 0, 0, 0, 1, 2], [2, 1, 0, 0, 1, 1, 2, 0, 1, 0], [1, 1, 0, 1, 2, 2, 1, 0, 2, 1]):
+        dim, seen = None, _customers(spark, [])
+        for number in range(3):
+            part = _customers(spark, [r for r, p in zip(rows, parts, strict=True) if p == number])
+            before = {} if dim is None else {(r.customer_id, r.opened_at): r.surrogate_key for r in dim.collect()}
+            dim, seen = warehouse.customer_scd2(part, dim, seen).checkpoint(), seen.unionByName(part)
+            after = {(r.customer_id, r.opened_at): r.surrogate_key for r in dim.collect()}
+            assert sorted(after.values()) == list(range(1, len(after) + 1)) and set(before.values()) <= set(after.values())
+            assert all(after.get(version, key) == key for version, key in before.items())
+        assert sorted(map(str, dim.select(*columns).collect())) == at_once
+
+    # A late row with the change time of a known one replaces it if its city is greater.
+    first, late = _customers(spark, [row(8, "Oslo", 5), row(8, "Lima", 9)]), _customers(spark, [row(8, "Oslo", 9)])
+    dim = warehouse.customer_scd2(late, warehouse.customer_scd2(first), first)
+    assert [(r.surrogate_key, r.city, r.is_current) for r in dim.collect()] == [(1, "Oslo", 1)]
+
+
+def test_warehouse_loads_write_only_changed_customers(spark, sf0001):
+    customers, feed = load(spark, sf0001, "customer_feed"), load(spark, sf0001, "order_feed")
+    root = new_run_dir(spark, "test_monthly")
+    for month in (3, 6, 7):
+        day = dt.date(2024, month, 1)
+        versions, facts = warehouse.warehouse_load(spark, customers, feed, root, day, seen_before=day)
+    seen = customers.where(F.col("updated_at") < F.lit("2024-07-01").cast("timestamp_ntz"))
+    dim = warehouse.stored_dimension(spark, versions)
+    assert sorted(map(str, dim.collect())) == sorted(map(str, warehouse.customer_scd2(seen).select(*dim.columns).collect()))
+    june = seen.where(F.col("updated_at") >= F.lit("2024-06-01").cast("timestamp_ntz")).select("customer_id")
+    assert spark.read.parquet(versions[-1]).join(june, "customer_id", "left_anti").count() == 0
+    assert warehouse.warehouse_load(spark, customers, feed, root, day, seen_before=day) == (versions, facts)
+
+
 def test_scd2_properties_on_feed(spark, sf001):
     dim = warehouse.customer_scd2(load(spark, sf001, "customer_feed")).cache()
     per_key = dim.groupBy("customer_id").agg(F.sum("is_current").alias("cur"))
