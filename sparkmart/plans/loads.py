@@ -22,8 +22,9 @@ from sparkmart.sources.tables import ddl
 
 from sparkmart.functions import line_amount, trimmed
 from sparkmart.operators.changes import merge_newer, upsert
-from sparkmart.operators.dedup import current_orders, latest, version_order
+from sparkmart.operators.dedup import current_orders, latest, materialize, version_order
 from sparkmart.sources import load
+from sparkmart.sources.lake import key_ranges
 from sparkmart.sources.state import (
     commit_state,
     read_state,
@@ -301,6 +302,34 @@ def backfill_run(
     return {"run_id": run_id if written else state["run_id"], "fact_path": base, "mark": state["last_run_time"], "rows": written}
 
 
+def load_gaps(feed: DataFrame, fact: DataFrame, ranges: int = 1024) -> DataFrame:
+    """Which change dates to backfill: per date, the orders that the fact lacks
+    and those it holds in an older version than the feed.
+
+    Feed and fact are first compared by ranges of order ids, with one checksum
+    each. Only ranges that differ are then compared order by order, so a feed
+    laid out by order id is mostly not read again. An order counts on the date
+    of its newest change."""
+    ids = key_ranges(feed, "order_id", ranges)
+    source = feed.where(F.col("order_id").isNotNull()).select("order_id", "updated_at", ids.number("order_id").alias("range"))
+    held = fact.select("order_id", "updated_at", ids.number("order_id").alias("range"))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("range", "order_id").agg(F.max("updated_at").alias("updated_at"))
+
+    def checksums(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("range").agg(F.bit_xor(F.xxhash64("order_id", "updated_at")).alias(name))
+
+    sums = checksums(newest(source), "source").join(checksums(held, "held"), "range", "left")
+    differing = F.broadcast(materialize(sums.where(~F.col("source").eqNullSafe(F.col("held"))).select("range")))
+    loaded = held.join(differing, "range", "left_semi").select("order_id", F.col("updated_at").alias("loaded_at"))
+    compared = newest(source.join(differing, "range", "left_semi")).join(loaded, "order_id", "left")
+    missing, stale = F.col("loaded_at").isNull(), F.coalesce(F.col("loaded_at") < F.col("updated_at"), F.lit(False))
+    return compared.where(missing | stale).groupBy(F.to_date("updated_at").alias("change_date")).agg(
+        F.count_if(missing).alias("missing_orders"), F.count_if(stale).alias("stale_orders")
+    )
+
+
 def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full load of the order feed followed by a repeated run (which finds
     nothing new); returns the run log of both runs."""

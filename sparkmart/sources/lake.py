@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,19 +59,38 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def files_by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The CSV files under `path` with (True) and without (False) a line break
+    inside a quoted field: a line that opens a quote and doesn't close it has an
+    odd number of them."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit(CSV_OPTIONS["quote"])))
+    lines = spark.read.text(path).select((quotes % 2 == 1).alias("open"), F.col("_metadata.file_path").alias("file"))
+    files: dict[bool, list[str]] = {True: [], False: []}
+    for file, is_open in lines.groupBy("file").agg(F.bool_or("open")).collect():
+        files[is_open].append(unquote(file))
+    return files
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, corrupt_column: str | None = None) -> DataFrame:
     """Read CSV with a declared schema (never inferred).
 
     With `corrupt_column`, lines that do not parse keep their raw text in
-    that column (PERMISSIVE mode) instead of failing the job.
+    that column (PERMISSIVE mode) instead of failing the job. Large files are
+    read by many tasks, except those with line breaks inside fields: only one
+    task can tell where their records begin.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("emptyValue", "")
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", "")
     if corrupt_column:
         schema = StructType(schema.fields + [StructType.fromDDL(f"{corrupt_column} string").fields[0]])
         reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
     else:
         reader = reader.option("mode", "FAILFAST")
-    return reader.schema(schema).csv(path)
+    reader = reader.schema(schema)
+    files = files_by_line_breaks(spark, path)
+    if not files[True]:
+        return reader.csv(path)
+    whole = reader.option("multiLine", "true").csv(files[True])
+    return whole.unionAll(reader.option("multiLine", "false").csv(files[False])) if files[False] else whole
 
 
 def write_layer(df: DataFrame, root: str, layer: str, name: str) -> str:

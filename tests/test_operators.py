@@ -16,6 +16,8 @@ from sparkmart.operators.changes import conform, merge_newer, upsert
 from sparkmart.operators.dedup import current_orders
 from sparkmart.operators.relational import ties_at_extreme, top_k
 from sparkmart.operators.scan import ntile_from_row_number, ranked_scan, sequence_scan
+from sparkmart.session import new_run_dir
+from sparkmart.sources.lake import read_csv, write_csv
 
 
 def _rows(df, *cols):
@@ -194,3 +196,21 @@ def test_wall_clock_literals_and_gaps_ignore_zones(spark):
         assert row.gap == 7200.5 and row.before is True
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_large_csv_files_are_read_by_several_tasks(spark):
+    # Made-up rows: quotes, commas and blanks in fields; one file also has line breaks.
+    plain = spark.range(20000).selectExpr("id", """concat('a "quoted", text ', id) AS note""").coalesce(1)
+    root = new_run_dir(spark, "test_csv_split")
+    write_csv(plain, f"{root}/plain")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        found = read_csv(spark, f"{root}/plain", plain.schema)
+        assert found.rdd.getNumPartitions() > 4 and found.exceptAll(plain).count() == 0 and found.count() == 20000
+        broken = plain.limit(2000).selectExpr("id", "concat(note, '\\nnext ', id) AS note").coalesce(1)
+        write_csv(broken, f"{root}/plain", mode="append")
+        both = read_csv(spark, f"{root}/plain", plain.schema)
+        assert both.rdd.getNumPartitions() > 4 and both.exceptAll(plain.unionAll(broken)).count() == 0 and both.count() == 22000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -204,6 +204,25 @@ def test_incremental_runs(spark):
     assert {r.order_id for r in loads.current_fact(spark, root).collect()} == {101, 102, 103}
 
 
+def test_gaps_of_a_load_are_closed_by_backfills(spark, sf0001):
+    feed = load(spark, sf0001, "order_feed")
+    root = new_run_dir(spark, "test_gaps")
+    state = None
+    for cut in (T(2024, 9, 1), T(2025, 4, 1), T(2026, 3, 1)):
+        state = loads.incremental_run(spark, feed, root, landed_before=cut, state=state)
+    fact = {r.order_id: r.updated_at for r in loads.current_fact(spark, root).collect()}
+    newest = feed.where("order_id IS NOT NULL").groupBy("order_id").agg(F.max("updated_at")).collect()
+    expected: dict = {}
+    for key, changed in newest:
+        if fact.get(key) != changed:
+            counts = expected.setdefault(changed.date(), [0, 0])
+            counts[key in fact] += 1
+    gaps = {r.change_date: [r.missing_orders, r.stale_orders] for r in loads.load_gaps(feed, loads.current_fact(spark, root), ranges=50).collect()}
+    assert gaps == expected and gaps
+    loads.backfill_run(spark, feed, root, min(gaps), max(gaps))
+    assert loads.load_gaps(feed, loads.current_fact(spark, root)).count() == 0
+
+
 def test_load_run_log(spark, sf0001):
     log = loads.load_run_log(spark, sf0001)
     steps = {(r.run_id, r.step_name, r.status) for r in log.collect()}
