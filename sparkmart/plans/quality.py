@@ -107,35 +107,34 @@ def describe_numeric(df: DataFrame, columns: list[str], quantiles=(0.25, 0.5, 0.
     """count, mean, sample std, min, exact linear-interpolated quartiles, max;
     a column without values has count 0 and NULL for the rest.
 
-    Values are unpivoted to (column_name, v); moments come from one
-    aggregate. For quartiles each column's values are numbered in sorted
-    order by a distributed scan, and only the rows at the needed positions
-    (two per quantile and column, a bounded set) are kept.
+    Values are unpivoted and counted, so only distinct values are shuffled and
+    sorted. A distributed scan gives each its running count, which says where
+    it stands among all values; two places per quantile and column are kept.
     """
-    long = (
-        df.select(F.monotonically_increasing_id().alias("__rid"), *[F.col(c).cast("double").alias(c) for c in columns])
-        .unpivot(["__rid"], columns, "column_name", "v")
-        .where(F.col("v").isNotNull())
-    )
-    numbered = sequence_scan(long, segment=["column_name"], order=["v", "__rid"])
-    # Moments come from the scan's output, which is already materialized,
-    # so the feed is read and unpivoted once.
-    moments = numbered.groupBy("column_name").agg(
-        F.count("v").alias("count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], columns, "column_name", "v")
+    distinct = long.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    counted = sequence_scan(distinct, segment=["column_name"], order=["v"], running="n").drop("seq", "lag1")
+    totals = counted.groupBy("column_name").agg(
+        F.sum("n").alias("count"),
+        (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
+    # One row per column.
+    squares = F.sum(F.col("n") * F.pow(F.col("v") - F.col("mean"), 2))
+    spread = counted.join(F.broadcast(totals.select("column_name", "mean", "count")), "column_name").groupBy("column_name")
+    std = spread.agg(F.sqrt(squares / F.nullif(F.max("count") - 1, F.lit(0))).alias("std"))
+    moments = totals.join(std, "column_name")
     qs = F.array(*[F.lit(float(x)) for x in quantiles])
-    wanted = moments.select("column_name", "count", F.explode(qs).alias("q"))
+    wanted = totals.select("column_name", "count", F.explode(qs).alias("q"))
     pos = F.col("q") * (F.col("count") - 1)
     wanted = wanted.select(
         "column_name", "q", (F.floor(pos) + 1).alias("lo"), (F.ceil(pos) + 1).alias("hi"),
         (pos - F.floor(pos)).alias("frac"),
     )
     picks = wanted.select("column_name", F.explode(F.array_distinct(F.array("lo", "hi"))).alias("seq")).distinct()
-    values = numbered.join(F.broadcast(picks), ["column_name", "seq"], "inner").select("column_name", "seq", "v")
+    holds = (F.col("seq") <= F.col("running")) & (F.col("seq") > F.col("running") - F.col("n"))
+    values = counted.join(F.broadcast(picks), "column_name").where(holds).select("column_name", "seq", "v")
     lo = values.select("column_name", F.col("seq").alias("lo"), F.col("v").alias("v_lo"))
     hi = values.select("column_name", F.col("seq").alias("hi"), F.col("v").alias("v_hi"))
     interp = wanted.join(lo, ["column_name", "lo"]).join(hi, ["column_name", "hi"]).select(
