@@ -40,9 +40,17 @@ class DigestIndex:
     def entries(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def _dealt(self, df: DataFrame) -> DataFrame:
+        """`df` dealt out like the buckets, so that these are read in place."""
+        return df.repartition(self.buckets, "digest")
+
     def unseen(self, df: DataFrame) -> DataFrame:
         """The rows of `df` whose digest the index does not have yet."""
-        return df.join(self.entries().select("digest").hint("merge"), "digest", "left_anti")
+        return self._dealt(df).join(self.entries().select("digest").hint("merge"), "digest", "left_anti")
+
+    def known(self, digests: DataFrame) -> DataFrame:
+        """The entries of those `digests` that the index has."""
+        return self._dealt(digests).join(self.entries().hint("merge"), "digest")
 
     def append(self, entries: DataFrame) -> None:
         """Add entries (digest, keep_id, group_size) that `unseen` returned."""
@@ -51,6 +59,26 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.name)
 
 
+def text_digests(df: DataFrame, id_col: str, text: str) -> DataFrame:
+    """(id, digest, row) of every row, stored; row is a unique number."""
+    digests = df.select(F.col(id_col).alias("id"), text_digest(text).alias("digest"), F.monotonically_increasing_id().alias("row"))
+    return stored(digests, "exact-rows")
+
+
+def _judged(rows: DataFrame, index: DigestIndex) -> DataFrame:
+    """Index the new texts of a batch and judge each of its rows.
+
+    What the index knew of the batch is stored before anything is appended:
+    results of several batches may be read together later, when the index has
+    grown."""
+    groups = rows.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size"))
+    known = stored(index.known(groups.select("digest")), "exact-known")
+    new = stored(index.unseen(groups).select("digest", F.col("last.id").alias("keep_id"), "group_size", F.col("last.row").alias("keep_row")), "exact-new")
+    index.append(new)
+    entries = new.unionByName(known.withColumn("keep_row", F.lit(None).cast("long")))
+    return rows.join(entries, "digest").withColumn("kept", F.coalesce(F.col("row") == F.col("keep_row"), F.lit(False)))
+
+
 def deduplicate(df: DataFrame, index: DigestIndex, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of `df`: id, text_sha256, keep_id, group_size, kept.
 
@@ -59,20 +87,26 @@ def deduplicate(df: DataFrame, index: DigestIndex, id_col: str = "doc_id", text:
     the index already has the text, the indexed document stays and the whole
     batch group is dropped. group_size counts the rows of the text in the
     batch that brought it into the index. The new texts are indexed."""
-    rows = stored(
-        df.select(F.col(id_col).alias("id"), text_digest(text).alias("digest"), F.monotonically_increasing_id().alias("row")),
-        "exact-rows",
-    )
-    groups = rows.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size"))
-    new = stored(index.unseen(groups).select("digest", F.col("last.id").alias("keep_id"), "group_size", "last.row"), "exact-new")
-    index.append(new)
-    entries = index.spark.read.parquet(index.path).join(new.select("digest", F.col("row").alias("keep_row")), "digest", "left")
-    return rows.join(entries, "digest").select(
-        F.col("id").alias(id_col),
-        F.col("digest").alias("text_sha256"),
-        "keep_id",
-        "group_size",
-        F.coalesce(F.col("row") == F.col("keep_row"), F.lit(False)).alias("kept"),
+    judged = _judged(text_digests(df, id_col, text), index)
+    return judged.select(F.col("id").alias(id_col), F.col("digest").alias("text_sha256"), "keep_id", "group_size", "kept")
+
+
+def deduplicate_table(df: DataFrame, index: DigestIndex, id_col: str = "doc_id", text: str = "text", batches: int = 3) -> DataFrame:
+    """Like `deduplicate`, for a whole table that is indexed in batches of
+    falling ids: later ones meet the index that earlier ones have filled, and
+    the row with the largest id still stays. group_size counts the rows of the
+    text in all batches."""
+    rows = text_digests(df, id_col, text)
+    cuts = rows.agg(F.percentile_approx("id", [k / batches for k in range(1, batches)])).first()[0] or []
+    edges = [None, *sorted(set(cuts), reverse=True), None]
+    judged = None
+    for high, low in zip(edges, edges[1:]):
+        within = F.lit(True) if high is None else F.coalesce(F.col("id") <= high, F.lit(True))
+        batch = _judged(rows.where(within if low is None else within & (F.col("id") > low)), index)
+        judged = batch if judged is None else judged.unionByName(batch)
+    sizes = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
+    return judged.drop("group_size").join(sizes, "digest").select(
+        F.col("id").alias(id_col), F.col("digest").alias("text_sha256"), "keep_id", "group_size", "kept"
     )
 
 
@@ -95,5 +129,5 @@ def run_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the document that stays for its text, the number of
     documents with that text, and whether it is the one that stays."""
     index = DigestIndex(spark, new_run_dir(spark, "digest-index"))
-    result = deduplicate(table(spark, data_dir, "documents"), index)
+    result = deduplicate_table(table(spark, data_dir, "documents"), index)
     return result.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

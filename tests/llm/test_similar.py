@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
 
 from sparkmart.llm.components import connected_components
-from sparkmart.llm.exact import DigestIndex, deduplicate, drop_copies
+from sparkmart.llm.exact import DigestIndex, deduplicate, deduplicate_table, drop_copies
 from sparkmart.llm.jaccard import drop_similar, least_difference, parity, similar_texts
 from sparkmart.llm.vectors import near_vectors
 from sparkmart.session import new_run_dir
@@ -97,6 +98,28 @@ def test_exact_copies_over_two_batches(spark):
     assert deduplicate(spark.createDataFrame([], ROW), index).count() == 0
 
 
+def test_results_of_several_batches_are_whole(spark):
+    # Made-up texts; without broadcasts, as between large tables.
+    draw = random.Random(9)
+    rows = [(draw.choice([None, *range(400)]), f"text {draw.randrange(90)}" if k % 3 else "the same", 0.0, "x") for k in range(900)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        index = DigestIndex(spark, new_run_dir(spark, "test-index"), buckets=4)
+        found = deduplicate_table(spark.createDataFrame(rows, ROW), index).collect()
+        plan = index.known(spark.createDataFrame([("a",)], "digest string"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange") == 1  # the batch is shuffled, the index is not
+    groups: dict[str, list] = {}
+    for number, text, _, _ in rows:
+        groups.setdefault(hashlib.sha256(text.encode()).hexdigest(), []).append(-1 if number is None else number)
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in found) == sorted(i for ids in groups.values() for i in ids)
+    assert all((r.keep_id, r.group_size) == (max(groups[r.text_sha256]), len(groups[r.text_sha256])) for r in found)
+    assert sorted((r.text_sha256, r.doc_id) for r in found if r.kept) == sorted((d, max(ids)) for d, ids in groups.items())
+    assert index.entries().count() == len(groups)
+
+
 def test_near_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(40, 16))
