@@ -5,5 +5,6 @@ Each module holds one operator with a general DataFrame interface and the
 tokenization (`bpe`), quality scoring (`quality`), URL filtering (`urls`),
 chat formatting (`chat`), near-duplicate vectors (`vectors`), licence
 recognition (`licenses`), near-duplicate texts (`jaccard`), web archives
-(`warc`), exact duplicates (`exact`) and sequence packing (`packing`).
+(`warc`), exact duplicates (`exact`), sequence packing (`packing`), sentencepiece
+tokenization (`pieces`), periodic runs (`periodic`) and infilling (`infill`).
 """
