@@ -17,6 +17,7 @@ licences they name. Other licences give no result, as if there were none.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ SENTENCES = {
     ),
     "mit_condition": ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",),
     "isc_grant": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     "0bsd_grant": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",),
@@ -84,6 +86,9 @@ SENTENCES = {
     "reserved": ("All rights reserved.",),
 }
 
+# How a sentence ends that names its holder, so that its beginning varies.
+ENDINGS = {"bsd_names": "be used to endorse or promote products derived from this software without specific prior written permission."}
+
 # Licences by the ordered sentences that declare them. Sentences follow each
 # other directly; "not" before the last one means that it must not follow.
 RULES = (
@@ -152,7 +157,9 @@ def sentence_ids(text: Column, known: dict[str, str]) -> Column:
     names = F.map_from_arrays(F.array(*map(F.lit, known)), F.array(*map(F.lit, known.values())))
 
     def identifier(piece: Column) -> Column:
-        return F.try_element_at(names, F.regexp_replace(F.lower(piece), _OTHER, ""))
+        normal = F.regexp_replace(F.lower(piece), _OTHER, "")
+        by_ending = [F.when(normal.endswith(_normal(ending)), F.lit(name)) for name, ending in ENDINGS.items()]
+        return F.coalesce(F.try_element_at(names, normal), *by_ending)
 
     def identifiers(sentence: Column) -> Column:
         return F.when(identifier(sentence).isNotNull(), F.array(identifier(sentence))).otherwise(F.transform(F.split(sentence, r"\n"), identifier))
@@ -182,10 +189,11 @@ def recognise(df: DataFrame, text: str = "text", licences: str = "licences", sen
     Null and empty texts declare none. Columns with the new names are replaced."""
     kept = [F.col(f"`{c}`") for c in df.columns if c not in (text, licences, sentences)]
     whole, known, none = F.coalesce(F.col(text), F.lit("")), _known(), F.array().cast("array<string>")
-    found = df.select(*kept, sentence_ids(whole, known).alias("__ids"), spdx_licences(whole).alias("__spdx"))
-    declared = F.array_compact(F.array(*(F.when(_declares(F.col("__ids"), rule, known), F.lit(name)) for name, rule in RULES)))
-    noticed = F.when(F.size("__ids") == 0, none).otherwise(declared)
-    return found.select(*kept, F.array_sort(F.array_distinct(F.concat(noticed, "__spdx"))).alias(licences), F.col("__ids").alias(sentences))
+    ids, spdx = (f"__{name}_{uuid.uuid4().hex[:8]}" for name in ("ids", "spdx"))
+    found = df.select(*kept, sentence_ids(whole, known).alias(ids), spdx_licences(whole).alias(spdx))
+    declared = F.array_compact(F.array(*(F.when(_declares(F.col(ids), rule, known), F.lit(name)) for name, rule in RULES)))
+    noticed = F.when(F.size(ids) == 0, none).otherwise(declared)
+    return found.select(*kept, F.array_sort(F.array_distinct(F.concat(noticed, spdx))).alias(licences), F.col(ids).alias(sentences))
 
 
 def run_document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,6 +193,21 @@ def test_licences_of_headers_and_spdx_lines(spark):
     assert {r.id: r.licences for r in found} == texts
 
 
+@pytest.mark.parametrize("names", [
+    "Neither the name of the University nor the names of its contributors may be used to endorse\n   or promote",
+    "* Neither the name of Example Inc. nor the names of its\n   contributors may be used to endorse or promote",
+    "3. The name of the author may not be used to endorse or promote",
+])
+def test_notices_that_name_their_holder(spark, names):
+    bsd = "Copyright (c) 2001, Example\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:\n\n"
+    bsd += "1. Redistributions of source code must retain the above copyright\n   notice, this list of conditions and the following disclaimer.\n"
+    bsd += "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the\n   documentation and/or other materials provided with the distribution.\n"
+    isc = "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.\n"
+    rows = [(1, f"{bsd}{names} products\n   derived from this software without specific prior written permission.\n", 0), (2, bsd, 0), (3, isc, 0)]
+    found = licenses.recognise(spark.createDataFrame(rows, "doc_id long, text string, __ids long")).collect()
+    assert {r.doc_id: r.licences for r in found} == {1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: ["ISC"]}
+
+
 def test_archives_round_trip(spark):
     page = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 9
     pages = [(3, "http://a/", page), (1, "http://b/\r\nX: 1", page), (2, None, "short"), (4, "http://c/", "short"), (5, "", None), (6, "http://d/", "z" * 200000), (1, "http://b/", page)]
