@@ -1,8 +1,9 @@
 """Near-duplicate texts: an exact Jaccard join of word-shingle sets.
 
 Two sets that are similar enough share one of their first elements under any
-common order, so only a prefix of each set is indexed. The order puts rare
-shingles first. For them a single shared shingle makes a candidate; for
+common order, so only a prefix of each set is indexed. The order goes by
+frequency, so that passages which many texts repeat come last and rarely make
+candidates. For rare shingles a single shared one makes a candidate; for
 frequent ones the prefix is extended so that similar sets must share several,
 and pairs of shingles are indexed instead. To keep the number of pairs in
 proportion to the prefix, shingles are dealt into groups and paired within a
@@ -21,8 +22,8 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterator, Sequence
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -37,19 +38,33 @@ from sparkmart.llm.words import mix, shingle_sets
 
 COUNTERS = 1 << 22
 SLICES = 64
-FREQUENT = 8  # times the mean counter
+FREQUENT = 8  # times the mean counter, which is taken as 1 at least
 CENTRES = 3
 PARITY_BITS = 1024
-SKETCH = ("s0", "s1", "s2", "s3")
+SKETCH = tuple(f"s{k}" for k in range(16))  # 64 bits each
+SHORT = 4
 FILTER_BITS = 1 << 25
 
 
-def frequent_shingles(df: DataFrame, text: str, n: int) -> bytes:
-    """One byte per counter: 0 where shingles are rare, else the order of
-    magnitude of their count.
+def frequency_levels(counts: np.ndarray) -> tuple[bytes, int]:
+    """One byte per counter, which rises with the count, and the least value
+    of frequent shingles.
 
-    Shingles of all texts are counted in a fixed number of hashed counters,
-    so the result has the same size for every corpus."""
+    Levels part the counters into equal shares and, above the mean, by quarter
+    octaves too. A passage that several texts repeat so stands out from the
+    shingles that only one text has, whatever the size of the corpus."""
+    mean = max(1.0, counts.mean())
+    octaves = mean * 2.0 ** (np.arange(120) / 4)
+    bounds = np.unique(np.concatenate([np.quantile(counts, np.arange(1, 128) / 128), octaves]))
+    levels = np.searchsorted(bounds, counts, side="right").astype(np.uint8)
+    return levels.tobytes(), int(np.searchsorted(bounds, FREQUENT * mean, side="right"))
+
+
+def shingle_frequencies(df: DataFrame, text: str, n: int) -> tuple[bytes, int]:
+    """The frequency levels of the shingles of all texts.
+
+    They are counted in a fixed number of hashed counters, so the result has
+    the same size for every corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
@@ -78,10 +93,8 @@ def frequent_shingles(df: DataFrame, text: str, n: int) -> bytes:
     schema = "slice int, counts binary"
     parts = df.select(text).mapInArrow(count, schema).repartition(SLICES, "slice").mapInPandas(add, schema).collect()
     if not parts:
-        return bytes(COUNTERS)
-    counts = np.concatenate([np.frombuffer(zlib.decompress(r["counts"]), dtype=np.int64) for r in sorted(parts)])
-    times = counts / (FREQUENT * counts.mean())
-    return np.where(times >= 1, 1 + np.log2(np.maximum(times, 1)), 0).astype(np.uint8).tobytes()
+        return bytes(COUNTERS), 1
+    return frequency_levels(np.concatenate([np.frombuffer(zlib.decompress(r["counts"]), dtype=np.int64) for r in sorted(parts)]))
 
 
 @cache
@@ -94,15 +107,16 @@ def size_bounds(part: int, whole: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def index_keys(shingles: np.ndarray, weights: np.ndarray, part: int, whole: int) -> np.ndarray:
-    """The index keys of one set: two sets whose Jaccard similarity is at
-    least part/whole have a key in common."""
+def index_keys(shingles: np.ndarray, levels: np.ndarray, frequent: int, part: int, whole: int) -> np.ndarray:
+    """The index keys of one set, given the frequency level of each shingle
+    and the least level of frequent ones: two sets whose Jaccard similarity is
+    at least part/whole have a key in common."""
     n = len(shingles)
-    order = np.lexsort((shingles, weights))
+    order = np.lexsort((shingles, levels))
     prefix = n - -(-n * part // whole) + 1
     first = order[:prefix]
-    keys = [shingles[first[weights[first] == 0]]]
-    if weights[order[-1]]:
+    keys = [shingles[first[levels[first] < frequent]]]
+    if levels[order[-1]] >= frequent:
         bounds = size_bounds(part, whole)
         label = int(np.searchsorted(bounds, n, side="right")) - 1
         for k in (label, label + 1):
@@ -110,10 +124,10 @@ def index_keys(shingles: np.ndarray, weights: np.ndarray, part: int, whole: int)
             groups = max(1, least * (whole - part) // (3 * whole))
             if -(-least * part // whole) <= groups:  # too small to share that many
                 chosen = order[:prefix]
-                keys.append(mix(shingles[chosen[weights[chosen] > 0]] + np.uint64(k + 1)))
+                keys.append(mix(shingles[chosen[levels[chosen] >= frequent]] + np.uint64(k + 1)))
                 continue
             chosen = order[: prefix + groups]
-            chosen = np.sort(shingles[chosen[weights[chosen] > 0]])
+            chosen = np.sort(shingles[chosen[levels[chosen] >= frequent]])
             dealt = (chosen >> np.uint64(20)) % np.uint64(groups)
             by_group = np.argsort(dealt, kind="stable")
             chosen, dealt = chosen[by_group], dealt[by_group]
@@ -127,12 +141,12 @@ def index_keys(shingles: np.ndarray, weights: np.ndarray, part: int, whole: int)
 
 def signatures(df: DataFrame, id_col: str, text: str, n: int, part: int, whole: int) -> DataFrame:
     """Per text: id, row (a unique number), size, digest and parity bitmap of
-    its shingle set, the bitmap folded to a sketch of 256 bits, and the set's
+    its shingle set, the bitmap folded to a sketch of 1024 bits, and the set's
     index keys."""
-    weights = frequent_shingles(df, text, n)
+    levels, frequent = shingle_frequencies(df, text, n)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = np.frombuffer(weights, dtype=np.uint8)
+        level = np.frombuffer(levels, dtype=np.uint8)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             sizes, digests, parities, sketches, keys = [], [], [], [], []
@@ -141,7 +155,7 @@ def signatures(df: DataFrame, id_col: str, text: str, n: int, part: int, whole:
                 digests.append(set_digest(s))
                 parities.append(parity(s))
                 sketches.append(np.bitwise_xor.reduce(np.frombuffer(parities[-1], dtype=np.int64).reshape(-1, len(SKETCH)), axis=0))
-                keys.append(index_keys(s, classes[s % np.uint64(COUNTERS)], part, whole).astype(np.int64) if len(s) else np.empty(0, np.int64))
+                keys.append(index_keys(s, level[s % np.uint64(COUNTERS)], frequent, part, whole).astype(np.int64) if len(s) else np.empty(0, np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             values = np.concatenate(keys) if keys else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -225,22 +239,24 @@ class SimilarTexts:
     def _comparable(self, a: str, b: str):
         return (F.col(a) * self.whole >= F.col(b) * self.part) & (F.col(b) * self.whole >= F.col(a) * self.part)
 
-    def _differ(self, a: str, b: str) -> tuple[Column, Column]:
+    def _differ(self, a: str, b: str, sketch: Sequence[str]) -> tuple[Column, Column]:
         """The difference of two sketches, relative to both sizes, and whether
         it leaves the sets similar enough. Columns start with `a` and `b`."""
-        bits = sum((F.bit_count(F.col(f"{a}{c}").bitwiseXOR(F.col(f"{b}{c}"))) for c in SKETCH), F.lit(0))
+        bits = sum((F.bit_count(F.col(f"{a}{c}").bitwiseXOR(F.col(f"{b}{c}"))) for c in sketch), F.lit(0))
         total = F.col(f"{a}size") + F.col(f"{b}size")
         return bits / total, self._comparable(f"{a}size", f"{b}size") & (bits * (self.whole + self.part) <= total * (self.whole - self.part))
 
     def _shared(self) -> DataFrame:
-        """Index entries (key, row, size, sketch) whose key several sets have."""
+        """Index entries (key, row, size, short sketch) whose key several sets
+        have. The short sketch is the sketch folded to SHORT columns."""
         copies = self.signed.join(self.sets, "digest").where("row <> node").select("row")
         # Stored, so that Spark knows its size before it decides to shuffle the keys.
         copies = stored(copies, "jaccard-copies")
         index = self.signed.where("size > 0").join(copies, "row", "left_anti").select("row", F.explode("keys").alias("key"))
         keys = index.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
         shared = index.select("row", "key").join(keys.select("key"), "key")
-        return stored(shared.join(self.signed.select("row", "size", *SKETCH), "row"), "jaccard-index")
+        short = [reduce(Column.bitwiseXOR, map(F.col, SKETCH[k::SHORT])).alias(SKETCH[k]) for k in range(SHORT)]
+        return stored(shared.join(self.signed.select("row", "size", *short), "row"), "jaccard-index")
 
     def _possible(self, pairs: DataFrame) -> DataFrame:
         """Those of `pairs` (a, b) that their bitmaps don't rule out."""
@@ -274,9 +290,10 @@ class SimilarTexts:
     def components(self) -> DataFrame:
         """(node, component) of the sets that are similar to another one."""
         shared = self._shared()
-        centre = F.min_by(F.struct("row", "size", *SKETCH), F.xxhash64("row", "key")).alias("centre")
+        short = SKETCH[:SHORT]
+        centre = F.min_by(F.struct("row", "size", *short), F.xxhash64("row", "key")).alias("centre")
         near = shared.join(shared.groupBy("key").agg(centre), "key").where(F.col("row") != F.col("centre.row"))
-        gap, possible = self._differ("", "centre.")
+        gap, possible = self._differ("", "centre.", short)
         near = near.where(possible).select("row", F.col("centre.row").alias("centre"), gap.alias("gap")).distinct()
         best = Window.partitionBy("row").orderBy("gap", "centre")
         near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CENTRES)
@@ -284,12 +301,13 @@ class SimilarTexts:
         links = stored(self._verified(self._possible(tried)), "jaccard-links")
         joined = connected_components(links)
 
-        members = shared.join(joined.withColumnRenamed("node", "row"), "row", "left")
-        members = stored(members.select("key", "row", "size", *SKETCH, F.coalesce("component", "row").alias("part")), "jaccard-members")
+        members = shared.select("key", "row").join(joined.withColumnRenamed("node", "row"), "row", "left")
+        members = stored(members.select("key", "row", F.coalesce("component", "row").alias("part")), "jaccard-members")
         mixed = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.mode("part").alias("main")).where("low <> high")
-        few = members.join(mixed.select("key", "main"), "key").where("part <> main").drop("main")
-        few = few.select("key", *(F.col(c).alias(f"a_{c}") for c in few.columns if c != "key"))
-        rest = few.join(members, "key").where((F.col("part") != F.col("a_part")) & self._differ("a_", "")[1])
+        apart = members.join(mixed.select("key", "main"), "key").join(self.signed.select("row", "size", *SKETCH), "row")
+        apart = stored(apart, "jaccard-apart")
+        few = apart.where("part <> main").select("key", *(F.col(c).alias(f"a_{c}") for c in ("row", "part", "size", *SKETCH)))
+        rest = few.join(apart, "key").where((F.col("part") != F.col("a_part")) & self._differ("a_", "", SKETCH)[1])
         rest = rest.select(F.least("a_row", "row").alias("a"), F.greatest("a_row", "row").alias("b")).distinct()
         rest = self._possible(rest.join(tried, ["a", "b"], "left_anti"))
         return connected_components(links.union(self._verified(rest)))

@@ -10,7 +10,7 @@ import pytest
 
 from sparkmart.llm.components import connected_components
 from sparkmart.llm.exact import DigestIndex, deduplicate, deduplicate_table, drop_copies
-from sparkmart.llm.jaccard import drop_similar, least_difference, parity, similar_texts
+from sparkmart.llm.jaccard import drop_similar, frequency_levels, index_keys, least_difference, parity, similar_texts
 from sparkmart.llm.vectors import near_vectors
 from sparkmart.session import new_run_dir
 
@@ -59,6 +59,26 @@ def test_similar_texts_equal_brute_force(spark, n, part, whole):
     assert sorted(map(tuple, found.collect())) == similar_by_brute_force(rows, n, part, whole)
 
 
+@pytest.mark.parametrize(("part", "whole"), [(90, 100), (8, 10)])
+@pytest.mark.parametrize("rare", [0.0, 0.1, 0.5, 1.0])
+def test_similar_sets_share_an_index_key(part, whole, rare):
+    # Sets of any mixture of rare and frequent shingles, as different as allowed.
+    draw = np.random.default_rng(part)
+    universe = np.unique(draw.integers(0, 2**63, 20000).astype(np.uint64))
+    counts = np.where(draw.random(len(universe)) < rare, draw.integers(1, 8, len(universe)), draw.integers(200, 90000, len(universe)))
+    levels, frequent = frequency_levels(np.concatenate([counts, np.zeros(4_000_000, np.int64)]))
+    levels = np.frombuffer(levels, np.uint8)[: len(universe)]
+    assert ((levels >= frequent) == (counts >= 8 * max(1, counts.sum() / (len(counts) + 4_000_000)))).all()
+    for _ in range(150):
+        size = int(np.exp(draw.uniform(0, 8)))
+        chosen = draw.permutation(len(universe))[:size]
+        differ = size * (whole - part) // whole  # removed from one set or the other
+        cut = draw.integers(0, differ + 1)
+        sets = [np.sort(chosen[cut:]), np.sort(chosen[: size - (differ - cut)])]
+        keys = [index_keys(universe[s], levels[s], frequent, part, whole) for s in sets]
+        assert len(np.intersect1d(*keys))
+
+
 def test_drop_similar_keeps_one_row_of_a_group(spark):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(1, text, 0.5, "x"), (2, text + " more", None, None), (3, None, 1.0, "y"), (3, None, 1.0, "y"), (None, "other words here", 0.0, "z")]
