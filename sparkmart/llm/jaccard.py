@@ -12,10 +12,13 @@ shingles always fall into one group.
 
 Candidates are found in two steps, without forming all pairs of a large
 group of copies. First every set is compared with one centre per index key;
-that joins a group of copies into one component. Then only pairs from
-different components are compared. Bitmaps of the sets give a lower bound of
-their difference, which most pairs that merely share a passage exceed; the
-sets themselves are fetched only for the others.
+that joins most of a group of copies into one component. Further turns with
+other centres compare only sets of different components, until a turn joins
+none or the turns are over. Then all pairs that are still in different
+components are compared, so no link depends on the choice of centres. Bitmaps
+of the sets give a lower bound of their difference, which most pairs that
+merely share a passage exceed; the sets themselves are fetched only for the
+others.
 """
 
 from __future__ import annotations
@@ -40,6 +43,9 @@ COUNTERS = 1 << 22
 SLICES = 64
 FREQUENT = 8  # times the mean counter, which is taken as 1 at least
 CENTRES = 3
+TURNS = 3
+PER_KEY = 64
+FIRST_KEYS = 8
 PARITY_BITS = 1024
 SKETCH = tuple(f"s{k}" for k in range(16))  # 64 bits each
 SHORT = 4
@@ -287,30 +293,65 @@ class SimilarTexts:
         both = both.select("a", "b", (F.size("x") + F.size("y")).cast("long").alias("total"), shared.alias("shared"))
         return both.where(F.col("shared") * self.whole >= (F.col("total") - F.col("shared")) * self.part).select("a", "b")
 
-    def components(self) -> DataFrame:
-        """(node, component) of the sets that are similar to another one."""
-        shared = self._shared()
-        short = SKETCH[:SHORT]
-        centre = F.min_by(F.struct("row", "size", *short), F.xxhash64("row", "key")).alias("centre")
-        near = shared.join(shared.groupBy("key").agg(centre), "key").where(F.col("row") != F.col("centre.row"))
-        gap, possible = self._differ("", "centre.", short)
+    def _near_centres(self, members: DataFrame, sketch: Sequence[str], turn: int) -> DataFrame:
+        """Pairs (a, b) of sets in different parts: each set with the most
+        similar centres of its keys. In the first turn every key has one centre.
+        Later turns take a few keys of each set, mostly the same ones for similar
+        sets, and up to PER_KEY centres each."""
+        if turn:
+            drawn = Window.partitionBy("row").orderBy(F.xxhash64("key", F.lit(turn)), "key")
+            members = members.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= FIRST_KEYS).drop("place")
+        order = F.xxhash64("row", "key", F.lit(turn))
+        centre = F.min_by(F.struct("row", "part", "size", *sketch), order).alias("centre")
+        centres = members.groupBy("key", F.pmod(order, F.lit(PER_KEY if turn else 1)).alias("place")).agg(centre).drop("place")
+        near = members.join(centres, "key").where(F.col("part") != F.col("centre.part"))
+        gap, possible = self._differ("", "centre.", sketch)
         near = near.where(possible).select("row", F.col("centre.row").alias("centre"), gap.alias("gap")).distinct()
         best = Window.partitionBy("row").orderBy("gap", "centre")
         near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= CENTRES)
-        tried = stored(near.select(F.least("row", "centre").alias("a"), F.greatest("row", "centre").alias("b")).distinct(), "jaccard-tried")
-        links = stored(self._verified(self._possible(tried)), "jaccard-links")
-        joined = connected_components(links)
+        return stored(near.select(F.least("row", "centre").alias("a"), F.greatest("row", "centre").alias("b")).distinct(), "jaccard-tried")
 
-        members = shared.select("key", "row").join(joined.withColumnRenamed("node", "row"), "row", "left")
+    def _apart(self, entries: DataFrame, joined: DataFrame) -> DataFrame:
+        """Index entries (key, row, part, main) of the keys whose sets lie in
+        several components; `main` is the one that most of them lie in."""
+        members = entries.select("key", "row").join(joined.withColumnRenamed("node", "row"), "row", "left")
         members = stored(members.select("key", "row", F.coalesce("component", "row").alias("part")), "jaccard-members")
         mixed = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.mode("part").alias("main")).where("low <> high")
         apart = members.join(mixed.select("key", "main"), "key").join(self.signed.select("row", "size", *SKETCH), "row")
-        apart = stored(apart, "jaccard-apart")
-        few = apart.where("part <> main").select("key", *(F.col(c).alias(f"a_{c}") for c in ("row", "part", "size", *SKETCH)))
-        rest = few.join(apart, "key").where((F.col("part") != F.col("a_part")) & self._differ("a_", "", SKETCH)[1])
-        rest = rest.select(F.least("a_row", "row").alias("a"), F.greatest("a_row", "row").alias("b")).distinct()
-        rest = self._possible(rest.join(tried, ["a", "b"], "left_anti"))
-        return connected_components(links.union(self._verified(rest)))
+        return stored(apart, "jaccard-apart")
+
+    def components(self) -> DataFrame:
+        """(node, component) of the sets that are similar to another one."""
+        shared = self._shared()
+        tried = self._near_centres(shared.withColumn("part", F.col("row")), SKETCH[:SHORT], 0)
+        joined = connected_components(self._verified(self._possible(tried)))
+        apart = self._apart(shared, joined)
+        for turn in range(1, TURNS):
+            pairs = self._near_centres(apart, SKETCH, turn).join(tried, ["a", "b"], "left_anti")
+            found = stored(self._verified(self._possible(pairs)), "jaccard-links")
+            tried = tried.union(pairs)
+            if found.isEmpty():
+                break
+            joined = connected_components(joined.toDF("a", "b").union(found))
+            apart = self._apart(apart, joined)
+
+        rest = self._possible(self._different_parts(apart).join(tried, ["a", "b"], "left_anti"))
+        return connected_components(joined.toDF("a", "b").union(self._verified(rest)))
+
+    def _different_parts(self, apart: DataFrame) -> DataFrame:
+        """All pairs (a, b) of sets that have a key in common, lie in different
+        parts and may be similar by their sketches.
+
+        Similar sets share most of their keys. A pair is therefore passed over
+        at a key if the first keys of both sets have a smaller one in common,
+        where it is met too; at its smallest common key it never is."""
+        first = apart.groupBy("row").agg(F.slice(F.sort_array(F.collect_list("key")), 1, FIRST_KEYS).alias("first"))
+        apart = apart.join(first, "row")
+        few = apart.where("part <> main").select("key", *(F.col(c).alias(f"a_{c}") for c in ("row", "part", "size", "first", *SKETCH)))
+        once = F.coalesce(F.array_min(F.array_intersect("a_first", "first")), "key") >= F.col("key")
+        other = (F.col("part") != F.col("a_part")) & ((F.col("part") == F.col("main")) | (F.col("a_row") < F.col("row")))
+        pairs = few.join(apart, "key").where(other & self._differ("a_", "", SKETCH)[1] & once)
+        return stored(pairs.select(F.least("a_row", "row").alias("a"), F.greatest("a_row", "row").alias("b")).distinct(), "jaccard-rest")
 
     def classes(self) -> DataFrame:
         """(id, row, size, component_id, first_row) for every text; first_row

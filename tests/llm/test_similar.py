@@ -10,7 +10,7 @@ import pytest
 
 from sparkmart.llm.components import connected_components
 from sparkmart.llm.exact import DigestIndex, deduplicate, deduplicate_table, drop_copies
-from sparkmart.llm.jaccard import drop_similar, frequency_levels, index_keys, least_difference, parity, similar_texts
+from sparkmart.llm.jaccard import SimilarTexts, drop_similar, frequency_levels, index_keys, least_difference, parity, similar_texts
 from sparkmart.llm.vectors import near_vectors
 from sparkmart.session import new_run_dir
 
@@ -59,6 +59,27 @@ def test_similar_texts_equal_brute_force(spark, n, part, whole):
     assert sorted(map(tuple, found.collect())) == similar_by_brute_force(rows, n, part, whole)
 
 
+def test_few_pairs_of_a_large_group_are_compared(spark, monkeypatch):
+    # Made-up texts: each changes two of 12 places of one text and ends in one of
+    # eight words. Those that change the same places are most similar; those that
+    # change one of them are similar as well.
+    base = [f"w{k}" for k in range(150)]
+    places = [(a, b) for a in range(0, 120, 10) for b in range(0, a, 10)]
+    texts = [" ".join([*(f"x{k}" if k in both else w for k, w in enumerate(base)), f"y{end}"]) for both in places for end in range(8)]
+    rows = list(enumerate(texts))
+    compared = []
+    possible = SimilarTexts._possible
+
+    def counted(self, pairs):
+        compared.append(pairs.count())
+        return possible(self, pairs)
+
+    monkeypatch.setattr(SimilarTexts, "_possible", counted)
+    found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=3, part=90, whole=100)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert sum(compared) < 8 * len(rows), compared
+
+
 @pytest.mark.parametrize(("part", "whole"), [(90, 100), (8, 10)])
 @pytest.mark.parametrize("rare", [0.0, 0.1, 0.5, 1.0])
 def test_similar_sets_share_an_index_key(part, whole, rare):
