@@ -80,7 +80,7 @@ def late_keys(changes: DataFrame, seen: DataFrame, keys: Sequence[str], ts: str)
 
 def scd2_changes(
     dim: DataFrame, changes: DataFrame, keys: Sequence[str], tracked: Sequence[str], ts: str,
-    key_col: str = "surrogate_key", complete: DataFrame | None = None,
+    key_col: str = "surrogate_key", complete: DataFrame | None = None, last_key: int | None = None,
 ) -> DataFrame:
     """The versions that `changes` add to a type-2 dimension or alter in it.
 
@@ -90,7 +90,8 @@ def scd2_changes(
     tracked attributes differ, null-safely, from the previous row. The
     previous current version closes on the new version's start date. New
     versions get surrogate keys after the largest existing one, in order of
-    opening time, then business key. Keys absent from `changes` stay open.
+    opening time, then business key. Keys absent from `changes` stay open; `dim`
+    may leave them out if `last_key` gives the largest surrogate key issued.
 
     A dimension alone can't say where a late change belongs, since rows that
     changed nothing left no trace in it. For business keys with late changes,
@@ -139,8 +140,9 @@ def scd2_changes(
         held = new_rows.where(F.col("__held").isNotNull()).withColumnRenamed("__held", key_col)
         new_rows = new_rows.where(F.col("__held").isNull()).drop("__held")
 
-    max_key = dim.select(F.coalesce(F.max(key_col), F.lit(0)).cast("bigint")).scalar()
-    keyed = assign_keys(new_rows, [ts, *keys], max_key, key_col)
+    if last_key is None:
+        last_key = dim.select(F.coalesce(F.max(key_col), F.lit(0)).cast("bigint")).scalar()
+    keyed = assign_keys(new_rows, [ts, *keys], last_key, key_col)
     fresh = (keyed if held is None else keyed.unionByName(held)).select(
         key_col,
         *attrs,

@@ -239,14 +239,27 @@ STORED_FACT_DDL = (
 )
 
 
-def stored_dimension(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The customer dimension from the versions that each run wrote: the
-    newest run's row of every surrogate key."""
+def version_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The rows of customer versions that each run wrote, replaced ones too."""
     schema = ddl(STORED_DIM_DDL)
-    rows = spark.read.schema(schema).parquet(*paths) if paths else read_version(spark, None, schema)
+    return spark.read.schema(schema).parquet(*paths) if paths else read_version(spark, None, schema)
+
+
+def stored_dimension(spark: SparkSession, paths: list[str], customers: DataFrame | None = None) -> DataFrame:
+    """The customer dimension from the versions that each run wrote: the
+    newest run's row of every surrogate key. With `customers`, only theirs."""
+    rows = version_rows(spark, paths)
+    if customers is not None:
+        rows = rows.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")
     return latest(rows, ["surrogate_key"], [F.col("run_id").desc()]).drop("run_id")
 
 
+def current_keys(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(customer_id, __key): the surrogate key of each customer's current
+    version. Loads key versions in order of opening, so it is the greatest."""
+    return version_rows(spark, paths).groupBy("customer_id").agg(F.max("surrogate_key").alias("__key"))
+
+
 def warehouse_load(
     spark: SparkSession,
     customers: DataFrame,
@@ -278,15 +291,17 @@ def warehouse_load(
     newest = customers.agg(F.max("updated_at")).first()[0]
     if newest is not None:
         version = int(people["run_id"]) + 1
-        changes = customer_changes(customers)
-        delta = scd2_changes(stored_dimension(spark, versions), changes, ["customer_id"], TRACKED, "updated_at")
+        changes = materialize(customer_changes(customers))
+        known = materialize(current_versions(stored_dimension(spark, versions, changes)))
+        last_key = version_rows(spark, versions).agg(F.coalesce(F.max("surrogate_key"), F.lit(0))).first()[0]
+        delta = scd2_changes(known, changes, ["customer_id"], TRACKED, "updated_at", last_key=last_key)
         versions.append(write_version(delta.withColumn("run_id", F.lit(version).cast("bigint")), root, "dim_customers", version))
         if len(versions) > COMPACT_EVERY:
             merged = stored_dimension(spark, versions).withColumn("run_id", F.lit(version).cast("bigint"))
             versions = [write_version(merged, root, "dim_customers", version)]
         commit_state(spark, root, people["pipeline_name"], version, newest, None, 0, loaded_at, versions)
 
-    keys = current_versions(stored_dimension(spark, versions)).select("customer_id", F.col("surrogate_key").alias("__key"))
+    keys = current_keys(spark, versions)
     live = F.coalesce(F.col("is_deleted"), F.lit(0)) != 1
     changed = extract_changes(feed, state["last_run_time"]).join(keys, "customer_id", "left").select(
         "order_id", F.when(live, F.col("__key")).alias("customer_key"),

@@ -135,6 +135,27 @@ def test_warehouse_loads_write_only_changed_customers(spark, sf0001):
     assert warehouse.warehouse_load(spark, customers, feed, root, day, seen_before=day) == (versions, facts)
 
 
+def test_warehouse_load_compares_only_changed_customers(spark, monkeypatch):
+    # Made-up customers: of three, only 8 changes after the first load.
+    rows = [(k, "A name", None, "Lima", None, None, T(2024, 1, k)) for k in (7, 8, 9)]
+    rows.append((8, "A name", None, "Oslo", None, None, T(2024, 2, 3)))
+    customers, feed = _customers(spark, rows), spark.createDataFrame([], schema_of("order_feed"))
+    compared, changes = [], warehouse.scd2_changes
+
+    def noted(dim, *args, **options):
+        compared.append([r.customer_id for r in dim.collect()])
+        return changes(dim, *args, **options)
+
+    monkeypatch.setattr(warehouse, "scd2_changes", noted)
+    root = new_run_dir(spark, "test_changed_customers")
+    for month in (2, 3):
+        versions, _ = warehouse.warehouse_load(spark, customers, feed, root, dt.date(2024, month, 1), seen_before=dt.date(2024, month, 1))
+    assert compared == [[], [8]]
+    current = warehouse.stored_dimension(spark, versions).where("is_current = 1").select("customer_id", "surrogate_key")
+    keys = sorted(map(tuple, warehouse.current_keys(spark, versions).collect()))
+    assert keys == sorted(map(tuple, current.collect())) == [(7, 1), (8, 4), (9, 3)]
+
+
 def test_scd2_properties_on_feed(spark, sf001):
     dim = warehouse.customer_scd2(load(spark, sf001, "customer_feed")).cache()
     per_key = dim.groupBy("customer_id").agg(F.sum("is_current").alias("cur"))
