@@ -8,7 +8,9 @@ frequent ones the prefix is extended so that similar sets must share several,
 and pairs of shingles are indexed instead. To keep the number of pairs in
 proportion to the prefix, shingles are dealt into groups and paired within a
 group; the extension is as long as the number of groups, so two shared
-shingles always fall into one group.
+shingles always fall into one group. Keys also hold a class of sizes, so that
+texts of unlike lengths that share a phrase, whose number grows faster than the
+corpus, never meet.
 
 Candidates are found in two steps, without forming all pairs of a large
 group of copies. First every set is compared with one centre per index key;
@@ -106,10 +108,11 @@ def shingle_frequencies(df: DataFrame, text: str, n: int) -> tuple[bytes, int]:
 @cache
 def size_bounds(part: int, whole: int) -> np.ndarray:
     """Least sizes of size classes such that similar sets lie in the same or
-    in neighbouring classes."""
+    in neighbouring classes. A class spans one percent at least, so that there
+    are few even if only equal sets are similar."""
     bounds = [1]
     while bounds[-1] < 2**40:
-        bounds.append(bounds[-1] * whole // part + 1)
+        bounds.append(max(bounds[-1] * whole // part, bounds[-1] * 101 // 100) + 1)
     return np.array(bounds)
 
 
@@ -120,11 +123,14 @@ def index_keys(shingles: np.ndarray, levels: np.ndarray, frequent: int, part: in
     n = len(shingles)
     order = np.lexsort((shingles, levels))
     prefix = n - -(-n * part // whole) + 1
+    bounds = size_bounds(part, whole)
+    label = int(np.searchsorted(bounds, n, side="right")) - 1
     first = order[:prefix]
-    keys = [shingles[first[levels[first] < frequent]]]
+    rare = shingles[first[levels[first] < frequent]]
+    # Sets of the next class are larger, so they must share more with this one.
+    least = -(-part * (n + int(bounds[label + 1])) // (whole + part))
+    keys = [rare + np.uint64(label), rare[: max(0, n - least + 1)] + np.uint64(label + 1)]
     if levels[order[-1]] >= frequent:
-        bounds = size_bounds(part, whole)
-        label = int(np.searchsorted(bounds, n, side="right")) - 1
         for k in (label, label + 1):
             least = int(bounds[max(0, k - 1)])
             groups = max(1, least * (whole - part) // (3 * whole))

@@ -100,6 +100,14 @@ def test_similar_sets_share_an_index_key(part, whole, rare):
         assert len(np.intersect1d(*keys))
 
 
+@pytest.mark.parametrize(("part", "whole"), [(90, 100), (8, 10)])
+def test_sets_of_unlike_sizes_share_no_index_key(part, whole):
+    shingles = np.unique(np.random.default_rng(part).integers(0, 2**63, 400).astype(np.uint64))
+    levels = np.zeros(len(shingles), np.uint8)
+    small, large = (index_keys(shingles[:n], levels[:n], 1, part, whole) for n in (200, 400))
+    assert len(small) and len(large) and not len(np.intersect1d(small, large))
+
+
 def test_drop_similar_keeps_one_row_of_a_group(spark):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(1, text, 0.5, "x"), (2, text + " more", None, None), (3, None, 1.0, "y"), (3, None, 1.0, "y"), (None, "other words here", 0.0, "z")]
