@@ -23,20 +23,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from sparkmart.llm.tables import map_batches, named, table
 from sparkmart.llm.vocabulary import END_OF_TEXT, END_OF_TEXT_ID, decode, encode
+from sparkmart.llm.words import text_batches
 
 WINDOW = 16
 MEAN_CHUNK = 2048
 LEAST_CHUNK = 512
 MOST_CHUNK = 16384
 CACHE_CHARS = 8_000_000
-BATCH_CHARS = 4_000_000
 
 _AGREED = re.compile(r"(?<=[!-~\w]) ")
 
@@ -123,18 +122,6 @@ class ChunkEncoder:
         return np.concatenate(parts) if parts else np.empty(0, dtype=np.int32)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about BATCH_CHARS of text."""
-    for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < batch.num_rows:
-            done = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, done + BATCH_CHARS)))
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def token_lists(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(rows) + 1, dtype=np.int32)
     np.cumsum([len(r) for r in rows], out=offsets[1:])

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.bpe import text_batches, token_lists
+from sparkmart.llm.bpe import token_lists
 from sparkmart.llm.vocabulary import END_OF_TEXT_ID, decode, encode
+from sparkmart.llm.words import text_batches
 
 TURN, TEXT, END = END_OF_TEXT_ID + 1, END_OF_TEXT_ID + 2, END_OF_TEXT_ID + 3
 NAMES = {TURN: "<|turn|>", TEXT: "<|text|>", END: "<|end|>"}

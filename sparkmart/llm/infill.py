@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sparkmart.llm.bpe import text_batches
 from sparkmart.llm.tables import map_batches, named, table
+from sparkmart.llm.words import text_batches
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 

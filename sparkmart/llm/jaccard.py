@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm.components import connected_components
 from sparkmart.llm.tables import stored, table
-from sparkmart.llm.words import mix, shingle_sets
+from sparkmart.llm.words import mix, shingle_sets, text_batches
 
 COUNTERS = 1 << 22
 SLICES = 64
@@ -77,15 +77,8 @@ def shingle_frequencies(df: DataFrame, text: str, n: int) -> tuple[bytes, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            waiting, size = [], 0
             for shingles in shingle_sets(batch.column(0), n):
-                waiting.append(shingles % np.uint64(COUNTERS))
-                size += len(shingles)
-                if size > COUNTERS // 4:
-                    total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=COUNTERS)
-                    waiting, size = [], 0
-            if waiting:
-                total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=COUNTERS)
+                np.add.at(total, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
         if total.any():
             parts = [zlib.compress(p.tobytes(), 1) for p in np.split(total, SLICES)]
             yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "counts"])
@@ -160,7 +153,7 @@ def signatures(df: DataFrame, id_col: str, text: str, n: int, part: int, whole:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = np.frombuffer(levels, dtype=np.uint8)
         row = TaskContext.get().partitionId() << 36
-        for batch in batches:
+        for batch in text_batches(batches, 1):
             sizes, digests, parities, sketches, keys = [], [], [], [], []
             for s in shingle_sets(batch.column(1), n):
                 sizes.append(len(s))
@@ -230,7 +223,7 @@ def shingle_rows(df: DataFrame, id_col: str, text: str, n: int, wanted: bytes) -
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         has = np.frombuffer(wanted, dtype=np.uint8)
-        for batch in batches:
+        for batch in text_batches(batches, 1):
             bit = batch.column(0).to_numpy() - 1
             sets = list(shingle_sets(batch.column(1).filter(pa.array((has[bit >> 3] >> (bit & 7) & 1).astype(bool))), n))
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)

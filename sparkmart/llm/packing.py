@@ -23,9 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm.bpe import text_batches
 from sparkmart.llm.tables import stored, table
 from sparkmart.llm.vocabulary import encode_whole
+from sparkmart.llm.words import text_batches
 
 LENGTH = 1024
 SEPARATOR = 2

@@ -31,8 +31,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sparkmart.llm.bpe import text_batches
 from sparkmart.llm.tables import map_batches, named
+from sparkmart.llm.words import text_batches
 
 LEAST = 12  # words of the shortest run that is reported
 RUN = "struct<start:bigint,length:bigint,period:bigint>"

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from sparkmart.llm.bpe import text_batches
 from sparkmart.llm.tables import map_batches, named, table
+from sparkmart.llm.words import text_batches
 
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"  # stands for a space inside pieces

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sparkmart.llm.tables import table
-from sparkmart.llm.words import text_slices, word_hashes
+from sparkmart.llm.tables import map_batches, table
+from sparkmart.llm.words import text_batches, text_slices, word_hashes
 
 WORD_FEATURES = 1 << 16
 RANK = 8
@@ -78,6 +78,11 @@ class FactorisationMachine:
         total = np.add.reduceat(v, starts)
         return self.bias + np.add.reduceat(self.weights[features] * values, starts) + 0.5 * (total**2 - np.add.reduceat(v**2, starts)).sum(1)
 
+    def scores(self, column: pa.Array) -> np.ndarray:
+        """The probability of label 1 of every text of a column."""
+        margins = [self.margins(*f) for f in text_features(column)]
+        return 1 / (1 + np.exp(-np.concatenate(margins or [np.empty(0)]).astype(float).clip(-500, 500)))
+
 
 def fit(examples: list[tuple[np.ndarray, np.ndarray, int]], steps: int = STEPS, seed: int = 7) -> FactorisationMachine:
     """A machine fitted to (features, values, label) by AdaGrad on log loss.
@@ -142,9 +147,7 @@ def score(df: DataFrame, model: FactorisationMachine, text: str = "text", name:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            margins = [model.margins(*f) for f in text_features(batch.column(text))]
-            scores = 1 / (1 + np.exp(-np.concatenate(margins or [np.empty(0)]).astype(float).clip(-500, 500)))
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(scores, pa.float64())], names=[*kept, name])
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(model.scores(batch.column(text)), pa.float64())], names=[*kept, name])
 
     schema = StructType([df.schema[c] for c in kept] + [StructField(name, DoubleType())])
     return df.select(*kept, text).mapInArrow(scored, schema)
@@ -177,6 +180,9 @@ def run_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def good_documents(documents: DataFrame, labels: DataFrame, keep: float = KEEP_SCORE) -> DataFrame:
     """The rows of `documents` whose text scores at least `keep`, unchanged."""
     model = train(labelled_sample(documents, labels))
-    copy = f"scored_{abs(hash(tuple(documents.columns))) % 10**8}"
-    scored = score(documents.withColumn(copy, F.col("text")), model, copy, f"{copy}_score")
-    return scored.where(F.col(f"{copy}_score") >= keep).select(*documents.columns)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, "text"):
+            yield batch.filter(pa.array(model.scores(batch.column("text")) >= keep))
+
+    return map_batches(documents, good, documents.schema)

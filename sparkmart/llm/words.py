@@ -11,8 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18  # features of texts need some forty times as much
+BATCH_BYTES = 4_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -38,6 +40,19 @@ def _powers(n: int) -> np.ndarray:
 _POWERS = _powers(1 << 10)
 
 
+def text_batches(batches: Iterator[pa.RecordBatch], text: str | int, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of text, so that what is
+    made of a batch stays small too; a longer text is a batch of its own."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            done = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, done + size)))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets into the bytes) for slices of about
     SLICE_BYTES; a longer text is a slice of its own. Null counts as empty."""

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
+import io
 import os
 import random
+import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -110,6 +115,33 @@ def test_quality_separates_held_out_texts(spark):
     assert quality.score(documents.limit(0), quality.train(quality.labelled_sample(documents.limit(0), labels))).count() == 0
 
 
+def test_scoring_takes_little_memory_besides_the_texts():
+    # Made-up texts of 4 MB in all.
+    draw = random.Random(8)
+    texts = pa.array([" ".join(f"w{draw.randrange(10**5)}" for _ in range(300)) for _ in range(2000)])
+    model = quality.fit([])
+    tracemalloc.start()
+    scores = model.scores(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 2000 and most < 20e6
+
+
+def test_good_documents_hand_each_text_over_once(spark):
+    # Made-up texts; without labels every score is 0.5.
+    rows = [(1, "some text", "a"), (1, "some text", "a"), (2, None, "b"), (None, "", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, `from.where` string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    kept = quality.good_documents(documents, labels)
+    assert kept.schema == documents.schema
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows, key=str)
+    assert quality.good_documents(documents, labels, keep=0.6).count() == 0
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        kept.explain("formatted")
+    handed = re.search(r"\) MapInArrow\s+Input \[(\d+)\]", plan.getvalue())
+    assert int(handed[1]) == len(documents.columns)
+
+
 def test_interactions_equal_the_sum_over_pairs():
     draw = np.random.default_rng(6)
     model = quality.FactorisationMachine(0.5, draw.normal(size=20), draw.normal(size=(20, 4)))
