@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +13,31 @@ from pyspark.sql.types import StructField, StructType
 from sparkmart.session import new_run_dir
 
 Batches = Iterator[pa.RecordBatch]
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Writes within this block remove their shuffle files when they end.
+
+    Spark otherwise keeps them until the driver happens to collect its garbage,
+    so a job of many steps would hold the shuffles of all of them on disk."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write `df` as Parquet under the session's shared checkpoint folder and
     read it from there. Later steps prune columns and survive the loss of
-    executors without running the earlier steps again."""
+    executors without running the earlier steps again, so the shuffle files of
+    the write are removed."""
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
